@@ -39,7 +39,7 @@ def stop_dimension(stops: DataFrame, silver_trips: DataFrame, stg_taps: DataFram
     aggregated before the union.
     """
     def ids(df: DataFrame, col: str) -> DataFrame:
-        return df.filter(F.col(col).isNotNull()).groupBy(F.col(col).alias("stop_id")).agg()
+        return df.filter(F.col(col).isNotNull()).select(F.col(col).alias("stop_id")).distinct()
 
     seen = (ids(stops, "stop_id")
             .unionByName(ids(silver_trips, "origin_stop_id"))

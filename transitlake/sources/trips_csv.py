@@ -30,17 +30,24 @@ def select_range(trips: DataFrame, since: date, until: date) -> DataFrame:
 
 
 def land_trips_csv(trips: DataFrame, root: str, since: date, until: date,
-                   extract_date: date | None = None) -> str:
-    """Append one extract of [since, until) as CSV with a header.
+                   extract_date: date | None = None, by_trip_date: bool = False) -> str:
+    """Append an extract of [since, until) as CSV with a header.
 
     The files land under the folders of ``extract_date`` (default: the last
-    day of the range), in append mode so earlier extracts stay.
+    day of the range), or with ``by_trip_date`` as one daily extract per
+    trip date, in append mode so earlier extracts stay.
     """
-    day = extract_date or date.fromordinal(until.toordinal() - 1)
     target = f"{root.rstrip('/')}/viagens"
+    if by_trip_date:
+        folders = {"ano": F.date_format("trip_date", "yyyy"),
+                   "mes": F.date_format("trip_date", "MM"),
+                   "dia": F.date_format("trip_date", "dd")}
+    else:
+        day = extract_date or date.fromordinal(until.toordinal() - 1)
+        folders = {"ano": F.lit(f"{day.year:04d}"), "mes": F.lit(f"{day.month:02d}"),
+                   "dia": F.lit(f"{day.day:02d}")}
     (select_range(trips, since, until).select(*RECORD_COLUMNS)
-     .withColumns({"ano": F.lit(f"{day.year:04d}"), "mes": F.lit(f"{day.month:02d}"),
-                   "dia": F.lit(f"{day.day:02d}")})
+     .withColumns(folders)
      .write.mode("append").options(**_CSV_OPTIONS).partitionBy("ano", "mes", "dia").csv(target))
     return target
 
