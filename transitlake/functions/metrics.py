@@ -15,9 +15,16 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Values this close below a tie still round up, so two engines that sum the
+# same numbers in a different order round the same way.
+TIE_EPSILON = 1e-9
+
+
 def round_half_up(x: Column | str, places: int) -> Column:
-    """Round half up on the decimal value of a double, returning a double."""
-    return F.round(_c(x).cast("double"), places)
+    """Round half away from zero to ``places`` decimals, returning a double."""
+    v = _c(x).cast("double")
+    scale = float(10 ** places)
+    return F.signum(v) * F.floor(F.abs(v) * scale + 0.5 + TIE_EPSILON) / scale
 
 
 def percent(num: Column | str, den: Column | str) -> Column:

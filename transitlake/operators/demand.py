@@ -26,7 +26,7 @@ def passengers_by_hour(stg_taps: DataFrame) -> DataFrame:
                      "direction", "card_type")
             .agg(F.count(F.lit(1)).alias("total_eventos"),
                  F.sum("fare_paid").alias("receita_total"),
-                 F.avg("fare_paid").cast("double").alias("ticket_medio"),
+                 (F.sum("fare_paid") / F.count(F.lit(1))).cast("double").alias("ticket_medio"),
                  F.count_distinct("card_hash").alias("passageiros_unicos")))
 
 
