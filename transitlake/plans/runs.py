@@ -24,10 +24,19 @@ from transitlake.sources.bronze import land_bronze_json, landing_columns, read_l
 from transitlake.sources.gold import gold_catalog, publish, published_location, write_version
 from transitlake.sources.silver import read_partitioned
 
-KPI_ORDER = (F.col("data").desc(), F.col("linha").asc_nulls_last(),
-             F.col("tipo_veiculo").asc_nulls_last())
-DEMAND_ORDER = (F.col("data").desc(), F.col("estacao").asc_nulls_last(),
-                F.col("hora_do_dia").asc())
+
+
+def kpi_order() -> list:
+    """Reader order of the KPI mart: newest day first, then line."""
+    return [F.col("data").desc(), F.col("linha").asc_nulls_last(),
+            F.col("tipo_veiculo").asc_nulls_last()]
+
+
+def demand_order() -> list:
+    """Reader order of the demand mart: newest day first, then station and hour."""
+    return [F.col("data").desc(), F.col("estacao").asc_nulls_last(), F.col("hora_do_dia").asc()]
+
+
 # Default day of the incremental run and dates of the reprocessing job.
 PREVIOUS_DAY = date(2026, 4, 12)
 REPROCESS_DATES = (date(2026, 3, 16), date(2026, 4, 12))
@@ -91,8 +100,8 @@ def run_nightly(layers: Layers, lake: Lake) -> DataFrame:
     runs = [clean_gps_source(layers, lake.silver, lake.quarantine),
             clean_taps_source(layers, lake.silver, lake.quarantine)]
     kpi, hourly = build_marts(layers, lake)
-    kpi_path = write_version(kpi, lake.gold, KPI_TABLE, KPI_ORDER)
-    demand_path = write_version(hourly, lake.gold, DEMAND_TABLE, DEMAND_ORDER)
+    kpi_path = write_version(kpi, lake.gold, KPI_TABLE, kpi_order())
+    demand_path = write_version(hourly, lake.gold, DEMAND_TABLE, demand_order())
     publish(spark, KPI_TABLE, kpi_path)
     publish(spark, DEMAND_TABLE, demand_path)
     results = checks_over(layers, lake, spark.read.parquet(kpi_path),
@@ -122,8 +131,8 @@ def gated_publish(layers: Layers, lake: Lake) -> DataFrame:
     """
     spark = layers.spark
     kpi, hourly = build_marts(layers, lake)
-    paths = {KPI_TABLE: write_version(kpi, lake.gold, KPI_TABLE, KPI_ORDER),
-             DEMAND_TABLE: write_version(hourly, lake.gold, DEMAND_TABLE, DEMAND_ORDER)}
+    paths = {KPI_TABLE: write_version(kpi, lake.gold, KPI_TABLE, kpi_order()),
+             DEMAND_TABLE: write_version(hourly, lake.gold, DEMAND_TABLE, demand_order())}
     results = checks_over(layers, lake, spark.read.parquet(paths[KPI_TABLE]),
                           spark.read.parquet(paths[DEMAND_TABLE]))
     failed = {r["model"]: r["n"] for r in results.filter(~F.col("passed"))
@@ -205,7 +214,7 @@ def run_previous_day(layers: Layers, lake: Lake, day: date) -> DataFrame:
         version = fresh.unionByName(others)
     else:
         version = fresh
-    path = write_version(version, lake.gold, KPI_TABLE, KPI_ORDER)
+    path = write_version(version, lake.gold, KPI_TABLE, kpi_order())
     publish(spark, KPI_TABLE, path)
     return spark.read.parquet(path).filter(F.col("data") == F.lit(day)).select(*fleet.KPI_COLUMNS)
 
