@@ -70,80 +70,92 @@ def merge_trips(silver: DataFrame | None, extract: DataFrame, processed_at: date
     return kept.unionByName(fresh).select(*SILVER_COLUMNS)
 
 
-def _schedule_instant(day, hhmmss) -> F.Column:
+# Timetables up to this many rows have their schedule tiles broadcast to
+# every task (at most ~27 tiles per row, a few tens of bytes each); larger
+# ones are joined with a shuffle instead.
+BROADCAST_TIMETABLE_ROWS = 500_000
+_DAY_MICROS = 86_400_000_000
+_HOUR_MICROS = 3_600_000_000
+
+
+def _time_of_day_micros(hhmmss: F.Column) -> F.Column:
     parts = F.split(hhmmss, ":")
-    return (day.cast("timestamp_ntz")
-            + F.make_dt_interval(F.lit(0), parts[0].try_cast("int"), parts[1].try_cast("int"),
-                                 parts[2].try_cast("decimal(18,6)")))
+    return (parts[0].try_cast("bigint") * 3_600_000_000 + parts[1].try_cast("bigint") * 60_000_000
+            + (parts[2].try_cast("double") * 1_000_000).cast("bigint"))
+
+
+def schedule_tiles(timetable: DataFrame) -> DataFrame:
+    """Consecutive departure intervals per line and day type, listed per hour.
 
+    The distinct departures t_0 < t_1 < ... of a line on one day type cut
+    the day into [0, t_0), [t_0, t_1), ..., [t_last, 24 h); each interval
+    keeps the departures around it (``_s_lo``, ``_s_hi``, in microseconds of
+    the day) and is listed under every hour it overlaps.  The result grows
+    with the timetable only: at most (2 x departures + 25 x line-day-types).
+    """
+    deps = (timetable.select("line_id", "day_type",
+                             _time_of_day_micros(F.col("departure_time")).alias("_t"))
+            .filter(F.col("_t").isNotNull() & (F.col("_t") >= 0) & (F.col("_t") < _DAY_MICROS))
+            .distinct())
+    w = Window.partitionBy("line_id", "day_type").orderBy("_t")
+    nxt = F.lead("_t").over(w)
+    intervals = deps.select("line_id", "day_type", F.col("_t").alias("_lo"),
+                            F.coalesce(nxt, F.lit(_DAY_MICROS)).alias("_hi"),
+                            F.col("_t").alias("_s_lo"), nxt.alias("_s_hi"),
+                            (F.row_number().over(w) == 1).alias("_first"))
+    head = (intervals.filter("_first")
+            .select("line_id", "day_type", F.lit(0).cast("bigint").alias("_lo"),
+                    F.col("_s_lo").alias("_hi"), F.lit(None).cast("bigint").alias("_s_lo"),
+                    F.col("_s_lo").alias("_s_hi")))
+    tiles = intervals.drop("_first").unionByName(head).filter(F.col("_lo") < F.col("_hi"))
+    hours = F.sequence((F.col("_lo") / _HOUR_MICROS).cast("int"),
+                       ((F.col("_hi") - 1) / _HOUR_MICROS).cast("int"))
+    return tiles.withColumn("_hour", F.explode(hours))
 
-def with_schedule_delay(trips: DataFrame, timetable: DataFrame) -> DataFrame:
+
+def with_schedule_delay(trips_df: DataFrame, timetable: DataFrame,
+                        broadcast_rows: int = BROADCAST_TIMETABLE_ROWS) -> DataFrame:
     """Add ``scheduled_ts`` and ``delay_minutes`` to every trip row.
 
     Only bus trips get a value: the nearest published departure of the
     trip's line on the departure's date (timetable rows of the date's day
-    type, both directions), ties to the earlier one.
-
-    Instead of pairing each trip with every departure of its line, the day's
-    distinct departures are turned into consecutive intervals
-    [s_i, s_i+1) that tile the day; each interval is listed under every hour
-    it overlaps, and each trip equi-joins on (line, date, hour) and keeps the
-    single interval holding it.  The schedule side grows with the timetable
-    and the number of line-days, not with trips.
+    type, both directions), ties to the earlier one.  The day's schedule
+    depends only on (line, day type), so each trip equi-joins the tiles of
+    :func:`schedule_tiles` on (line, day type, hour of departure) and keeps
+    the one interval holding its time of day: no trip is paired with more
+    than one schedule row, and no trip is shuffled when the timetable is
+    small enough to broadcast (checked by counting its rows first).
     """
     is_bus = F.col("modal") == "onibus"
-    day = F.to_date("departure_ts")
-    base = trips.withColumns({
-        "_d": F.when(is_bus, day),
+    day_start = F.to_date("departure_ts").cast("timestamp_ntz")
+    base = trips_df.withColumns({
+        "_dt": F.when(is_bus, day_type(F.to_date("departure_ts"))),
         "_h": F.when(is_bus, F.hour("departure_ts")),
+        "_tod": F.when(is_bus, F.timestamp_diff("MICROSECOND", day_start, F.col("departure_ts"))),
     })
-    line_days = (base.filter(F.col("_d").isNotNull() & F.col("line_id").isNotNull())
-                 .select("line_id", "_d").distinct()
-                 .withColumn("day_type", day_type("_d")))
-    departures = (timetable.select("line_id", "day_type", "departure_time").distinct()
-                  .join(line_days, ["line_id", "day_type"])
-                  .select("line_id", "_d", _schedule_instant(F.col("_d"), F.col("departure_time"))
-                          .alias("_s"))
-                  .filter(F.col("_s").isNotNull() & (F.to_date("_s") == F.col("_d")))
-                  .distinct())
-    w = Window.partitionBy("line_id", "_d").orderBy("_s")
-    day_start = F.col("_d").cast("timestamp_ntz")
-    day_end = F.date_add("_d", 1).cast("timestamp_ntz")
-    first_row = F.row_number().over(w) == 1
-    # Interval [lo, hi): before the first departure, between two departures,
-    # and after the last one; s_lo / s_hi are the departures around it.
-    intervals = departures.select(
-        "line_id", "_d", "_s", F.lead("_s").over(w).alias("_next"), first_row.alias("_first"))
-    inner = intervals.select("line_id", "_d", F.col("_s").alias("_lo"),
-                             F.coalesce("_next", day_end).alias("_hi"),
-                             F.col("_s").alias("_s_lo"), F.col("_next").alias("_s_hi"))
-    head = (intervals.filter("_first")
-            .select("line_id", "_d", day_start.alias("_lo"), F.col("_s").alias("_hi"),
-                    F.lit(None).cast("timestamp_ntz").alias("_s_lo"), F.col("_s").alias("_s_hi")))
-    tiles = (inner.unionByName(head)
-             .filter(F.col("_lo") < F.col("_hi"))
-             .withColumn("_h", F.explode(F.sequence(
-                 F.hour("_lo"), F.hour(F.col("_hi") - F.expr("INTERVAL 1 MICROSECOND"))))))
+    tiles = schedule_tiles(timetable).select(
+        F.col("line_id").alias("_tl"), F.col("day_type").alias("_tt"), F.col("_hour").alias("_th"),
+        "_lo", "_hi", "_s_lo", "_s_hi")
+    if timetable.count() <= broadcast_rows:
+        tiles = F.broadcast(tiles)
     joined = base.join(
-        tiles.withColumnRenamed("line_id", "_tline").withColumnRenamed("_d", "_td")
-             .withColumnRenamed("_h", "_th"),
-        (F.col("line_id") == F.col("_tline")) & (F.col("_d") == F.col("_td"))
-        & (F.col("_h") == F.col("_th")) & (F.col("departure_ts") >= F.col("_lo"))
-        & (F.col("departure_ts") < F.col("_hi")),
+        tiles,
+        (F.col("line_id") == F.col("_tl")) & (F.col("_dt") == F.col("_tt"))
+        & (F.col("_h") == F.col("_th")) & (F.col("_tod") >= F.col("_lo"))
+        & (F.col("_tod") < F.col("_hi")),
         "left")
-    dep = F.col("departure_ts")
-    lo_gap = dep - F.col("_s_lo")
-    hi_gap = F.col("_s_hi") - dep
+    lo_gap = F.col("_tod") - F.col("_s_lo")
+    hi_gap = F.col("_s_hi") - F.col("_tod")
     nearest = (F.when(F.col("_s_lo").isNull(), F.col("_s_hi"))
                .when(F.col("_s_hi").isNull(), F.col("_s_lo"))
                .when(lo_gap <= hi_gap, F.col("_s_lo"))
                .otherwise(F.col("_s_hi")))
-    out = joined.withColumn("scheduled_ts", nearest)
-    delay = F.timestamp_diff("MICROSECOND", F.col("scheduled_ts"), F.col("departure_ts")) \
-        / F.lit(60_000_000.0)
-    keep = [c for c in trips.columns]
-    return out.withColumn("delay_minutes", delay.cast("double")).select(
-        *keep, "scheduled_ts", "delay_minutes")
+    return (joined.withColumn("_near", nearest)
+            .withColumn("scheduled_ts", F.when(F.col("_near").isNotNull(), F.timestamp_add(
+                "MICROSECOND", F.col("_near"), day_start)))
+            .withColumn("delay_minutes",
+                        ((F.col("_tod") - F.col("_near")) / F.lit(60_000_000.0)).cast("double"))
+            .select(*trips_df.columns, "scheduled_ts", "delay_minutes"))
 
 
 def trip_schedule_delay(silver_trips_df: DataFrame, timetable: DataFrame) -> DataFrame:
