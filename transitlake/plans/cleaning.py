@@ -1,9 +1,10 @@
 """Bronze-to-Silver cleaning jobs and their run counters.
 
-One job per source: tag every raw row with its first failed rule, persist
-the tagged rows once with a reliable checkpoint (the dedup shuffle is not
-repeated and the lineage is cut, so a lost executor only recomputes from
-the checkpoint), then write Silver, write the quarantine and count.
+One job per source: tag every raw row with its first failed rule, stage
+the tagged rows once as Parquet in the shared checkpoint folder (the dedup
+shuffle is not repeated and the lineage is cut, so a lost executor only
+recomputes from the staged files), then write Silver, write the quarantine
+and count.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ from transitlake.operators import bikes, gps, taps
 from transitlake.operators.quality import (
     METRIC_COLUMNS, quality_rate, reject_alerts, run_counters)
 from transitlake.plans.layers import Layers
-from transitlake.session import fresh_dir, shared_dir
+from transitlake.session import fresh_dir
 from transitlake.sources.silver import read_partitioned, write_partitioned
+from transitlake.sources.staging import stage_table
 
 METRICS_SCHEMA = T.StructType(
     [T.StructField("fonte", T.StringType())]
@@ -49,8 +51,7 @@ def clean_to_silver(spark: SparkSession, tagged: DataFrame,
     commits nothing, so no partial dates are left behind.
     """
     started = time.monotonic()
-    shared_dir(spark)
-    tagged = tagged.checkpoint(eager=True)
+    tagged = stage_table(tagged, f"tagged_{fonte}")
     write_partitioned(to_silver(tagged), silver_path)
     to_quarantine(tagged).write.mode("overwrite").option("compression", "snappy") \
         .parquet(quarantine_path)

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from transitlake.operators import dimensions, reports, trips
 from transitlake.plans.layers import CALENDAR_END, CALENDAR_START, Layers
-from transitlake.session import fresh_dir, shared_dir
+from transitlake.session import fresh_dir
 from transitlake.sources.silver import read_partitioned, write_partitioned
+from transitlake.sources.staging import stage_table
 from transitlake.sources.trips_csv import RECORD_COLUMNS, land_trips_csv, read_trips_csv
 
 # Default range of the incremental extract: the local days the data covers.
@@ -27,12 +28,12 @@ def upsert_trips(spark: SparkSession, extract: DataFrame, silver_path: str,
 
     Only the trip dates touched by the merge are rewritten (dynamic
     partition overwrite): dates of the trips' previous Silver versions and
-    of their new versions.  The merged rows are checkpointed before the
-    write, so the table can be read and replaced in one job.  Rerunning the
+    of their new versions.  The merged rows are staged in the shared
+    folder before the write, so the table can be read and replaced in one
+    job.  Rerunning the
     same extract gives the same table.
     """
-    shared_dir(spark)
-    tagged = trips.tag_trips(extract).checkpoint(eager=True)
+    tagged = stage_table(trips.tag_trips(extract), "tagged_trips")
     fresh = trips.silver_trips(tagged, now)
     try:
         current = spark.read.schema(fresh.schema).parquet(silver_path).select(*fresh.columns)
@@ -48,7 +49,7 @@ def upsert_trips(spark: SparkSession, extract: DataFrame, silver_path: str,
         dates = old_dates.unionByName(fresh.select("trip_date")).distinct()
         kept = (current.join(dates, "trip_date", "left_semi")
                 .join(touched, "trip_id", "left_anti"))
-        merged = kept.unionByName(fresh).checkpoint(eager=True)
+        merged = stage_table(kept.unionByName(fresh), "merged_trips")
     write_partitioned(merged, silver_path, by="trip_date")
     trips.trip_quarantine(tagged).write.mode("append").parquet(quarantine_path)
     return read_partitioned(spark, silver_path, fresh.schema, fresh.columns)
