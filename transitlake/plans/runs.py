@@ -135,10 +135,21 @@ def gated_publish(layers: Layers, lake: Lake) -> DataFrame:
              DEMAND_TABLE: write_version(hourly, lake.gold, DEMAND_TABLE, demand_order())}
     results = checks_over(layers, lake, spark.read.parquet(paths[KPI_TABLE]),
                           spark.read.parquet(paths[DEMAND_TABLE]))
+    return publish_passing(spark, paths, results)
+
+
+def publish_passing(spark: SparkSession, candidates: dict[str, str],
+                    results: DataFrame) -> DataFrame:
+    """Publish each candidate version whose own checks all passed.
+
+    ``candidates`` maps a mart name to its written version folder;
+    ``results`` are check rows whose ``model`` names the mart.  Returns one
+    row per mart with its failed-check count and whether it was published.
+    """
     failed = {r["model"]: r["n"] for r in results.filter(~F.col("passed"))
               .groupBy("model").agg(F.count(F.lit(1)).alias("n")).collect()}
     rows = []
-    for table, path in paths.items():
+    for table, path in candidates.items():
         n = int(failed.get(table, 0))
         if n == 0:
             publish(spark, table, path)

@@ -20,7 +20,6 @@ _CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
     "dateFormat": "yyyy-MM-dd",
     "nullValue": "",
-    "emptyValue": "\"\"",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -54,13 +53,22 @@ def land_trips_csv(trips: DataFrame, root: str, since: date, until: date,
     return target
 
 
+# Quoted empty fields are read through this marker so that an empty string
+# stays distinct from a null, which is written as an unquoted empty field.
+_EMPTY_MARK = "\u0000"
+
+
 def read_trips_csv(spark: SparkSession, root: str) -> DataFrame:
     """Read landed trip extracts with the trip table's explicit schema.
 
     Adds ``_file`` from the object path; positions within a file are not
     needed because one extract holds one version of a trip.
     """
-    return (spark.read.schema(TRIP_RECORD).options(**_CSV_OPTIONS)
-            .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
-            .csv(f"{root.rstrip('/')}/viagens")
-            .withColumn("_file", F.col("_metadata.file_path")))
+    df = (spark.read.schema(TRIP_RECORD).options(**_CSV_OPTIONS)
+          .option("emptyValue", _EMPTY_MARK)
+          .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
+          .csv(f"{root.rstrip('/')}/viagens"))
+    text = {f.name for f in TRIP_RECORD.fields if f.dataType.typeName() == "string"}
+    return df.select(*[F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c)
+                       if c in text else F.col(c) for c in df.columns],
+                     F.col("_metadata.file_path").alias("_file"))
