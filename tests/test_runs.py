@@ -67,6 +67,10 @@ def test_previous_day_run_replaces_only_that_day(spark, sf0001, tmp_path):
     assert _rows(now.filter(F.col("data") != F.lit(day))) == others_before
 
 
+def _without_duration(rows):
+    return [tuple(v for k, v in r.asDict().items() if k != "duracao_s") for r in rows]
+
+
 def test_nightly_run_is_repeatable(spark, sf0001, tmp_path):
     layers, lake = Layers(spark, sf0001), _lake(tmp_path)
     first = run_nightly(layers, lake).collect()
@@ -75,8 +79,7 @@ def test_nightly_run_is_repeatable(spark, sf0001, tmp_path):
     second = run_nightly(Layers(spark, sf0001), lake).collect()
     assert _rows(spark.table(KPI_TABLE)) == kpi1 and _rows(spark.table(DEMAND_TABLE)) == dem1
     assert _rows(spark.read.parquet(f"{lake.silver}/gps_onibus")) == silver1
-    strip = lambda rows: [tuple(v for k, v in r.asDict().items() if k != "duracao_s") for r in rows]
-    assert strip(first) == strip(second)
+    assert _without_duration(first) == _without_duration(second)
     m = {r.fonte: r for r in second}
     for r in m.values():
         rejects = (r.rejeitadas_nulos + r.rejeitadas_tempo + r.rejeitadas_dedup

@@ -109,8 +109,11 @@ def test_schedule_delay_matches_brute_force(spark):
     assert "m" not in ids and {"nl", "nd", "u"} <= ids
 
 
+def at(h, m):
+    return dt.datetime(2026, 3, 20, h, m)
+
+
 def test_headway_pools_stops_and_ignores_repeats(spark):
-    at = lambda h, m: dt.datetime(2026, 3, 20, h, m)
     rows = [_trip("a", "f", 0, dep=at(8, 0)), _trip("b", "f", 1, dep=at(8, 10)),
             _trip("c", "f", 2, dep=at(8, 10)), _trip("d", "f", 3, dep=at(8, 30)),
             _trip("e", "f", 4, dep=at(9, 0), stop="STOP-0007"),
