@@ -53,6 +53,20 @@ def test_reprocess_touches_only_chosen_dates(spark, sf0001, tmp_path):
     assert _rows(again) == _rows(expected)
 
 
+def test_rebuilding_a_date_without_rows_empties_it(spark, sf0001, tmp_path):
+    layers, lake = Layers(spark, sf0001), _lake(tmp_path)
+    clean_gps_source(layers, lake.silver, lake.quarantine)
+    silver = f"{lake.silver}/gps_onibus"
+    stale = dt.date(2020, 1, 1)
+    old = layers.gps_silver.limit(3).withColumn("data", F.lit(stale))
+    old.write.mode("append").partitionBy("data").parquet(silver)
+    others = _rows(spark.read.parquet(silver).filter(F.col("data") != F.lit(stale)))
+    assert rebuild_gps_dates(layers, lake, [stale]).count() == 0
+    after = spark.read.parquet(silver)
+    assert after.filter(F.col("data") == F.lit(stale)).count() == 0
+    assert _rows(after) == others
+
+
 def test_previous_day_run_replaces_only_that_day(spark, sf0001, tmp_path):
     layers, lake = Layers(spark, sf0001), _lake(tmp_path)
     run_nightly(layers, lake)

@@ -53,6 +53,16 @@ def test_merge_one_extract_at_a_time_equals_one_merge(spark, tmp_path):
     assert _silver_rows(rerun) == step_rows
 
 
+def test_merge_empties_a_date_left_without_trips(spark, tmp_path):
+    e1 = "viagens/ano=2026/mes=03/dia=21/trips_20260321_f00.csv"
+    e2 = "viagens/ano=2026/mes=03/dia=22/trips_20260322_f00.csv"
+    upsert_trips(spark, _raw(spark, [_trip("a", e1, 0), _trip("b", e1, 1, date=dt.date(2026, 3, 19))]),
+                 str(tmp_path / "s"), str(tmp_path / "q"), NOW)
+    moved = upsert_trips(spark, _raw(spark, [_trip("b", e2, 0, date=dt.date(2026, 3, 20))]),
+                         str(tmp_path / "s"), str(tmp_path / "q"), NOW)
+    assert sorted((r.trip_id, r.trip_date.day) for r in moved.collect()) == [("a", 20), ("b", 20)]
+
+
 def test_arrival_before_departure_flag(spark):
     rows = [_trip("x", "f", 0, arr=dt.datetime(2026, 3, 20, 7, 0)), _trip("y", "f", 1, arr=None)]
     flags = {r.trip_id: r.arrival_before_departure

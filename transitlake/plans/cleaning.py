@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from transitlake.operators import bikes, gps, taps
+from transitlake.operators.cleaning import REJECT
 from transitlake.operators.quality import (
     METRIC_COLUMNS, quality_rate, reject_alerts, run_counters)
 from transitlake.plans.layers import Layers
@@ -38,6 +39,7 @@ class CleaningOutput:
     silver_path: str
     quarantine_path: str
     counters: dict
+    dates: tuple = ()
 
 
 def clean_to_silver(spark: SparkSession, tagged: DataFrame,
@@ -56,8 +58,10 @@ def clean_to_silver(spark: SparkSession, tagged: DataFrame,
     to_quarantine(tagged).write.mode("overwrite").option("compression", "snappy") \
         .parquet(quarantine_path)
     counters = run_counters(tagged, fonte, counts_outliers).first().asDict()
+    dates = tuple(sorted(r["d"] for r in tagged.filter(F.col(REJECT).isNull())
+                         .select(F.to_date("_instant").alias("d")).distinct().collect()))
     counters["duracao_s"] = float(time.monotonic() - started)
-    return CleaningOutput(silver_path, quarantine_path, counters)
+    return CleaningOutput(silver_path, quarantine_path, counters, dates)
 
 
 def clean_gps_source(layers: Layers, silver_root: str, quarantine_root: str) -> CleaningOutput:

@@ -22,7 +22,7 @@ from transitlake.plans.quality import DEMAND_TABLE, KPI_TABLE
 from transitlake.session import fresh_dir
 from transitlake.sources.bronze import land_bronze_json, landing_columns, read_landed_json
 from transitlake.sources.gold import gold_catalog, publish, published_location, write_version
-from transitlake.sources.silver import read_partitioned
+from transitlake.sources.silver import empty_partitions, read_partitioned
 
 
 
@@ -172,18 +172,21 @@ def rebuild_gps_dates(layers: Layers, lake: Lake, dates: Sequence[date]) -> Data
     Copies of one reading share their instant and therefore their date, so
     keeping only raw rows whose parsed instant falls on a chosen date before
     dedup gives exactly the full job's rows for those dates, while the
-    shuffle carries only those dates.  Other partitions are not touched.
+    shuffle carries only those dates.  Other partitions are not touched; a
+    chosen date that yields no rows ends up empty.
     """
     wanted = [F.lit(d) for d in dates]
     raw = layers.raw("bus_positions")
     subset = raw.filter(F.to_date(parse_instant("timestamp")).isin(*wanted))
     tagged = gps.tag_gps(subset)
     vehicles = layers.raw("vehicles")
-    clean_to_silver(layers.spark, tagged,
-                    lambda t: gps.silver_from_tagged(t, vehicles, layers.now),
-                    gps.quarantine_from_tagged, f"{lake.silver}/gps_onibus",
-                    f"{lake.quarantine}/gps_onibus_reprocessed", "gps_onibus",
-                    counts_outliers=True)
+    out = clean_to_silver(layers.spark, tagged,
+                          lambda t: gps.silver_from_tagged(t, vehicles, layers.now),
+                          gps.quarantine_from_tagged, f"{lake.silver}/gps_onibus",
+                          f"{lake.quarantine}/gps_onibus_reprocessed", "gps_onibus",
+                          counts_outliers=True)
+    missing = [d.isoformat() for d in dates if d not in set(out.dates)]
+    empty_partitions(layers.spark, f"{lake.silver}/gps_onibus", layers.gps_silver.schema, missing)
     return _silver_gps(layers, lake).filter(F.col("data").isin(*wanted))
 
 

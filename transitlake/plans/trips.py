@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from transitlake.operators import dimensions, reports, trips
 from transitlake.plans.layers import CALENDAR_END, CALENDAR_START, Layers
 from transitlake.session import fresh_dir
-from transitlake.sources.silver import read_partitioned, write_partitioned
+from transitlake.sources.silver import empty_partitions, read_partitioned, write_partitioned
 from transitlake.sources.staging import stage_table
 from transitlake.sources.trips_csv import RECORD_COLUMNS, land_trips_csv, read_trips_csv
 
@@ -41,6 +41,7 @@ def upsert_trips(spark: SparkSession, extract: DataFrame, silver_path: str,
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
         current = None
+    emptied: list[str] = []
     if current is None:
         merged = fresh
     else:
@@ -50,7 +51,11 @@ def upsert_trips(spark: SparkSession, extract: DataFrame, silver_path: str,
         kept = (current.join(dates, "trip_date", "left_semi")
                 .join(touched, "trip_id", "left_anti"))
         merged = stage_table(kept.unionByName(fresh), "merged_trips")
+        present = {r["trip_date"] for r in merged.select("trip_date").distinct().collect()}
+        emptied = [r["trip_date"].isoformat() for r in old_dates.distinct().collect()
+                   if r["trip_date"] not in present]
     write_partitioned(merged, silver_path, by="trip_date")
+    empty_partitions(spark, silver_path, fresh.schema, emptied, by="trip_date")
     trips.trip_quarantine(tagged).write.mode("append").parquet(quarantine_path)
     return read_partitioned(spark, silver_path, fresh.schema, fresh.columns)
 

@@ -8,6 +8,7 @@ adaptive execution splits a heavy date over several tasks instead of one.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,3 +43,31 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType,
             raise
         df = spark.createDataFrame([], schema)
     return df.select(*columns)
+
+
+def empty_partitions(spark: SparkSession, path: str, schema: T.StructType,
+                     values: Sequence, by: str = "data") -> None:
+    """Replace the given partitions of a table with nothing.
+
+    Uses SQL ``INSERT OVERWRITE ... PARTITION`` with no rows through a
+    transient external catalog table over ``path`` (dropping it keeps the
+    data), so only those partitions change.  A rebuild calls this for the
+    dates it was asked to rebuild that produced no rows.
+    """
+    if not values:
+        return
+    name = f"transitlake_rewrite_{uuid.uuid4().hex}"
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    others = [f for f in schema.fields if f.name != by]
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY (`{by}`) "
+              f"LOCATION '{path}'")
+    try:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        spark.createDataFrame([], T.StructType(others)).createOrReplaceTempView(f"{name}_empty")
+        select = ", ".join(f"`{f.name}`" for f in others)
+        for v in values:
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{by}` = '{v}') "
+                      f"SELECT {select} FROM {name}_empty")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.dropTempView(f"{name}_empty")
