@@ -53,7 +53,10 @@ def test_top_k_is_bounded(spark, sf0001):
     assert "TakeOrderedAndProject" in plan_of(marts.top_otp_line_days(spark, sf0001))
 
 
-def test_dedup_is_one_shuffle_on_the_key(spark, sf0001):
+def test_dedup_pre_aggregates_winners_without_a_window(spark, sf0001):
     plan = plan_of(Layers(spark, sf0001).gps_tagged)
+    tree = plan.split("\n\n")[0]
+    assert "Window" not in tree
+    assert "Aggregate" in tree and "LeftOuter" in tree
     exchanges = [ln for ln in plan.splitlines() if "hashpartitioning(" in ln]
-    assert len(exchanges) == 1 and "vehicle_id" in exchanges[0]
+    assert exchanges and all("_dk" in ln for ln in exchanges)

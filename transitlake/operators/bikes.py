@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from transitlake.contracts import BIKES
 from transitlake.functions import parse_instant
 from transitlake.operators.cleaning import (
-    REJECT, add_lineage, first_failure, invalid_coordinates, is_first_copy, missing_any,
+    REJECT, add_lineage, first_failure, invalid_coordinates, flag_first_copy, missing_any,
     passed, rejected)
 
 RAW_COLUMNS = (*BIKES.payload, "_file", "_pos")
@@ -32,7 +32,7 @@ def tag_bikes(raw: DataFrame) -> DataFrame:
     df = raw.withColumn(INSTANT, parse_instant("timestamp"))
     missing = missing_any(df, BIKES.required)
     bad_time = F.col(INSTANT).isNull()
-    df = df.withColumn("_first", is_first_copy(["bike_id", INSTANT], ~missing & ~bad_time))
+    df = flag_first_copy(df, ["bike_id", INSTANT], ~missing & ~bad_time)
     return df.withColumn(REJECT, first_failure([
         ("missing_required", missing),
         ("bad_timestamp", bad_time),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,17 +50,39 @@ def first_failure(rules: Sequence[tuple[str, Column]]) -> Column:
     return expr
 
 
-def is_first_copy(key: Sequence[Column | str], eligible: Column,
-                  order: Sequence[str] = ORDER) -> Column:
-    """True for the first eligible row per key in (``_file``, ``_pos``) order.
+def flag_first_copy(df: DataFrame, key: Sequence[Column | str], eligible: Column,
+                    flag: str = "_first", order: Sequence[str] = ORDER,
+                    last: bool = False) -> DataFrame:
+    """Add ``flag``: true for exactly one eligible row per key, the first by
+    (``_file``, ``_pos``) (the last with ``last=True``).
 
-    Ineligible rows form their own window partitions, so they never take the
-    first place from a valid copy.  Rows that are equal in file and position
-    are copies of one record and either may be first.
+    Ineligible rows are never flagged and never take the place of a valid
+    copy.  Rows equal in file and position are copies of one record; a
+    per-row id breaks the tie so exactly one of them is flagged.
+
+    The winner of each key is found by aggregation, which Spark combines on
+    the map side, so a key repeated millions of times costs one row per
+    partition before the shuffle.  Rows then join their key's winner; an
+    ineligible row gets a unique key of its own, so rejects spread evenly
+    instead of meeting in one null-key task, and a hot key is left to the
+    adaptive skew-join split.
     """
     keys = [F.col(k) if isinstance(k, str) else k for k in key]
-    w = Window.partitionBy(*keys, eligible).orderBy(*[F.col(o).asc_nulls_last() for o in order])
-    return F.row_number().over(w) == 1
+    parts = [F.coalesce(k.cast("string"), F.lit("\u0003")) for k in keys]
+    df = df.withColumn("_rid", F.monotonically_increasing_id())
+    rank = F.struct(*[F.col(o) for o in order], F.col("_rid"))
+    unique = F.concat(F.lit("\u0000"), F.col("_rid").cast("string"))
+    df = df.withColumns({
+        "_dk": F.when(eligible, F.concat(F.lit("\u0002"), F.concat_ws("\u0001", *parts)))
+                .otherwise(unique),
+        "_rank": rank,
+        "_ok": F.coalesce(eligible, F.lit(False)),
+    })
+    pick = F.max("_rank") if last else F.min("_rank")
+    winners = df.filter("_ok").groupBy("_dk").agg(pick.alias("_win"))
+    return (df.join(winners, "_dk", "left")
+            .withColumn(flag, F.col("_ok") & F.coalesce(F.col("_rank") == F.col("_win"), F.lit(False)))
+            .drop("_dk", "_rank", "_win", "_ok", "_rid"))
 
 
 def invalid_coordinates(lat: str = "lat", lon: str = "lon", require: bool = False) -> Column:

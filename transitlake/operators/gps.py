@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from transitlake.contracts import GPS, SPEED_OUTLIER_KMH
 from transitlake.functions import parse_instant
 from transitlake.operators.cleaning import (
-    REJECT, add_lineage, first_failure, invalid_coordinates, is_first_copy, missing_any,
+    REJECT, add_lineage, first_failure, invalid_coordinates, flag_first_copy, missing_any,
     passed, rejected)
 
 RAW_COLUMNS = (*GPS.payload, "_file", "_pos")
@@ -38,7 +38,7 @@ def tag_gps(raw: DataFrame) -> DataFrame:
     missing = missing_any(df, GPS.required)
     bad_time = F.col(INSTANT).isNull()
     eligible = ~missing & ~bad_time
-    df = df.withColumn("_first", is_first_copy(["vehicle_id", INSTANT], eligible))
+    df = flag_first_copy(df, ["vehicle_id", INSTANT], eligible)
     return df.withColumn(REJECT, first_failure([
         ("missing_required", missing),
         ("bad_timestamp", bad_time),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from transitlake.contracts import TAP_DIRECTIONS, TAPS
 from transitlake.functions import parse_instant
 from transitlake.operators.cleaning import (
-    REJECT, add_lineage, first_failure, is_first_copy, missing_any, passed, rejected)
+    REJECT, add_lineage, first_failure, flag_first_copy, missing_any, passed, rejected)
 
 RAW_COLUMNS = (*TAPS.payload, "_file", "_pos")
 SILVER_COLUMNS = (
@@ -41,7 +41,7 @@ def tag_taps(raw: DataFrame) -> DataFrame:
     df = raw.withColumn(INSTANT, parse_instant("timestamp"))
     missing = missing_any(df, TAPS.required)
     bad_time = F.col(INSTANT).isNull()
-    df = df.withColumn("_first", is_first_copy(["event_id"], ~missing & ~bad_time))
+    df = flag_first_copy(df, ["event_id"], ~missing & ~bad_time)
     return df.withColumn(REJECT, first_failure([
         ("missing_required", missing),
         ("bad_timestamp", bad_time),

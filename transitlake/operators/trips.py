@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from transitlake.contracts import TRIP_FIELDS, TRIP_MODES, TRIPS_SOURCE
 from transitlake.functions import day_type, percent, weekday_number
-from transitlake.operators.cleaning import REJECT, add_lineage, first_failure
+from transitlake.operators.cleaning import REJECT, add_lineage, first_failure, flag_first_copy
 
 RECORD_COLUMNS = tuple(n for n, _ in TRIP_FIELDS)
 SILVER_COLUMNS = (*RECORD_COLUMNS, "arrival_before_departure", "_processed_at", "_source")
@@ -29,13 +29,12 @@ def tag_trips(extract: DataFrame) -> DataFrame:
     modal or date, or a modal outside the exact domain, rejects the trip
     with no fallback to older versions.
     """
-    latest = Window.partitionBy("trip_id").orderBy(F.col("_file").desc_nulls_last(),
-                                                   F.col("_pos").desc_nulls_last())
-    df = extract.withColumn("_current", F.row_number().over(latest) == 1)
+    df = flag_first_copy(extract, ["trip_id"], F.col("trip_id").isNotNull(), "_current",
+                         last=True)
     return df.withColumn(REJECT, first_failure([
+        ("missing_required", F.col("trip_id").isNull()),
         (SUPERSEDED, ~F.col("_current")),
-        ("missing_required", F.col("modal").isNull() | F.col("trip_date").isNull()
-         | F.col("trip_id").isNull()),
+        ("missing_required", F.col("modal").isNull() | F.col("trip_date").isNull()),
         ("bad_modal", ~F.col("modal").isin(*TRIP_MODES)),
     ]))
 
