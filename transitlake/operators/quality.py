@@ -56,15 +56,6 @@ DECLARED_CHECKS: tuple[Check, ...] = (
 )
 
 
-def _failures(check: Check) -> Column:
-    c = F.col(check.column)
-    if check.kind == "not_null":
-        return F.count_if(c.isNull())
-    if check.kind == "accepted_values":
-        return F.count_distinct(F.when(~c.isin(*check.values), c))
-    raise ValueError(check.kind)
-
-
 def _as_rows(one_row: DataFrame, checks: Sequence[Check]) -> DataFrame:
     rows = [F.struct(F.lit(ch.model).alias("model"), F.lit(ch.column).alias("column_name"),
                      F.lit(ch.kind).alias("check_type"),
@@ -73,6 +64,34 @@ def _as_rows(one_row: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return one_row.select(F.inline(F.array(*rows)))
 
 
+def _not_null_failures(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """All not-null checks of a table in one aggregation pass."""
+    one = df.agg(*[F.count_if(F.col(c.column).isNull()).alias(f"_f{i}")
+                   for i, c in enumerate(checks)])
+    return _as_rows(one, checks)
+
+
+def _accepted_failures(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Distinct out-of-list values per accepted-values check, in one pass.
+
+    Each row contributes only its values that fail a check, which are rare,
+    so the distinct runs over a small stream instead of expanding the table
+    once per check.
+    """
+    spark = df.sparkSession
+    bad = [F.when(F.col(c.column).isNotNull() & ~F.col(c.column).isin(*c.values),
+                  F.struct(F.lit(i).alias("_c"), F.col(c.column).cast("string").alias("_v")))
+           for i, c in enumerate(checks)]
+    found = (df.select(F.explode(F.filter(F.array(*bad), lambda x: x.isNotNull())).alias("_b"))
+             .select("_b._c", "_b._v").distinct()
+             .groupBy("_c").agg(F.count(F.lit(1)).alias("_n")))
+    listed = spark.createDataFrame([(i, c.model, c.column, c.kind) for i, c in enumerate(checks)],
+                                   "_c int, model string, column_name string, check_type string")
+    return (listed.join(found, "_c", "left")
+            .select("model", "column_name", "check_type",
+                    F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("failures")))
+
+
 def run_checks(models: Mapping[str, DataFrame],
                checks: Sequence[Check] = DECLARED_CHECKS) -> DataFrame:
     """Evaluate checks; one row per check with its failure count.
@@ -84,10 +103,12 @@ def run_checks(models: Mapping[str, DataFrame],
     parts = []
     for model, df in models.items():
         mine = [c for c in checks if c.model == model]
-        scans = [c for c in mine if c.kind != "unique"]
-        if scans:
-            one = df.agg(*[_failures(c).alias(f"_f{i}") for i, c in enumerate(scans)])
-            parts.append(_as_rows(one, scans))
+        nulls = [c for c in mine if c.kind == "not_null"]
+        accepted = [c for c in mine if c.kind == "accepted_values"]
+        if nulls:
+            parts.append(_not_null_failures(df, nulls))
+        if accepted:
+            parts.append(_accepted_failures(df, accepted))
         for c in (c for c in mine if c.kind == "unique"):
             one = (df.filter(F.col(c.column).isNotNull()).groupBy(c.column).count()
                    .agg(F.count_if(F.col("count") > 1).alias("_f0")))
