@@ -164,11 +164,13 @@ _REASON_COUNTERS = (
 )
 
 
-def run_counters(tagged: DataFrame, fonte: str, counts_outliers: bool) -> DataFrame:
+def run_counters(tagged: DataFrame, fonte: str, counts_outliers: bool,
+                 **extra: Column) -> DataFrame:
     """Counters of one cleaning run from its tagged rows (all but duration).
 
     Outliers are readings that survived dedup with speed above the limit,
-    counted before the coordinate check as the original job did.
+    counted before the coordinate check as the original job did.  ``extra``
+    adds named aggregates computed in the same pass.
     """
     reason = F.col(REJECT)
     survived = reason.isNull() | (reason == "bad_coordinates")
@@ -180,7 +182,8 @@ def run_counters(tagged: DataFrame, fonte: str, counts_outliers: bool) -> DataFr
         F.count(F.lit(1)).alias("lidas"),
         *[F.count_if(reason == r).alias(name) for name, r in _REASON_COUNTERS],
         outliers.alias("outliers"),
-        F.count_if(reason.isNull()).alias("escritas"))
+        F.count_if(reason.isNull()).alias("escritas"),
+        *[agg.alias(name) for name, agg in extra.items()])
 
 
 def quality_rate(metrics: DataFrame) -> DataFrame:

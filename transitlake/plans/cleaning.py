@@ -57,9 +57,12 @@ def clean_to_silver(spark: SparkSession, tagged: DataFrame,
     write_partitioned(to_silver(tagged), silver_path)
     to_quarantine(tagged).write.mode("overwrite").option("compression", "snappy") \
         .parquet(quarantine_path)
-    counters = run_counters(tagged, fonte, counts_outliers).first().asDict()
-    dates = tuple(sorted(r["d"] for r in tagged.filter(F.col(REJECT).isNull())
-                         .select(F.to_date("_instant").alias("d")).distinct().collect()))
+    # One pass for the counters and the dates written; the date set is bounded
+    # by the calendar, not by the rows.
+    written = F.collect_set(F.when(F.col(REJECT).isNull(), F.to_date("_instant")))
+    row = run_counters(tagged, fonte, counts_outliers, _dates=written).first().asDict()
+    dates = tuple(sorted(row.pop("_dates")))
+    counters = row
     counters["duracao_s"] = float(time.monotonic() - started)
     return CleaningOutput(silver_path, quarantine_path, counters, dates)
 
