@@ -29,7 +29,8 @@ JOBS = {
     **{n: getattr(bikes, n) for n in (
         "bike_trips", "bike_station_availability", "bike_rebalancing_score")},
     **{n: getattr(weather, n) for n in (
-        "weather_hourly", "weather_demand_impact", "weather_delay_impact")},
+        "weather_hourly", "weather_demand_impact", "weather_delay_impact",
+        "weather_bike_demand_impact", "weather_travel_time_impact")},
     **{n: getattr(quality, n) for n in (
         "model_checks", "referential_integrity", "gold_completeness",
         "missing_bronze_partitions", "late_arrival_dates")},

@@ -42,3 +42,36 @@ def weather_delay_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     layers = Layers(spark, tables_dir)
     delays = layers.trip_delays.filter(F.col("modal") == "onibus")
     return precipitation_impact(delay_by_utc_hour(delays), "atraso", layers.weather_hourly)
+
+
+def bike_starts_by_utc_hour(bike_trips: DataFrame) -> DataFrame:
+    """Bike trips started per UTC hour, for hours with at least one start."""
+    return bike_trips.groupBy(F.date_trunc("hour", "inicio_ts").alias("hour_ts")).agg(
+        F.count(F.lit(1)).alias("partidas"))
+
+
+def bus_travel_time_by_utc_hour(silver_trips: DataFrame) -> DataFrame:
+    """Mean bus trip duration (minutes, from the trip times) per UTC hour of
+    departure, over trips whose arrival is not before their departure."""
+    utc = F.col("departure_ts") + F.make_dt_interval(hours=F.lit(-CITY_UTC_OFFSET_HOURS))
+    minutes = F.timestamp_diff("MICROSECOND", F.col("departure_ts"), F.col("arrival_ts")) \
+        / F.lit(60_000_000.0)
+    return (silver_trips
+            .filter((F.col("modal") == "onibus") & F.col("departure_ts").isNotNull()
+                    & F.col("arrival_ts").isNotNull() & (F.col("arrival_ts") >= F.col("departure_ts")))
+            .groupBy(F.date_trunc("hour", utc.cast("timestamp")).alias("hour_ts"))
+            .agg(F.avg(minutes).alias("duracao")))
+
+
+def weather_bike_demand_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of hourly precipitation with bike trips started."""
+    layers = Layers(spark, tables_dir)
+    return precipitation_impact(bike_starts_by_utc_hour(layers.bike_trips), "partidas",
+                                layers.weather_hourly)
+
+
+def weather_travel_time_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of hourly precipitation with mean bus trip duration."""
+    layers = Layers(spark, tables_dir)
+    return precipitation_impact(bus_travel_time_by_utc_hour(layers.trips_silver), "duracao",
+                                layers.weather_hourly)

@@ -58,6 +58,8 @@ JOBS: dict[str, Job] = {
     "bike_rebalancing_score": bikes.bike_rebalancing_score,
     "weather_demand_impact": weather.weather_demand_impact,
     "weather_delay_impact": weather.weather_delay_impact,
+    "weather_bike_demand_impact": weather.weather_bike_demand_impact,
+    "weather_travel_time_impact": weather.weather_travel_time_impact,
     # Dimensions
     "fleet_status_dimension": trips.fleet_status_dimension,
     "stop_dimension": trips.stop_dimension,
