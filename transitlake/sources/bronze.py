@@ -93,11 +93,13 @@ def land_bronze_json(events: DataFrame, root: str, source: str, payload: Sequenc
 
     ``events`` must carry the folder values as columns named by ``keys``.
     Appending never replaces landed files: every write adds files with new
-    names, so landing the same input twice doubles the rows.  ``root`` may be
-    a local folder or an object-store URI.
+    names, so landing the same input twice doubles the rows.  Rows are
+    rebalanced on the folder values first, so each folder gets few files and
+    a heavy hour is split over several tasks.  ``root`` may be a local folder
+    or an object-store URI.
     """
     target = f"{root.rstrip('/')}/{source}"
-    (events.select(*payload, *keys)
+    (events.select(*payload, *keys).hint("rebalance", *keys)
      .write.mode("append").partitionBy(*keys).json(target))
     return target
 

@@ -48,7 +48,7 @@ def land_trips_csv(trips: DataFrame, root: str, since: date, until: date,
         folders = {"ano": F.lit(f"{day.year:04d}"), "mes": F.lit(f"{day.month:02d}"),
                    "dia": F.lit(f"{day.day:02d}")}
     (select_range(trips, since, until).select(*RECORD_COLUMNS)
-     .withColumns(folders)
+     .withColumns(folders).hint("rebalance", "ano", "mes", "dia")
      .write.mode("append").options(**_CSV_OPTIONS).partitionBy("ano", "mes", "dia").csv(target))
     return target
 
