@@ -78,6 +78,16 @@ def build_marts(layers: Layers, lake: Lake) -> tuple[DataFrame, DataFrame]:
     return kpi, hourly
 
 
+def register_views(spark: SparkSession, layers: Layers, lake: Lake) -> None:
+    """Publish the staging and intermediate models over the written Silver
+    tables as temporary views, for ad-hoc SQL next to the Gold tables."""
+    stg_gps = gps.stage_gps(_silver_gps(layers, lake))
+    stg_taps = taps.stage_taps(_silver_taps(layers, lake))
+    stg_gps.createOrReplaceTempView("stg_gps_onibus")
+    stg_taps.createOrReplaceTempView("stg_catracas")
+    demand.passengers_by_hour(stg_taps).createOrReplaceTempView("int_passageiros_por_hora")
+
+
 def checks_over(layers: Layers, lake: Lake, kpi: DataFrame, hourly: DataFrame) -> DataFrame:
     """The 26 declared checks over persisted Silver staging and the marts."""
     return run_checks({
@@ -104,6 +114,7 @@ def run_nightly(layers: Layers, lake: Lake) -> DataFrame:
     demand_path = write_version(hourly, lake.gold, DEMAND_TABLE, demand_order())
     publish(spark, KPI_TABLE, kpi_path)
     publish(spark, DEMAND_TABLE, demand_path)
+    register_views(spark, layers, lake)
     results = checks_over(layers, lake, spark.read.parquet(kpi_path),
                           spark.read.parquet(demand_path))
     results.withColumn("_checked_at", F.lit(layers.now).cast("timestamp")) \

@@ -72,3 +72,22 @@ def read_trips_csv(spark: SparkSession, root: str) -> DataFrame:
     return df.select(*[F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c)
                        if c in text else F.col(c) for c in df.columns],
                      F.col("_metadata.file_path").alias("_file"))
+
+
+def read_trips_jdbc(spark: SparkSession, url: str, table: str, since: date, until: date,
+                    properties: dict[str, str] | None = None,
+                    partitions: int = 8) -> DataFrame:
+    """Read one extract range of the operational trip table over JDBC.
+
+    The date range is pushed to the database as a filter, and the read is
+    split into ``partitions`` parallel range queries on ``trip_date`` (the
+    table's date index serves each).  The result has the trip table's
+    columns and can be landed with :func:`land_trips_csv`.
+    """
+    reader = (spark.read.format("jdbc").option("url", url).option("dbtable", table)
+              .option("partitionColumn", "trip_date")
+              .option("lowerBound", since.isoformat()).option("upperBound", until.isoformat())
+              .option("numPartitions", partitions))
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    return select_range(reader.load(), since, until).select(*RECORD_COLUMNS)
