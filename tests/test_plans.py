@@ -57,6 +57,6 @@ def test_dedup_pre_aggregates_winners_without_a_window(spark, sf0001):
     plan = plan_of(Layers(spark, sf0001).gps_tagged)
     tree = plan.split("\n\n")[0]
     assert "Window" not in tree
-    assert "Aggregate" in tree and "LeftOuter" in tree
+    assert "Aggregate" in tree and "SortMergeJoin LeftOuter" in tree
     exchanges = [ln for ln in plan.splitlines() if "hashpartitioning(" in ln]
     assert exchanges and all("_dk" in ln for ln in exchanges)

@@ -62,10 +62,11 @@ def flag_first_copy(df: DataFrame, key: Sequence[Column | str], eligible: Column
 
     The winner of each key is found by aggregation, which Spark combines on
     the map side, so a key repeated millions of times costs one row per
-    partition before the shuffle.  Rows then join their key's winner; an
-    ineligible row gets a unique key of its own, so rejects spread evenly
-    instead of meeting in one null-key task, and a hot key is left to the
-    adaptive skew-join split.
+    partition before the shuffle.  Rows then join their key's winner with a
+    sort-merge join (the winners grow with the data, so they are never
+    broadcast); an ineligible row gets a unique key of its own, so rejects
+    spread evenly instead of meeting in one null-key task, and a hot key is
+    left to the adaptive skew-join split.
     """
     keys = [F.col(k) if isinstance(k, str) else k for k in key]
     parts = [F.coalesce(k.cast("string"), F.lit("\u0003")) for k in keys]
@@ -79,7 +80,7 @@ def flag_first_copy(df: DataFrame, key: Sequence[Column | str], eligible: Column
         "_ok": F.coalesce(eligible, F.lit(False)),
     })
     pick = F.max("_rank") if last else F.min("_rank")
-    winners = df.filter("_ok").groupBy("_dk").agg(pick.alias("_win"))
+    winners = df.filter("_ok").groupBy("_dk").agg(pick.alias("_win")).hint("merge")
     return (df.join(winners, "_dk", "left")
             .withColumn(flag, F.col("_ok") & F.coalesce(F.col("_rank") == F.col("_win"), F.lit(False)))
             .drop("_dk", "_rank", "_win", "_ok", "_rid"))

@@ -4,6 +4,14 @@ Each property is a DataFrame built from the raw tables by composition, so a
 job asking for a mart gets one Catalyst plan from the Parquet scans to the
 result: filters and column pruning reach the scans, and nothing is
 materialized unless the job writes it.
+
+A job that reads one layer in several branches names it in ``stage``.  With
+the session setting ``spark.transitlake.stageReusedLayers=true`` such a
+layer is written once as Parquet in the shared checkpoint folder and every
+branch reads the files, instead of each branch repeating the scan and the
+dedup shuffle.  Turn it on for large inputs; on small ones one combined plan
+is faster, because adaptive execution runs the independent branches side by
+side.
 """
 
 from __future__ import annotations
@@ -16,8 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from transitlake.operators import bikes, demand, dimensions, fleet, gps, taps, trips, weather
 from transitlake.operators.cleaning import run_instant
 from transitlake.session import use_utc
+from transitlake.sources.staging import stage_table
 from transitlake.tables import read_table
 
+# Session setting that turns on staging of layers a job reads more than once.
+STAGE_SETTING = "spark.transitlake.stageReusedLayers"
+
 # Default span of the calendar dimension: the local days the events cover.
 CALENDAR_START = date(2026, 3, 16)
 CALENDAR_END = date(2026, 4, 12)
@@ -26,11 +38,17 @@ CALENDAR_END = date(2026, 4, 12)
 class Layers:
     """Bronze, Silver, staging and Gold views over one folder of raw tables."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, now: datetime | None = None):
+    def __init__(self, spark: SparkSession, tables_dir: str, now: datetime | None = None,
+                 stage: tuple[str, ...] = ()):
         use_utc(spark)
         self.spark = spark
         self.tables_dir = tables_dir
         self.now = run_instant(now)
+        enabled = spark.conf.get(STAGE_SETTING, "false").lower() == "true"
+        self.stage = frozenset(stage) if enabled else frozenset()
+
+    def _layer(self, name: str, df: DataFrame) -> DataFrame:
+        return stage_table(df, name) if name in self.stage else df
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
@@ -42,7 +60,8 @@ class Layers:
 
     @cached_property
     def gps_silver(self) -> DataFrame:
-        return gps.silver_from_tagged(self.gps_tagged, self.raw("vehicles"), self.now)
+        silver = gps.silver_from_tagged(self.gps_tagged, self.raw("vehicles"), self.now)
+        return self._layer("gps_silver", silver)
 
     @cached_property
     def taps_tagged(self) -> DataFrame:
@@ -50,7 +69,7 @@ class Layers:
 
     @cached_property
     def taps_silver(self) -> DataFrame:
-        return taps.silver_from_tagged(self.taps_tagged, self.now)
+        return self._layer("taps_silver", taps.silver_from_tagged(self.taps_tagged, self.now))
 
     @cached_property
     def bikes_tagged(self) -> DataFrame:
@@ -58,7 +77,7 @@ class Layers:
 
     @cached_property
     def bikes_silver(self) -> DataFrame:
-        return bikes.silver_from_tagged(self.bikes_tagged, self.now)
+        return self._layer("bikes_silver", bikes.silver_from_tagged(self.bikes_tagged, self.now))
 
     @cached_property
     def trips_tagged(self) -> DataFrame:
@@ -66,7 +85,7 @@ class Layers:
 
     @cached_property
     def trips_silver(self) -> DataFrame:
-        return trips.silver_trips(self.trips_tagged, self.now)
+        return self._layer("trips_silver", trips.silver_trips(self.trips_tagged, self.now))
 
     # Staging
     @cached_property
@@ -117,8 +136,8 @@ class Layers:
 
     @cached_property
     def stop_dimension(self) -> DataFrame:
-        return dimensions.stop_dimension(self.raw("stops"), self.trips_silver,
-                                         self.taps_staging, self.bikes_silver)
+        return self._layer("stop_dimension", dimensions.stop_dimension(self.raw("stops"), self.trips_silver,
+                                         self.taps_staging, self.bikes_silver))
 
     def calendar(self, start: date = CALENDAR_START, end: date = CALENDAR_END) -> DataFrame:
         return dimensions.calendar_dimension(self.raw("holidays"), start, end)

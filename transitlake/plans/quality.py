@@ -32,12 +32,12 @@ def check_models(layers: Layers, kpi: DataFrame | None = None,
 
 def model_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the 26 declared checks and report each result."""
-    return check_models(Layers(spark, tables_dir))
+    return check_models(Layers(spark, tables_dir, stage=("gps_silver", "taps_silver")))
 
 
 def referential_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orphan counts for the main fact-to-registry relationships."""
-    layers = Layers(spark, tables_dir)
+    layers = Layers(spark, tables_dir, stage=("trips_silver",))
     vehicles, stops = layers.raw("vehicles"), layers.raw("stops")
     trips = layers.trips_silver
     checks = [

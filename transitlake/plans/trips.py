@@ -128,7 +128,7 @@ def worst_otp_lines(spark: SparkSession, tables_dir: str,
 
 def monthly_regulatory_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly report per mode for the regulator."""
-    layers = Layers(spark, tables_dir)
+    layers = Layers(spark, tables_dir, stage=("trips_silver",))
     return reports.monthly_regulatory_report(layers.trip_delays, layers.revenue, layers.kpi)
 
 
@@ -141,7 +141,7 @@ def fleet_status_dimension(spark: SparkSession, tables_dir: str,
 
 def stop_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stops and stations of all modes with location."""
-    return Layers(spark, tables_dir).stop_dimension
+    return Layers(spark, tables_dir, stage=("trips_silver", "bikes_silver")).stop_dimension
 
 
 def calendar_dimension(spark: SparkSession, tables_dir: str, start: date = CALENDAR_START,
@@ -152,6 +152,6 @@ def calendar_dimension(spark: SparkSession, tables_dir: str, start: date = CALEN
 
 def enriched_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver trips joined to the fleet, stop and calendar dimensions."""
-    layers = Layers(spark, tables_dir)
+    layers = Layers(spark, tables_dir, stage=("trips_silver", "bikes_silver", "stop_dimension"))
     return dimensions.enrich_trips(layers.trips_silver, layers.raw("vehicles"),
                                    layers.stop_dimension, layers.calendar())
