@@ -52,13 +52,16 @@ def daily_line_kpi(vehicle_days: DataFrame, built_at: datetime) -> DataFrame:
     """The KPI mart per day, line and vehicle type (null type is its own row).
 
     ``otp_pct`` is the share of readings in operation, a movement measure;
-    timetable punctuality lives in the trip facts.
+    timetable punctuality lives in the trip facts.  Type and capacity are
+    looked up by vehicle id in a registry keyed by it, so each vehicle has
+    exactly one vehicle-day row per day, line and type: counting those rows
+    counts distinct vehicles without a second distinct-aggregation shuffle.
     """
     otp = round_half_up(percent(F.sum("leituras_em_operacao"), F.sum("leituras_gps")), 2)
     return (vehicle_days
             .groupBy(F.col("event_date").alias("data"), F.col("line_id").alias("linha"),
                      F.col("vehicle_type").alias("tipo_veiculo"))
-            .agg(F.count_distinct("vehicle_id").alias("veiculos_ativos"),
+            .agg(F.count(F.lit(1)).alias("veiculos_ativos"),
                  round_half_up(F.avg("velocidade_media_kmh"), 1).alias("velocidade_media_kmh"),
                  round_half_up(F.avg("ocupacao_media_pct"), 1).alias("ocupacao_media_pct"),
                  F.max("ocupacao_maxima_pct").cast("int").alias("ocupacao_pico_pct"),
