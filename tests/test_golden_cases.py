@@ -134,3 +134,28 @@ def test_negative_speed_policy(spark):
     flagged = gps.negative_speed(silver, "flag").orderBy("speed_kmh").collect()
     assert [r.negative_speed for r in flagged] == [True, False, False]
     assert gps.negative_speed(silver, "drop").count() == 2
+
+
+def test_metro_journeys_cross_midnight_and_pairing_rules(spark):
+    def tap(eid, ts, direction, station, card="k"):
+        return {"event_id": eid, "timestamp": ts, "direction": direction, "station_id": station,
+                "card_type": "SINGLE", "card_hash": card, "fare_paid": 0.0}
+    rows = [
+        tap("E1", "2026-04-26T23:50:00Z", "ENTRY", "EST-01"),
+        tap("E2", "2026-04-27T00:20:00Z", "EXIT", "EST-05"),   # crosses midnight
+        tap("E3", "2026-04-27T08:00:00Z", "ENTRY", "EST-02"),
+        tap("E4", "2026-04-27T08:10:00Z", "EXIT", "EST-02"),   # same station: no journey
+        tap("E5", "2026-04-27T09:00:00Z", "ENTRY", "EST-03"),
+        tap("E6", "2026-04-27T11:30:00Z", "EXIT", "EST-04"),   # 150 minutes: too long
+        tap("E7", "2026-04-27T12:00:00Z", "ENTRY", "EST-03"),
+        tap("E8", "2026-04-27T12:05:00Z", "ENTRY", "EST-03"),  # next tap is an entry
+        tap("E9", "2026-04-27T12:40:00Z", "EXIT", "EST-06"),
+        tap("F1", "2026-04-27T12:00:00Z", "ENTRY", "EST-03", card="other"),
+    ]
+    stg = taps.stage_taps(taps.clean_taps(builders.taps(spark, rows), NOW))
+    got = sorted((r.entry_event_id, r.estacao_origem, r.estacao_destino, r.duracao_min)
+                 for r in demand.metro_journeys(stg).collect())
+    assert got == [("E1", "EST-01", "EST-05", 30.0), ("E8", "EST-03", "EST-06", 35.0)]
+    od = {(r.data.day, r.estacao_origem): r.viagens
+          for r in demand.metro_od_matrix(demand.metro_journeys(stg)).collect()}
+    assert od == {(26, "EST-01"): 1, (27, "EST-03"): 1}

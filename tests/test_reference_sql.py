@@ -19,7 +19,8 @@ JOBS = {
         "gps_staging", "taps_staging", "vehicle_day_stats", "daily_line_kpi",
         "line_day_excluded_outliers", "line_hour_occupancy", "hourly_vehicle_positions",
         "passengers_by_hour", "hourly_station_demand", "station_hour_unique_cards",
-        "demand_by_period", "demand_heatmap", "otp_class_distribution", "top_otp_line_days")},
+        "demand_by_period", "demand_heatmap", "otp_class_distribution", "top_otp_line_days",
+        "metro_journeys_od")},
     **{n: getattr(trips, n) for n in (
         "trips_upsert_silver", "trips_incremental_extract", "trip_schedule_delay",
         "daily_trip_otp", "line_headway", "daily_trip_counts", "daily_revenue",

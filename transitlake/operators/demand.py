@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.functions import day_period, hour_of_day, weekday_name, weekday_number
@@ -89,3 +89,45 @@ def demand_heatmap(demand: DataFrame, stops: DataFrame, cell_deg: float = 0.01)
                      "hora_do_dia")
             .agg(F.sum("total_validacoes").alias("total_validacoes"),
                  F.count_distinct("estacao").alias("estacoes")))
+
+
+# A journey pairs an entry with the card's next tap when that tap is an exit
+# at another station at most this many minutes later.
+MAX_RIDE_MINUTES = 120
+
+
+def metro_journeys(stg_taps: DataFrame, max_minutes: int = MAX_RIDE_MINUTES) -> DataFrame:
+    """Journeys from taps: an ENTRY followed, as the card's next tap (by time,
+    then event id), by an EXIT at another station within ``max_minutes``.
+
+    The card's sequence is sorted per (card, day) rather than per card, so a
+    card used all day every day never becomes one long task.  A day's last
+    tap finds its successor among the first taps of the following day (one
+    row per card and day, aggregated with map-side combining); later days
+    are too far away to close a journey.
+    """
+    tap = F.struct("event_ts", "event_id", "station_id", "direction")
+    taps = stg_taps.select("card_hash", "event_date", "event_ts", "event_id", "station_id",
+                           "direction")
+    w = Window.partitionBy("card_hash", "event_date").orderBy("event_ts", "event_id")
+    entries = (taps.withColumn("_next", F.lead(tap).over(w))
+               .filter(F.col("direction") == "ENTRY"))
+    firsts = (taps.groupBy("card_hash", F.date_sub("event_date", 1).alias("event_date"))
+              .agg(F.min(tap).alias("_tomorrow")))
+    nxt = F.coalesce(F.col("_next"), F.col("_tomorrow"))
+    minutes = F.timestamp_diff("MICROSECOND", F.col("event_ts"), nxt["event_ts"]) \
+        / F.lit(60_000_000.0)
+    return (entries.join(firsts, ["card_hash", "event_date"], "left")
+            .filter((nxt["direction"] == "EXIT") & (nxt["station_id"] != F.col("station_id"))
+                    & (minutes <= max_minutes))
+            .select("card_hash", F.col("event_id").alias("entry_event_id"),
+                    F.col("event_ts").alias("entrada_ts"), nxt["event_ts"].alias("saida_ts"),
+                    F.col("station_id").alias("estacao_origem"),
+                    nxt["station_id"].alias("estacao_destino"), minutes.alias("duracao_min")))
+
+
+def metro_od_matrix(journeys: DataFrame) -> DataFrame:
+    """Journeys and mean ride minutes per day (of entry) and station pair."""
+    return (journeys.groupBy(F.to_date("entrada_ts").alias("data"), "estacao_origem",
+                             "estacao_destino")
+            .agg(F.count(F.lit(1)).alias("viagens"), F.avg("duracao_min").alias("duracao_media_min")))

@@ -77,3 +77,8 @@ def otp_class_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_otp_line_days(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ten KPI line-days with the highest OTP."""
     return reports.top_otp_line_days(Layers(spark, tables_dir).kpi, k)
+
+
+def metro_journeys_od(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metro origin-destination matrix per day from paired entry and exit taps."""
+    return demand.metro_od_matrix(demand.metro_journeys(Layers(spark, tables_dir).taps_staging))
