@@ -72,3 +72,20 @@ def test_rebalancing_score(spark):
     got = {r.station_id: (r.partidas, r.chegadas, r.score)
            for r in bikes.rebalancing_score(bikes.bike_trips(_silver(spark, rows))).collect()}
     assert got == {"ST-001": (2, 1, 1 / 3), "ST-002": (0, 1, -1.0)}
+
+
+def test_runs_across_midnight_and_idle_days(spark):
+    rows = [_r("B1", "23:00", "available", "ST-001", day=20), _r("B1", "23:30", "in_use", day=20),
+            _r("B1", "00:00", "in_use", day=21), _r("B1", "00:30", "in_use", day=21),
+            _r("B1", "01:00", "available", "ST-002", day=21),
+            _r("B1", "10:00", "in_use", day=24), _r("B1", "10:30", "available", "ST-003", day=24)]
+    got = sorted((r.inicio_ts.isoformat(), r.fim_ts.isoformat(), r.estacao_origem,
+                  r.estacao_destino, r.leituras)
+                 for r in bikes.bike_trips(_silver(spark, rows)).collect())
+    assert got == [("2026-03-20T23:30:00", "2026-03-21T01:00:00", "ST-001", "ST-002", 3),
+                   ("2026-03-24T10:00:00", "2026-03-24T10:30:00", "ST-002", "ST-003", 1)]
+    silver = _silver(spark, rows)
+    readings = [(r.bike_id, r.timestamp, r.status, r.station_id) for r in silver.collect()]
+    avail = {(r.station_id, r.hour_ts): r.bicicletas_disponiveis
+             for r in bikes.station_availability(silver).collect()}
+    assert avail == _availability_brute_force(readings)

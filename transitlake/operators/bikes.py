@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.contracts import BIKES
@@ -13,6 +13,7 @@ from transitlake.functions import parse_instant
 from transitlake.operators.cleaning import (
     REJECT, add_lineage, first_failure, invalid_coordinates, flag_first_copy, missing_any,
     passed, rejected)
+from transitlake.operators.sequences import with_neighbours, with_running_counts
 
 RAW_COLUMNS = (*BIKES.payload, "_file", "_pos")
 SILVER_COLUMNS = ("bike_id", "station_id", "status", "lat", "lon", "battery_pct",
@@ -60,37 +61,38 @@ def _minutes_between(start, end):
     return F.timestamp_diff("MICROSECOND", start, end) / F.lit(60_000_000.0)
 
 
+def _day(ts: str = "timestamp") -> F.Column:
+    return F.to_date(ts)
+
+
 def bike_trips(silver: DataFrame) -> DataFrame:
     """One row per maximal run of consecutive 'in_use' readings of a bike.
 
     The run starts at its first reading; it ends at the first reading after
     it (null while the ride is open).  Origin and destination are the
-    stations of the readings just before and just after the run.  One sort
-    per bike gives the neighbours and a running run number; the aggregation
-    by (bike, run) then reuses the bike partitioning without a new shuffle.
+    stations of the readings just before and just after the run.  Each
+    reading learns its neighbours per (bike, day); the k-th run start of a
+    bike then pairs with its k-th run end by an equi-join, and the readings
+    of a run are the difference of the bike's running in-use counts.
     """
-    w = Window.partitionBy("bike_id").orderBy("timestamp")
     in_use = F.lower(F.col("status")) == "in_use"
-    df = (silver.select("bike_id", "timestamp", "station_id", in_use.alias("_in_use"))
-          .withColumns({
-              "_prev_use": F.lag("_in_use").over(w),
-              "_prev_station": F.lag("station_id").over(w),
-              "_next_ts": F.lead("timestamp").over(w),
-              "_next_station": F.lead("station_id").over(w),
-          }))
-    start = F.col("_in_use") & ~F.coalesce(F.col("_prev_use"), F.lit(False))
-    df = df.withColumn("_run", F.sum(start.cast("int")).over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    runs = (df.filter("_in_use")
-            .groupBy("bike_id", "_run")
-            .agg(F.min("timestamp").alias("inicio_ts"),
-                 F.max_by("_next_ts", "timestamp").alias("fim_ts"),
-                 F.min_by("_prev_station", "timestamp").alias("estacao_origem"),
-                 F.max_by("_next_station", "timestamp").alias("estacao_destino"),
-                 F.count(F.lit(1)).alias("leituras")))
+    d = with_neighbours(silver.select("bike_id", "timestamp", "station_id",
+                                      in_use.alias("_in_use")),
+                        "bike_id", ["timestamp"], ["station_id", "_in_use"], _day())
+    starts = F.col("_in_use") & ~F.coalesce(F.col("_prev._in_use"), F.lit(False))
+    ends = F.col("_in_use") & ~F.coalesce(F.col("_next._in_use"), F.lit(False))
+    d = with_running_counts(d, "bike_id", ["timestamp"],
+                            {"_n_start": starts, "_n_end": ends, "_n_use": F.col("_in_use")})
+    first = d.filter(starts).select(
+        "bike_id", F.col("_n_start").alias("_run"), F.col("timestamp").alias("inicio_ts"),
+        F.col("_prev.station_id").alias("estacao_origem"), F.col("_n_use").alias("_use0"))
+    last = d.filter(ends).select(
+        "bike_id", F.col("_n_end").alias("_run"), F.col("_next.timestamp").alias("fim_ts"),
+        F.col("_next.station_id").alias("estacao_destino"), F.col("_n_use").alias("_use1"))
+    runs = first.join(last, ["bike_id", "_run"])
     return runs.select("bike_id", "inicio_ts", "fim_ts", "estacao_origem", "estacao_destino",
                        _minutes_between(F.col("inicio_ts"), F.col("fim_ts")).alias("duracao_min"),
-                       "leituras")
+                       (F.col("_use1") - F.col("_use0") + 1).alias("leituras"))
 
 
 def station_availability(silver: DataFrame) -> DataFrame:
@@ -101,13 +103,15 @@ def station_availability(silver: DataFrame) -> DataFrame:
     than e.  Each reading is current for the hour ends in
     (ts, min(next reading, ts + 2 h)], at most two of them, so the expansion
     is bounded per reading.  For one bike and hour exactly one reading is
-    the latest, so a plain count is the distinct bike count.
+    the latest, so a plain count is the distinct bike count.  The next
+    reading is found per (bike, day) and stitched across days.
     """
-    w = Window.partitionBy("bike_id").orderBy("timestamp")
     one_hour = F.expr("INTERVAL 1 HOUR")
     last_hour = silver.select(F.date_trunc("hour", F.max("timestamp"))).scalar()
-    df = (silver.select("bike_id", "station_id", "status", "timestamp",
-                        F.lead("timestamp").over(w).alias("_next"))
+    d = with_neighbours(silver.select("bike_id", "station_id", "status", "timestamp"),
+                        "bike_id", ["timestamp"], [], _day())
+    df = (d.select("bike_id", "station_id", "status", "timestamp",
+                   F.col("_next.timestamp").alias("_next"))
           .filter((F.lower("status") == "available") & F.col("station_id").isNotNull()))
     first_hour = F.date_trunc("hour", "timestamp")
     hours = F.sequence(first_hour, first_hour + F.expr(f"INTERVAL {HEARTBEAT_HOURS - 1} HOURS"),
