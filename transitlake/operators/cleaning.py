@@ -82,7 +82,8 @@ def flag_first_copy(df: DataFrame, key: Sequence[Column | str], eligible: Column
     pick = F.max("_rank") if last else F.min("_rank")
     winners = df.filter("_ok").groupBy("_dk").agg(pick.alias("_win")).hint("merge")
     return (df.join(winners, "_dk", "left")
-            .withColumn(flag, F.col("_ok") & F.coalesce(F.col("_rank") == F.col("_win"), F.lit(False)))
+            .withColumn(flag, F.col("_ok")
+                        & F.coalesce(F.col("_rank") == F.col("_win"), F.lit(False)))
             .drop("_dk", "_rank", "_win", "_ok", "_rid"))
 
 

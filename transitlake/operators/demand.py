@@ -53,7 +53,8 @@ def hourly_station_demand(by_hour: DataFrame, built_at: datetime | None) -> Data
           }))
     if built_at is None:
         return df.select(*DEMAND_COLUMNS[:-1])
-    return df.withColumn("_dbt_updated_at", F.lit(built_at).cast("timestamp")).select(*DEMAND_COLUMNS)
+    stamped = df.withColumn("_dbt_updated_at", F.lit(built_at).cast("timestamp"))
+    return stamped.select(*DEMAND_COLUMNS)
 
 
 def station_hour_unique_cards(stg_taps: DataFrame) -> DataFrame:
@@ -130,4 +131,5 @@ def metro_od_matrix(journeys: DataFrame) -> DataFrame:
     """Journeys and mean ride minutes per day (of entry) and station pair."""
     return (journeys.groupBy(F.to_date("entrada_ts").alias("data"), "estacao_origem",
                              "estacao_destino")
-            .agg(F.count(F.lit(1)).alias("viagens"), F.avg("duracao_min").alias("duracao_media_min")))
+            .agg(F.count(F.lit(1)).alias("viagens"),
+                 F.avg("duracao_min").alias("duracao_media_min")))

@@ -44,7 +44,8 @@ def vehicle_day_stats(stg_gps: DataFrame) -> DataFrame:
                  F.avg("occupancy_pct").alias("ocupacao_media_pct"),
                  F.max("occupancy_pct").cast("int").alias("ocupacao_maxima_pct"),
                  F.count(F.lit(1)).alias("leituras_gps"),
-                 F.count_if(F.coalesce(F.col("is_outlier"), F.lit(False))).alias("leituras_outlier"),
+                 F.count_if(F.coalesce(F.col("is_outlier"), F.lit(False)))
+                 .alias("leituras_outlier"),
                  F.count_if(F.coalesce(operating, F.lit(False))).alias("leituras_em_operacao")))
 
 
@@ -78,7 +79,8 @@ def line_day_excluded_outliers(stg_gps: DataFrame) -> DataFrame:
     return (stg_gps
             .groupBy(F.col("event_date").alias("data"), F.col("line_id").alias("linha"),
                      F.col("vehicle_type").alias("tipo_veiculo"))
-            .agg(F.count_if(F.coalesce(F.col("is_outlier"), F.lit(False))).alias("outliers_excluidos"),
+            .agg(F.count_if(F.coalesce(F.col("is_outlier"), F.lit(False)))
+                 .alias("outliers_excluidos"),
                  F.count(F.lit(1)).alias("leituras_totais")))
 
 

@@ -136,7 +136,8 @@ class Layers:
 
     @cached_property
     def stop_dimension(self) -> DataFrame:
-        return self._layer("stop_dimension", dimensions.stop_dimension(self.raw("stops"), self.trips_silver,
+        return self._layer("stop_dimension", dimensions.stop_dimension(
+            self.raw("stops"), self.trips_silver,
                                          self.taps_staging, self.bikes_silver))
 
     def calendar(self, start: date = CALENDAR_START, end: date = CALENDAR_END) -> DataFrame:

@@ -58,7 +58,8 @@ def bus_travel_time_by_utc_hour(silver_trips: DataFrame) -> DataFrame:
         / F.lit(60_000_000.0)
     return (silver_trips
             .filter((F.col("modal") == "onibus") & F.col("departure_ts").isNotNull()
-                    & F.col("arrival_ts").isNotNull() & (F.col("arrival_ts") >= F.col("departure_ts")))
+                    & F.col("arrival_ts").isNotNull()
+                    & (F.col("arrival_ts") >= F.col("departure_ts")))
             .groupBy(F.date_trunc("hour", utc.cast("timestamp")).alias("hour_ts"))
             .agg(F.avg(minutes).alias("duracao")))
 

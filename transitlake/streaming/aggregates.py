@@ -41,7 +41,8 @@ def demand_from_groups(groups: DataFrame) -> DataFrame:
             .groupBy(F.col("station_id").alias("estacao"), F.to_date(start).alias("data"),
                      F.hour(start).cast("int").alias("hora_do_dia"))
             .agg(F.sum(events).alias("total_validacoes"),
-                 F.sum(F.when(F.col("direction") == "ENTRY", events).otherwise(0)).alias("entradas"),
+                 F.sum(F.when(F.col("direction") == "ENTRY", events).otherwise(0))
+                 .alias("entradas"),
                  F.sum(F.when(F.col("direction") == "EXIT", events).otherwise(0)).alias("saidas"),
                  F.sum("receita_total").cast("decimal(26,2)").alias("receita_total"),
                  F.sum("passageiros_unicos").alias("passageiros_unicos"))
