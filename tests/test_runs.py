@@ -13,7 +13,7 @@ from transitlake.plans.cleaning import clean_gps_source
 from transitlake.plans.quality import DEMAND_TABLE, KPI_TABLE
 from transitlake.plans.runs import (
     Lake, publish_passing, rebuild_gps_dates, run_nightly, run_previous_day)
-from transitlake.sources.gold import published_location, write_version
+from transitlake.sources.gold import open_gold, published_location, write_version
 
 
 def _lake(tmp_path) -> Lake:
@@ -130,3 +130,21 @@ def test_failed_checks_keep_previous_version(spark, sf0001, tmp_path):
 def test_kpi_columns_fixed(spark, sf0001):
     assert tuple(Layers(spark, sf0001).kpi.columns) == fleet.KPI_COLUMNS
     assert dt.date(2026, 3, 16) <= Layers(spark, sf0001).kpi.agg(F.min("data")).first()[0]
+
+
+def test_open_gold_restores_the_published_versions(spark, sf0001, tmp_path):
+    layers = Layers(spark, sf0001)
+    gold = str(tmp_path / "gold")
+    first = write_version(layers.kpi.limit(4), gold, KPI_TABLE)
+    second = write_version(layers.kpi.limit(7), gold, KPI_TABLE)
+    failed = write_version(layers.kpi.limit(2), gold, KPI_TABLE)
+    none = spark.createDataFrame([], "model string, passed boolean")
+    publish_passing(spark, {KPI_TABLE: first}, none, gold)
+    publish_passing(spark, {KPI_TABLE: second}, none, gold)
+    bad = spark.createDataFrame([(KPI_TABLE, False)], "model string, passed boolean")
+    publish_passing(spark, {KPI_TABLE: failed}, bad, gold)
+    spark.sql(f"DROP TABLE {KPI_TABLE}")  # a new session starts with no catalog entry
+    restored = open_gold(spark, gold).collect()
+    assert [r.table_name for r in restored] == [KPI_TABLE]
+    assert restored[0].path == second
+    assert spark.table(KPI_TABLE).count() == 7

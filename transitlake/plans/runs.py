@@ -112,8 +112,8 @@ def run_nightly(layers: Layers, lake: Lake) -> DataFrame:
     kpi, hourly = build_marts(layers, lake)
     kpi_path = write_version(kpi, lake.gold, KPI_TABLE, kpi_order())
     demand_path = write_version(hourly, lake.gold, DEMAND_TABLE, demand_order())
-    publish(spark, KPI_TABLE, kpi_path)
-    publish(spark, DEMAND_TABLE, demand_path)
+    publish(spark, KPI_TABLE, kpi_path, lake.gold)
+    publish(spark, DEMAND_TABLE, demand_path, lake.gold)
     register_views(spark, layers, lake)
     results = checks_over(layers, lake, spark.read.parquet(kpi_path),
                           spark.read.parquet(demand_path))
@@ -146,11 +146,11 @@ def gated_publish(layers: Layers, lake: Lake) -> DataFrame:
              DEMAND_TABLE: write_version(hourly, lake.gold, DEMAND_TABLE, demand_order())}
     results = checks_over(layers, lake, spark.read.parquet(paths[KPI_TABLE]),
                           spark.read.parquet(paths[DEMAND_TABLE]))
-    return publish_passing(spark, paths, results)
+    return publish_passing(spark, paths, results, lake.gold)
 
 
 def publish_passing(spark: SparkSession, candidates: dict[str, str],
-                    results: DataFrame) -> DataFrame:
+                    results: DataFrame, gold_root: str | None = None) -> DataFrame:
     """Publish each candidate version whose own checks all passed.
 
     ``candidates`` maps a mart name to its written version folder;
@@ -163,7 +163,7 @@ def publish_passing(spark: SparkSession, candidates: dict[str, str],
     for table, path in candidates.items():
         n = int(failed.get(table, 0))
         if n == 0:
-            publish(spark, table, path)
+            publish(spark, table, path, gold_root)
         rows.append((table, n, n == 0))
     return spark.createDataFrame(rows, "table_name string, checks_failed bigint, published boolean")
 
@@ -240,7 +240,7 @@ def run_previous_day(layers: Layers, lake: Lake, day: date) -> DataFrame:
     else:
         version = fresh
     path = write_version(version, lake.gold, KPI_TABLE, kpi_order())
-    publish(spark, KPI_TABLE, path)
+    publish(spark, KPI_TABLE, path, lake.gold)
     return spark.read.parquet(path).filter(F.col("data") == F.lit(day)).select(*fleet.KPI_COLUMNS)
 
 
