@@ -113,3 +113,42 @@ def test_line_activity_windows(spark, tmp_path):
     assert sorted(got) == ["10:00", "10:05"]  # 10:40 is past the final watermark
     w = got["10:00"]
     assert (w.veiculos, w.leituras, w.pct_atrasado) == (2, 4, 25.0)
+
+
+def test_landed_bronze_files_stream_into_silver(spark, sf0001, tmp_path):
+    from transitlake.contracts import GPS_EVENT
+    from transitlake.plans.layers import Layers
+    from transitlake.sources.bronze import land_bronze_json, landing_columns
+    from transitlake.streaming.jobs import bronze_gps_to_silver
+    layers = Layers(spark, sf0001)
+    payload = [f.name for f in GPS_EVENT.fields]
+    root = str(tmp_path / "bronze")
+    land_bronze_json(layers.raw("bus_positions").select(*payload, *landing_columns("_file")),
+                     root, "gps_onibus", payload)
+    bronze_gps_to_silver(spark, f"{root}/gps_onibus", layers.raw("vehicles"),
+                         str(tmp_path / "silver"), str(tmp_path / "ck"),
+                         layout="lines").awaitTermination()
+    got = spark.read.parquet(str(tmp_path / "silver"))
+    keys = {(r.vehicle_id, r.timestamp) for r in got.select("vehicle_id", "timestamp").collect()}
+    expected = {(r.vehicle_id, r.timestamp)
+                for r in layers.gps_silver.select("vehicle_id", "timestamp").collect()}
+    assert got.count() == len(keys) and keys == expected
+
+
+def test_array_bronze_files_stream_with_positions(spark, tmp_path):
+    import json
+    from transitlake.contracts import GPS_EVENT
+    from transitlake.sources.bronze import read_bronze_stream
+    folder = tmp_path / "gps_onibus" / "ano=2026" / "mes=04" / "dia=27" / "hora=10"
+    folder.mkdir(parents=True)
+    events = [{"vehicle_id": f"BUS-{i}", "line_id": "L001", "lat": -22.8, "lon": -47.0,
+               "speed_kmh": 20.0, "timestamp": "2026-04-27T10:00:00Z"} for i in range(3)]
+    (folder / "a.json").write_text(json.dumps(events))
+    (folder / "b.json").write_text(json.dumps(events[0]))
+    stream = read_bronze_stream(spark, str(tmp_path / "gps_onibus"), GPS_EVENT)
+    (stream.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "ck"))
+     .trigger(availableNow=True).start(str(tmp_path / "out")).awaitTermination())
+    got = sorted((r._file.rsplit("/", 1)[-1], r._pos, r.vehicle_id)
+                 for r in spark.read.parquet(str(tmp_path / "out")).collect())
+    assert got == [("a.json", 0, "BUS-0"), ("a.json", 1, "BUS-1"), ("a.json", 2, "BUS-2"),
+                   ("b.json", 0, "BUS-0")]

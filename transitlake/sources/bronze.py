@@ -66,22 +66,55 @@ def read_bronze_json(spark: SparkSession, root: str, schema: T.StructType,
                               T.StructField("_pos", T.LongType())])
         return spark.createDataFrame([], empty)
     if layout == "array":
-        body = F.trim(F.col("value"))
-        events = F.when(body.startswith("["), F.from_json(body, T.ArrayType(text_schema))) \
-            .otherwise(F.array(F.from_json(body, text_schema)))
-        # A file that does not decode becomes one all-null event.
-        events = F.coalesce(events, F.array(F.lit(None).cast(text_schema)))
-        rows = raw.select("_file", F.posexplode(events).alias("_pos", "_e"))
-    else:
-        rows = raw.select("_file", F.from_json("value", text_schema).alias("_e"),
-                          F.row_number().over(
-                              Window.partitionBy("_file").orderBy("_block", "_seq")).alias("_pos"))
-        rows = rows.withColumn("_pos", F.col("_pos") - 1)
+        return _decode_arrays(raw, schema)
+    rows = raw.select("_file", F.from_json("value", text_schema).alias("_e"),
+                      F.row_number().over(
+                          Window.partitionBy("_file").orderBy("_block", "_seq")).alias("_pos"))
+    return _typed(rows.withColumn("_pos", F.col("_pos") - 1), schema)
+
+
+def _typed(rows: DataFrame, schema: T.StructType) -> DataFrame:
     return rows.select(*[_cast_field(F.col("_e")[f.name], f.dataType).alias(f.name)
                          for f in schema.fields],
                        "_file", F.col("_pos").cast("bigint").alias("_pos"))
 
 
+def _decode_arrays(raw: DataFrame, schema: T.StructType) -> DataFrame:
+    """Whole-file text (``_file``, ``value``) to one row per event."""
+    text_schema = _as_text(schema)
+    body = F.trim(F.col("value"))
+    events = F.when(body.startswith("["), F.from_json(body, T.ArrayType(text_schema))) \
+        .otherwise(F.array(F.from_json(body, text_schema)))
+    # A file that does not decode becomes one all-null event.
+    events = F.coalesce(events, F.array(F.lit(None).cast(text_schema)))
+    return _typed(raw.select("_file", F.posexplode(events).alias("_pos", "_e")), schema)
+
+
+def read_bronze_stream(spark: SparkSession, root: str, schema: T.StructType,
+                       layout: str = "array", max_files_per_trigger: int | None = None
+                       ) -> DataFrame:
+    """Stream Bronze JSON files as they land under ``root`` (any depth).
+
+    Same columns as :func:`read_bronze_json`.  Array files are read whole, so
+    ``_pos`` is the event's index in its file; for JSON Lines the position is
+    not known to a stream and ``_pos`` is null (stream dedup keeps any copy).
+    """
+    reader = spark.readStream.option("recursiveFileLookup", "true") \
+        .option("pathGlobFilter", "*.json")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if layout == "array":
+        raw = reader.option("wholetext", "true").text(root) \
+            .select(F.col("_metadata.file_path").alias("_file"), "value")
+        return _decode_arrays(raw, schema)
+    if layout != "lines":
+        raise ValueError(f"layout must be 'array' or 'lines', not {layout!r}")
+    rows = reader.schema(_as_text(schema)).json(root).select(
+        F.col("_metadata.file_path").alias("_file"), F.struct("*").alias("_e"),
+        F.lit(None).cast("bigint").alias("_pos"))
+    return _typed(rows, schema)
+
+
 def landing_columns(path_col: str = "_file", keys: Sequence[str] = LANDING_KEYS) -> list[Column]:
     """Folder values (ano, mes, dia, hora) taken from each row's object path."""
     return [landing_part(path_col, k).alias(k) for k in keys]
