@@ -159,3 +159,31 @@ def test_metro_journeys_cross_midnight_and_pairing_rules(spark):
     od = {(r.data.day, r.estacao_origem): r.viagens
           for r in demand.metro_od_matrix(demand.metro_journeys(stg)).collect()}
     assert od == {(26, "EST-01"): 1, (27, "EST-03"): 1}
+
+
+def test_coordinate_bounds_are_inclusive(spark):
+    cases = [(90.0, 180.0), (-90.0, -180.0), (90.0001, 0.0), (0.0, -180.0001), (0.0, 0.0)]
+    rows = [{"vehicle_id": f"BUS-{i}", "line_id": "L001", "speed_kmh": 20.0, "lat": lat,
+             "lon": lon, "timestamp": "2026-04-27T10:00:00Z"} for i, (lat, lon) in enumerate(cases)]
+    reasons = [r._reject_reason for r in gps.tag_gps(builders.gps(spark, rows)).orderBy("_pos").collect()]
+    assert reasons == [None, None, "bad_coordinates", "bad_coordinates", None]
+
+
+def test_vehicle_with_only_outliers_has_no_kpi_row(spark):
+    rows = [{"vehicle_id": "BUS-1", "line_id": "L009", "speed_kmh": 150.0,
+             "timestamp": f"2026-04-27T10:00:0{i}Z"} for i in range(3)]
+    rows.append({"vehicle_id": "BUS-2", "line_id": "L009", "speed_kmh": 30.0, "status": None,
+                 "timestamp": "2026-04-27T10:00:00Z"})
+    silver = gps.clean_gps(builders.gps(spark, rows), builders.vehicles(spark, []), NOW)
+    kpi = fleet.daily_line_kpi(fleet.vehicle_day_stats(gps.stage_gps(silver)), NOW).collect()
+    assert [(r.veiculos_ativos, r.total_leituras, r.otp_pct) for r in kpi] == [(1, 1, 0.0)]
+
+
+def test_buses_dealt_over_lines_give_one_kpi_row_per_line(spark):
+    rows = [{"vehicle_id": f"BUS-{i:04d}", "line_id": f"L{i % 120 + 1:03d}", "speed_kmh": 35.0,
+             "timestamp": "2026-04-27T10:00:00Z"} for i in range(300)]
+    fleet_rows = [(f"BUS-{i:04d}", "onibus", 80, f"L{i % 120 + 1:03d}") for i in range(300)]
+    silver = gps.clean_gps(builders.gps(spark, rows), builders.vehicles(spark, fleet_rows), NOW)
+    kpi = fleet.daily_line_kpi(fleet.vehicle_day_stats(gps.stage_gps(silver)), NOW)
+    assert kpi.count() == 120
+    assert sorted({r.veiculos_ativos for r in kpi.collect()}) == [2, 3]

@@ -60,3 +60,18 @@ def test_dedup_pre_aggregates_winners_without_a_window(spark, sf0001):
     assert "Aggregate" in tree and "SortMergeJoin LeftOuter" in tree
     exchanges = [ln for ln in plan.splitlines() if "hashpartitioning(" in ln]
     assert exchanges and all("_dk" in ln for ln in exchanges)
+
+
+def test_silver_date_filter_prunes_partitions(spark, sf0001, tmp_path):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from transitlake.sources.silver import read_partitioned, write_partitioned
+    silver = Layers(spark, sf0001).gps_silver
+    path = str(tmp_path / "silver")
+    write_partitioned(silver, path)
+    day = dt.date(2026, 3, 20)
+    df = read_partitioned(spark, path, silver.schema, silver.columns).filter(F.col("data") == day)
+    scan = [ln for ln in plan_of(df).splitlines() if ln.startswith("PartitionFilters")]
+    assert scan and "data" in scan[0] and "2026-03-20" in scan[0]
