@@ -187,3 +187,19 @@ def test_buses_dealt_over_lines_give_one_kpi_row_per_line(spark):
     kpi = fleet.daily_line_kpi(fleet.vehicle_day_stats(gps.stage_gps(silver)), NOW)
     assert kpi.count() == 120
     assert sorted({r.veiculos_ativos for r in kpi.collect()}) == [2, 3]
+
+
+def test_hot_copy_group_keeps_exactly_the_first_copy(spark):
+    hot = [{"vehicle_id": "BUS-HOT", "line_id": "L001", "speed_kmh": 30.0, "occupancy_pct": i % 100,
+            "timestamp": "2026-04-27T10:00:00Z", "_pos": 5000 - i} for i in range(3000)]
+    normal = [{"vehicle_id": f"BUS-{i}", "line_id": "L002", "speed_kmh": 30.0,
+               "timestamp": "2026-04-27T10:00:00Z", "_pos": i} for i in range(200)]
+    junk = [{"vehicle_id": None, "line_id": None, "speed_kmh": None, "timestamp": None,
+             "_pos": 9000 + i} for i in range(500)]
+    tagged = gps.tag_gps(builders.gps(spark, hot + normal + junk))
+    kept = tagged.filter(F.col("_reject_reason").isNull())
+    first_hot = kept.filter(F.col("vehicle_id") == "BUS-HOT").collect()
+    assert len(first_hot) == 1 and first_hot[0]._pos == 2001  # smallest position wins
+    assert kept.count() == 201
+    counts = {r._reject_reason: r["count"] for r in tagged.groupBy("_reject_reason").count().collect()}
+    assert counts == {None: 201, "duplicate": 2999, "missing_required": 500}
