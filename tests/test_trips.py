@@ -152,3 +152,15 @@ def test_revenue_counts_each_fare_once(spark):
     assert got == {("metro", "SINGLE"): (1, Decimal("4.90")), ("metro", None): (1, Decimal("2.45")),
                    ("onibus", "UNKNOWN"): (1, Decimal("4.90")),
                    ("bicicleta", "UNKNOWN"): (1, Decimal("4.90"))}
+
+
+def test_dataframe_merge_matches_the_table_upsert(spark):
+    e1 = "viagens/ano=2026/mes=03/dia=21/trips_20260321_f00.csv"
+    e2 = "viagens/ano=2026/mes=03/dia=22/trips_20260322_f00.csv"
+    first = [_trip("a", e1, 0, arr=None), _trip("b", e1, 1), _trip("c", e1, 2)]
+    second = [_trip("a", e2, 0), _trip("c", e2, 1, modal="bike"), _trip("e", e2, 2)]
+    once = trips.merge_trips(None, _raw(spark, first + second), NOW)
+    step = trips.merge_trips(trips.merge_trips(None, _raw(spark, first), NOW),
+                             _raw(spark, second), NOW)
+    assert _silver_rows(once) == _silver_rows(step)
+    assert sorted(r.trip_id for r in once.collect()) == ["a", "b", "e"]
