@@ -155,14 +155,23 @@ def cleaning_run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics_frame(spark, runs)
 
 
+def cleaning_counts(layers: Layers) -> DataFrame:
+    """Run counters of both sources computed from the cleaning rules alone,
+    without writing (no duration: nothing runs)."""
+    gps_counts = run_counters(layers.gps_tagged, "gps_onibus", counts_outliers=True)
+    taps_counts = run_counters(layers.taps_tagged, "catracas", counts_outliers=False)
+    return gps_counts.unionByName(taps_counts).withColumn(
+        "duracao_s", F.lit(None).cast("double")).select(*METRIC_COLUMNS)
+
+
 def cleaning_quality_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of Bronze rows of both sources that reached Silver, vs. 99%."""
-    return quality_rate(cleaning_run_metrics(spark, tables_dir))
+    return quality_rate(cleaning_counts(Layers(spark, tables_dir)))
 
 
 def source_reject_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sources whose cleaning rejected more than 5% of their rows."""
-    return reject_alerts(cleaning_run_metrics(spark, tables_dir))
+    return reject_alerts(cleaning_counts(Layers(spark, tables_dir)))
 
 
 def gps_negative_speed_policy(spark: SparkSession, tables_dir: str,
