@@ -8,7 +8,7 @@ import os
 import pytest
 
 from tests.compare import assert_same
-from transitlake.plans import bikes, cleaning, marts, quality, reference_sql, runs, trips, weather
+from transitlake.plans import bikes, cleaning, marts, quality, runs, statements, trips, weather
 
 JOBS = {
     **{n: getattr(cleaning, n) for n in (
@@ -42,11 +42,11 @@ JOBS = {
 
 
 def test_every_statement_has_a_job():
-    assert set(reference_sql.available()) <= set(JOBS)
+    assert set(statements.available()) <= set(JOBS)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", reference_sql.available())
+@pytest.mark.parametrize("name", statements.available())
 def test_job_matches_statement(spark, data_root, folder, name):
     tables = os.path.join(data_root, folder)
-    assert_same(JOBS[name](spark, tables), tables, reference_sql.statement(name))
+    assert_same(JOBS[name](spark, tables), tables, statements.statement(name))
