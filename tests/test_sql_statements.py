@@ -1,4 +1,4 @@
-"""Every job with a reference statement agrees with it, on the smallest
+"""Every job with an SQL statement agrees with it, on the smallest
 tables and on the copy with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
