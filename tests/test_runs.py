@@ -102,7 +102,7 @@ def test_nightly_run_is_repeatable(spark, sf0001, tmp_path):
     assert spark.sql("SELECT count(*) AS n FROM int_passageiros_por_hora").first().n > 0
     assert spark.sql("SELECT count(*) AS n FROM stg_gps_onibus").first().n == \
         spark.read.parquet(f"{lake.silver}/gps_onibus").count()
-    checks = spark.read.parquet(f"{lake.gold}/_checks")
+    checks = spark.read.parquet(f"{lake.gold}/_check_results")
     assert checks.select("model", "column_name", "check_type").distinct().count() == 26
 
 

@@ -118,7 +118,7 @@ def run_nightly(layers: Layers, lake: Lake) -> DataFrame:
     results = checks_over(layers, lake, spark.read.parquet(kpi_path),
                           spark.read.parquet(demand_path))
     results.withColumn("_checked_at", F.lit(layers.now).cast("timestamp")) \
-        .write.mode("append").parquet(f"{lake.gold}/_checks")
+        .write.mode("append").parquet(f"{lake.gold}/_check_results")
     return metrics_frame(spark, runs)
 
 
