@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 # Accepted event-time text: date 'T' time, an optional 1-6 digit fraction and
 # an optional 'Z' or +-HH:MM offset; nothing before or after.
 ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-_HAS_OFFSET = r"(Z|[+-]\d{2}:\d{2})$"
 
 
 def parse_instant(text: Column | str) -> Column:
@@ -16,8 +15,12 @@ def parse_instant(text: Column | str) -> Column:
 
     The text must match :data:`ISO_INSTANT` and name a real calendar instant
     (no 30 February, no hour 25).  Text without an offset is read as UTC
-    whatever the session zone, by appending ``Z`` before the cast.
+    whatever the session zone, by appending ``Z`` before the cast.  Once the
+    pattern matched, an offset is present exactly when the text ends in
+    ``Z`` or has a sign six characters from the end, so one regular
+    expression per value suffices.
     """
     s = F.col(text) if isinstance(text, str) else text
-    with_zone = F.when(s.rlike(_HAS_OFFSET), s).otherwise(F.concat(s, F.lit("Z")))
+    has_offset = s.endswith("Z") | F.substring(s, -6, 1).isin("+", "-")
+    with_zone = F.when(has_offset, s).otherwise(F.concat(s, F.lit("Z")))
     return F.when(s.rlike(ISO_INSTANT), with_zone.try_cast("timestamp"))
