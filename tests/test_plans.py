@@ -59,7 +59,7 @@ def test_dedup_pre_aggregates_winners_without_a_window(spark, sf0001):
     assert "Window" not in tree
     assert "Aggregate" in tree and "SortMergeJoin LeftOuter" in tree
     exchanges = [ln for ln in plan.splitlines() if "hashpartitioning(" in ln]
-    assert exchanges and all("_dk" in ln for ln in exchanges)
+    assert exchanges and all("_k0" in ln for ln in exchanges)
 
 
 def test_silver_date_filter_prunes_partitions(spark, sf0001, tmp_path):

@@ -63,28 +63,33 @@ def flag_first_copy(df: DataFrame, key: Sequence[Column | str], eligible: Column
     The winner of each key is found by aggregation, which Spark combines on
     the map side, so a key repeated millions of times costs one row per
     partition before the shuffle.  Rows then join their key's winner with a
-    sort-merge join (the winners grow with the data, so they are never
-    broadcast); an ineligible row gets a unique key of its own, so rejects
-    spread evenly instead of meeting in one null-key task, and a hot key is
-    left to the adaptive skew-join split.
+    sort-merge join on the typed key columns (the winners grow with the data,
+    so they are never broadcast); an ineligible row carries its own row id as
+    an extra key part, so rejects spread evenly instead of meeting in one
+    null-key task, and a hot key is left to the adaptive skew-join split.
     """
     keys = [F.col(k) if isinstance(k, str) else k for k in key]
-    parts = [F.coalesce(k.cast("string"), F.lit("\u0003")) for k in keys]
+    names = [f"_k{i}" for i in range(len(keys))]
     df = df.withColumn("_rid", F.monotonically_increasing_id())
-    rank = F.struct(*[F.col(o) for o in order], F.col("_rid"))
-    unique = F.concat(F.lit("\u0000"), F.col("_rid").cast("string"))
+    ok = F.coalesce(eligible, F.lit(False))
     df = df.withColumns({
-        "_dk": F.when(eligible, F.concat(F.lit("\u0002"), F.concat_ws("\u0001", *parts)))
-                .otherwise(unique),
-        "_rank": rank,
-        "_ok": F.coalesce(eligible, F.lit(False)),
+        **{n: k for n, k in zip(names, keys)},
+        "_rank": F.struct(*[F.col(o) for o in order], F.col("_rid")),
+        "_ok": ok,
+        # 0 for eligible rows; a rejected row's own id keeps its key unique.
+        "_u": F.when(ok, F.lit(0)).otherwise(F.col("_rid")),
     })
     pick = F.max("_rank") if last else F.min("_rank")
-    winners = df.filter("_ok").groupBy("_dk").agg(pick.alias("_win")).hint("merge")
-    return (df.join(winners, "_dk", "left")
+    winners = (df.filter("_ok").groupBy(*names, "_u").agg(pick.alias("_win"))
+               .select(*[F.col(n).alias(f"_w{n}") for n in names], F.col("_u").alias("_wu"),
+                       "_win")
+               .hint("merge"))
+    cond = [F.col(n).eqNullSafe(F.col(f"_w{n}")) for n in names] + [F.col("_u") == F.col("_wu")]
+    return (df.join(winners, cond, "left")
             .withColumn(flag, F.col("_ok")
                         & F.coalesce(F.col("_rank") == F.col("_win"), F.lit(False)))
-            .drop("_dk", "_rank", "_win", "_ok", "_rid"))
+            .drop(*names, *[f"_w{n}" for n in names], "_wu", "_u", "_rank", "_win", "_ok",
+                  "_rid"))
 
 
 def invalid_coordinates(lat: str = "lat", lon: str = "lon", require: bool = False) -> Column:
