@@ -39,8 +39,8 @@ def running_total(df: DataFrame, value: str, bucket: str, order: Sequence[str],
         Window.unboundedPreceding, -1)
     offsets = (df.groupBy(*keys).agg(F.sum(value).alias("_in_bucket"))
                .select(*keys, F.coalesce(F.sum("_in_bucket").over(earlier), F.lit(0))
-                       .alias("_before")))
+                       .alias("_sum_before")))
     upto = Window.partitionBy(*keys).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    return (df.withColumn("_upto", F.sum(value).over(upto)).join(offsets, keys)
-            .withColumn(out, F.col("_before") + F.col("_upto")).drop("_before", "_upto"))
+    return (df.withColumn("_sum_in_bucket", F.sum(value).over(upto)).join(offsets, keys)
+            .withColumn(out, F.col("_sum_before") + F.col("_sum_in_bucket")).drop("_sum_before", "_sum_in_bucket"))
