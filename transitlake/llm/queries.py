@@ -10,7 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.llm import decontamination, mixing, quality_rules, simhash
+from transitlake.llm import (
+    decontamination,
+    mixing,
+    quality_rules,
+    sharding,
+    simhash,
+    token_shards,
+    url_filter,
+)
 from transitlake.session import shared_dir, table_path
 from transitlake.sources.staging import stage_table
 
@@ -52,3 +60,25 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard and slot of every document, equal texts kept together."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _read(spark, tables_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"), F.xxhash64("text").alias("group"))
+    placed = sharding.shard_documents(stage_table(docs, "document_sizes"), shards=8)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
+                         "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the URL filter lets every page in, and by which rule."""
+    return url_filter.judge_urls(_read(spark, tables_dir, "pages"))
+
+
+def training_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as token ids in training order, in fixed-stride shards."""
+    docs = _read(spark, tables_dir, "documents")
+    return token_shards.write_order(docs, token_shards.default_ranks())
