@@ -44,3 +44,15 @@ def running_total(df: DataFrame, value: str, bucket: str, order: Sequence[str],
         Window.unboundedPreceding, Window.currentRow)
     return (df.withColumn("_sum_in_bucket", F.sum(value).over(upto)).join(offsets, keys)
             .withColumn(out, F.col("_sum_before") + F.col("_sum_in_bucket")).drop("_sum_before", "_sum_in_bucket"))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:
+    """At most about ``limit`` documents with a non-null ``label``.
+
+    The sample is chosen among the labels by a hash of ``doc_id``, so only its
+    ids, which ``limit`` bounds, are sent to the documents.
+    """
+    known = labels.filter(F.col(label).isNotNull()).select("doc_id", label)
+    share = min(1.0, limit / max(1, known.count()))
+    chosen = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    return docs.join(F.broadcast(chosen), "doc_id")

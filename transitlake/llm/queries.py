@@ -7,18 +7,21 @@ describe what its operator did.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.llm import (
     decontamination,
     mixing,
+    quality_model,
     quality_rules,
     sharding,
     simhash,
     token_shards,
+    toxicity,
     url_filter,
 )
+from transitlake.llm.common import labelled_sample
 from transitlake.session import shared_dir, table_path
 from transitlake.sources.staging import stage_table
 
@@ -28,6 +31,33 @@ def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def _held_out(folds: int, fold: int) -> Column:
+    """Documents whose labels are kept from training, by a checksum of their id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def _verdicts(scores: DataFrame, held_out: Column) -> DataFrame:
+    return scores.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity score of every document; a quarter of the labels is held out."""
+    docs, held_out = _read(spark, tables_dir, "documents"), _held_out(4, 2)
+    labels = _read(spark, tables_dir, "labels").filter(~held_out)
+    network = toxicity.fit(labelled_sample(docs, labels, "toxic", toxicity.TRAINING_DOCS))
+    return _verdicts(toxicity.add_scores(docs, network), held_out)
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality score of every document; a fifth of the labels is held out."""
+    docs, held_out = _read(spark, tables_dir, "documents"), _held_out(5, 0)
+    labels = _read(spark, tables_dir, "labels").filter(~held_out)
+    machine = quality_model.fit(labelled_sample(docs, labels, "quality",
+                                                quality_model.TRAINING_DOCS))
+    return _verdicts(quality_model.add_scores(docs, machine), held_out)
+
+
 def quality_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The measures of every document and whether the quality rules keep it."""
     docs = _read(spark, tables_dir, "documents")
