@@ -25,6 +25,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from transitlake.llm.common import word_count
 
@@ -114,7 +115,7 @@ def merge_spans(spans: list[tuple[int, int]]) -> list[int]:
     return merged
 
 
-@F.pandas_udf("array<long>")
+@F.pandas_udf(ArrayType(LongType()))
 def _merged(parts: pd.Series) -> pd.Series:
     """Spans of several blocks, one after the other, as merged spans."""
     return pd.Series([merge_spans(list(zip(p[::2], p[1::2], strict=True))) for p in parts])
@@ -183,5 +184,5 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, block_words: int =
                       ) -> DataFrame:
     """The documents in which no benchmark passage occurs, with their columns."""
     hit = find_overlap(docs, benchmark, block_words).filter("n_hit > 0").select(
-        F.col("doc_id").alias("_id"))
-    return docs.join(hit, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+        F.col("doc_id").alias("_hit_doc_id"))
+    return docs.join(hit, F.col("doc_id").eqNullSafe(F.col("_hit_doc_id")), "left_anti")

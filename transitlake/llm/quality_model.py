@@ -138,7 +138,13 @@ def gradient(machine: Machine, batch: Batch, labels: np.ndarray) -> tuple[np.nda
 
 def train(texts: list[str | None], recorded: np.ndarray, labels: np.ndarray, seed: int = 42,
           steps: int = 200) -> Machine:
-    """Fit a machine to labelled texts by adaptive gradient steps."""
+    """Fit a machine to labelled texts by adaptive gradient steps.
+
+    Without texts the machine scores everything 0.5.
+    """
+    if not len(texts):
+        return Machine(np.zeros(((1 << TABLE_BITS) + BINS * STATISTICS, 1 + FACTORS), np.float32),
+                       0.0)
     random = np.random.default_rng(seed)
     table = random.normal(0, 0.05, ((1 << TABLE_BITS) + BINS * STATISTICS, 1 + FACTORS))
     table[:, 0] = 0

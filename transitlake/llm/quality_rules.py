@@ -37,6 +37,8 @@ DIMENSIONS = len(SPREAD_FLOORS)
 # Median of the chi-squared distribution with five degrees of freedom, to
 # which squared distances of clean documents are scaled.
 CHI2_MEDIAN = 4.351
+# Fewer documents than these say nothing about what is usual for their kind.
+LEAST_DOCUMENTS = 10 * DIMENSIONS
 
 
 def _repeat_words(words: Column) -> Column:
@@ -217,7 +219,8 @@ def fit(measured: DataFrame, lang: str = "lang", source: str = "source",
             F.col(f"_p{min(i, j)}{max(i, j)}") - F.col(f"_m{i}") * F.col(f"_m{j}")
             for i, j in cells])
     scale = points.join(estimates, "_kind").groupBy("_kind").agg(F.percentile_approx(
-        _distance(x, F.col("centre"), F.col("precision")), 0.5, 1000).alias("_median"))
+        _distance(x, F.col("centre"), F.col("precision")), 0.5, 1000).alias("_median"),
+        F.count("*").alias("_documents")).filter(F.col("_documents") >= LEAST_DOCUMENTS)
     return (kinds.join(estimates, "_kind").join(scale, "_kind").select(
         F.col("_lang").alias("_g_lang"), F.col("_source").alias("_g_source"), "centre",
         "precision", F.greatest(F.col("_median") / CHI2_MEDIAN, F.lit(1.0)).alias("_scale"))
@@ -229,7 +232,7 @@ def judge(measured: DataFrame, estimates: DataFrame, cutoff: float = 20.5,
     """Add ``base_failed``, ``distance`` and ``kept`` to measured documents.
 
     ``distance`` is the squared Mahalanobis distance to the document's kind,
-    null where no document of its language and source passed the fixed limits.
+    null where too few documents passed the fixed limits to tell what is usual.
     ``kept`` is false for documents that fail a limit or lie beyond ``cutoff``.
     """
     kind = (F.col(lang).eqNullSafe(F.col("_g_lang"))

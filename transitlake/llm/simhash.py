@@ -194,9 +194,9 @@ def keep_first_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
     Returns the columns of ``docs``.  Of rows that share a ``doc_id``, which
     are taken for one document, any one stays.
     """
-    ids = near_duplicates(docs, shingle_words).groupBy(F.col("doc_id").alias("_id")).agg(
+    ids = near_duplicates(docs, shingle_words).groupBy(F.col("doc_id").alias("_copied_doc_id")).agg(
         (F.min("component_id") == F.col("doc_id")).alias("_first"), F.count("*").alias("_rows"))
     ids = stage_table(ids.filter("not _first or _rows > 1"), "copies")
-    same = F.col("doc_id") == F.col("_id")
+    same = F.col("doc_id") == F.col("_copied_doc_id")
     return docs.join(ids, same, "left_anti").unionByName(
         docs.join(ids.filter("_first"), same, "left_semi").dropDuplicates(["doc_id"]))

@@ -185,8 +185,12 @@ def train(texts: list[str | None], toxic: np.ndarray, seed: int = 42, epochs: in
     """Fit the network to labelled texts.
 
     A text's evidence comes from the other folds, as it will for new texts.
-    Each text teaches by its worst window, chosen anew in every epoch.
+    Each text teaches by its worst window, chosen anew every few epochs.  Without
+    texts the network scores everything 0.5.
     """
+    if not len(texts):
+        return Network(np.zeros((INPUTS, 1 << TABLE_BITS), np.float32),
+                       {name: 0 * value for name, value in initial_weights(seed).items()})
     rows, first = _rows(texts)
     toxic = np.asarray(toxic, np.float32)
     random = np.random.default_rng(seed)
