@@ -53,10 +53,12 @@ def test_top_k_is_bounded(spark, sf0001):
     assert "TakeOrderedAndProject" in plan_of(marts.top_otp_line_days(spark, sf0001))
 
 
-def test_dedup_pre_aggregates_winners_without_a_window(spark, sf0001):
+def test_dedup_pre_aggregates_winners_without_a_window_per_key(spark, sf0001):
     plan = plan_of(Layers(spark, sf0001).gps_tagged)
     tree = plan.split("\n\n")[0]
-    assert "Window" not in tree
+    # The only window numbers the copies of one record, never a whole key.
+    windows = [ln for ln in plan.splitlines() if "windowspecdefinition(" in ln]
+    assert all("_file" in ln and "_pos" in ln for ln in windows)
     assert "Aggregate" in tree and "SortMergeJoin LeftOuter" in tree
     exchanges = [ln for ln in plan.splitlines() if "hashpartitioning(" in ln]
     assert exchanges and all("_k0" in ln for ln in exchanges)

@@ -110,10 +110,16 @@ def test_schedule_delay_matches_brute_force(spark):
     table = _timetable(spark)
     silver = trips.silver_trips(trips.tag_trips(_raw(spark, rows)), NOW)
     expected = _brute_force(rows, [tuple(r) for r in table.collect()])
-    for cap in (trips.BROADCAST_TIMETABLE_ROWS, 0):  # broadcast and shuffle joins
-        got = {r.trip_id: r.delay_minutes
-               for r in trips.with_schedule_delay(silver, table, cap).collect()}
-        assert got == expected
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(threshold)
+    try:
+        for limit in (usual, "-1"):  # broadcast and shuffle joins
+            spark.conf.set(threshold, limit)
+            got = {r.trip_id: r.delay_minutes
+                   for r in trips.with_schedule_delay(silver, table).collect()}
+            assert got == expected
+    finally:
+        spark.conf.set(threshold, usual)
     assert expected["t0"] == 5.0 and expected["t1"] == -10.0 and expected["t4"] is None
     ids = {r.trip_id for r in trips.trip_schedule_delay(silver, table).collect()}
     assert "m" not in ids and {"nl", "nd", "u"} <= ids

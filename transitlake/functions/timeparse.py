@@ -6,8 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted event-time text: date 'T' time, an optional 1-6 digit fraction and
-# an optional 'Z' or +-HH:MM offset; nothing before or after.
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+# an optional 'Z' or +-HH:MM offset; nothing before or after, not even a
+# final line break.
+ISO_INSTANT = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
 
 
 def parse_instant(text: Column | str) -> Column:

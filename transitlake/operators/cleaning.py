@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,39 +57,39 @@ def flag_first_copy(df: DataFrame, key: Sequence[Column | str], eligible: Column
     (``_file``, ``_pos``) (the last with ``last=True``).
 
     Ineligible rows are never flagged and never take the place of a valid
-    copy.  Rows equal in file and position are copies of one record; a
-    per-row id breaks the tie so exactly one of them is flagged.
+    copy.  Rows equal in file and position are copies of one record, of which
+    exactly one is flagged.  The choice rests on stored columns alone, so it
+    does not depend on how the input is partitioned.
 
     The winner of each key is found by aggregation, which Spark combines on
     the map side, so a key repeated millions of times costs one row per
     partition before the shuffle.  Rows then join their key's winner with a
     sort-merge join on the typed key columns (the winners grow with the data,
-    so they are never broadcast); an ineligible row carries its own row id as
-    an extra key part, so rejects spread evenly instead of meeting in one
+    so they are never broadcast); an ineligible row carries a hash of its place
+    as an extra key part, so rejects spread evenly instead of meeting in one
     null-key task, and a hot key is left to the adaptive skew-join split.
     """
     keys = [F.col(k) if isinstance(k, str) else k for k in key]
     names = [f"_k{i}" for i in range(len(keys))]
-    df = df.withColumn("_rid", F.monotonically_increasing_id())
     ok = F.coalesce(eligible, F.lit(False))
     df = df.withColumns({
         **{n: k for n, k in zip(names, keys)},
-        "_rank": F.struct(*[F.col(o) for o in order], F.col("_rid")),
+        "_rank": F.struct(*[F.col(o) for o in order]),
         "_ok": ok,
-        # 0 for eligible rows; a rejected row's own id keeps its key unique.
-        "_u": F.when(ok, F.lit(0)).otherwise(F.col("_rid")),
+        "_u": F.when(ok, F.lit(0)).otherwise(F.xxhash64(*order)),
     })
     pick = F.max("_rank") if last else F.min("_rank")
     winners = (df.filter("_ok").groupBy(*names, "_u").agg(pick.alias("_win"))
                .select(*[F.col(n).alias(f"_w{n}") for n in names], F.col("_u").alias("_wu"),
                        "_win")
                .hint("merge"))
+    copies = Window.partitionBy(*names, "_u", *order).orderBy(order[0])
     cond = [F.col(n).eqNullSafe(F.col(f"_w{n}")) for n in names] + [F.col("_u") == F.col("_wu")]
-    return (df.join(winners, cond, "left")
-            .withColumn(flag, F.col("_ok")
+    return (df.withColumn("_copy", F.row_number().over(copies)).join(winners, cond, "left")
+            .withColumn(flag, F.col("_ok") & (F.col("_copy") == 1)
                         & F.coalesce(F.col("_rank") == F.col("_win"), F.lit(False)))
             .drop(*names, *[f"_w{n}" for n in names], "_wu", "_u", "_rank", "_win", "_ok",
-                  "_rid"))
+                  "_copy"))
 
 
 def invalid_coordinates(lat: str = "lat", lon: str = "lon", require: bool = False) -> Column:

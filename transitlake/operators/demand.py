@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.functions import day_period, hour_of_day, weekday_name, weekday_number
+from transitlake.functions.metrics import round_half_up
 
 DEMAND_COLUMNS = (
     "estacao", "data", "hora_do_dia", "dia_da_semana", "nome_dia", "total_validacoes",
@@ -70,7 +71,8 @@ def demand_by_period(demand: DataFrame) -> DataFrame:
     return (demand
             .groupBy("periodo")
             .agg(F.sum("total_validacoes").alias("total"),
-                 F.round(F.avg("receita_total"), 2).cast("double").alias("receita_media"))
+                 round_half_up(F.sum("receita_total").cast("double")
+                               / F.count("receita_total"), 2).alias("receita_media"))
             .orderBy(F.desc("total"), "periodo"))
 
 

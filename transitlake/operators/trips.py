@@ -69,10 +69,6 @@ def merge_trips(silver: DataFrame | None, extract: DataFrame, processed_at: date
     return kept.unionByName(fresh).select(*SILVER_COLUMNS)
 
 
-# Timetables up to this many rows have their schedule tiles broadcast to
-# every task (at most ~27 tiles per row, a few tens of bytes each); larger
-# ones are joined with a shuffle instead.
-BROADCAST_TIMETABLE_ROWS = 500_000
 _DAY_MICROS = 86_400_000_000
 _HOUR_MICROS = 3_600_000_000
 
@@ -112,8 +108,7 @@ def schedule_tiles(timetable: DataFrame) -> DataFrame:
     return tiles.withColumn("_hour", F.explode(hours))
 
 
-def with_schedule_delay(trips_df: DataFrame, timetable: DataFrame,
-                        broadcast_rows: int = BROADCAST_TIMETABLE_ROWS) -> DataFrame:
+def with_schedule_delay(trips_df: DataFrame, timetable: DataFrame) -> DataFrame:
     """Add ``scheduled_ts`` and ``delay_minutes`` to every trip row.
 
     Only bus trips get a value: the nearest published departure of the
@@ -122,8 +117,7 @@ def with_schedule_delay(trips_df: DataFrame, timetable: DataFrame,
     depends only on (line, day type), so each trip equi-joins the tiles of
     :func:`schedule_tiles` on (line, day type, hour of departure) and keeps
     the one interval holding its time of day: no trip is paired with more
-    than one schedule row, and no trip is shuffled when the timetable is
-    small enough to broadcast (checked by counting its rows first).
+    than one schedule row.  Spark broadcasts the tiles where they are small.
     """
     is_bus = F.col("modal") == "onibus"
     day_start = F.to_date("departure_ts").cast("timestamp_ntz")
@@ -135,8 +129,6 @@ def with_schedule_delay(trips_df: DataFrame, timetable: DataFrame,
     tiles = schedule_tiles(timetable).select(
         F.col("line_id").alias("_tl"), F.col("day_type").alias("_tt"), F.col("_hour").alias("_th"),
         "_lo", "_hi", "_s_lo", "_s_hi")
-    if timetable.count() <= broadcast_rows:
-        tiles = F.broadcast(tiles)
     joined = base.join(
         tiles,
         (F.col("line_id") == F.col("_tl")) & (F.col("_dt") == F.col("_tt"))

@@ -214,26 +214,21 @@ def reprocess_silver_dates(spark: SparkSession, tables_dir: str,
     return rebuild_gps_dates(layers, lake, dates)
 
 
-def _path_key(path: str) -> str:
-    """A path without its scheme and repeated slashes, for prefix tests."""
-    body = path.split(":", 1)[1] if ":" in path.split("/", 1)[0] else path
-    return "/" + "/".join(p for p in body.split("/") if p)
-
-
 def run_previous_day(layers: Layers, lake: Lake, day: date) -> DataFrame:
     """Rebuild one day of Silver GPS and its KPI rows; return those rows.
 
     The Silver partition of ``day`` is rewritten from all Bronze; the KPI
     rows of ``day`` are recomputed from it (the Silver read prunes to that
-    partition) and a new Gold version is published holding the previous
-    version's other days unchanged plus the new rows.
+    partition) and a new Gold version is published holding the published
+    version's other days unchanged, whichever lake that lies in, plus the new
+    rows.
     """
     spark = layers.spark
     rebuild_gps_dates(layers, lake, [day])
     silver_day = _silver_gps(layers, lake).filter(F.col("data") == F.lit(day))
     fresh = fleet.daily_line_kpi(fleet.vehicle_day_stats(gps.stage_gps(silver_day)), layers.now)
     current = published_location(spark, KPI_TABLE)
-    if current is not None and _path_key(current).startswith(_path_key(lake.gold) + "/"):
+    if current is not None:
         others = spark.read.parquet(current).filter(F.col("data") != F.lit(day)) \
             .select(*fleet.KPI_COLUMNS)
         version = fresh.unionByName(others)

@@ -56,10 +56,21 @@ def upsert_trips(spark: SparkSession, extract: DataFrame, silver_path: str,
                    if r["trip_date"] not in present]
     write_partitioned(merged, silver_path, by="trip_date")
     empty_partitions(spark, silver_path, fresh.schema, emptied, by="trip_date")
-    trips.trip_quarantine(tagged).write.mode("append").parquet(quarantine_path)
+    _add_quarantined(trips.trip_quarantine(tagged), quarantine_path)
     return read_partitioned(spark, silver_path, fresh.schema, fresh.columns)
 
 
+def _add_quarantined(rejected: DataFrame, path: str) -> None:
+    """Append rejected rows that are not in the quarantine yet, so that a rerun
+    of the same extract leaves it as it was."""
+    rejected.limit(0).write.mode("append").parquet(path)
+    known = rejected.sparkSession.read.schema(rejected.schema).parquet(path).select(
+        "_file", "_pos").distinct()
+    fresh = stage_table(rejected.join(known, ["_file", "_pos"], "left_anti")
+                        .select(*rejected.columns), "quarantined_trips")
+    fresh.write.mode("append").parquet(path)
+
+
 def trips_upsert_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge all trip extracts into a new Silver trip table and return it."""
     layers = Layers(spark, tables_dir)

@@ -65,7 +65,7 @@ def read_trips_csv(spark: SparkSession, root: str) -> DataFrame:
     needed because one extract holds one version of a trip.
     """
     df = (spark.read.schema(TRIP_RECORD).options(**_CSV_OPTIONS)
-          .option("emptyValue", _EMPTY_MARK)
+          .option("emptyValue", _EMPTY_MARK).option("multiLine", "true")
           .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
           .csv(f"{root.rstrip('/')}/viagens"))
     text = {f.name for f in TRIP_RECORD.fields if f.dataType.typeName() == "string"}
