@@ -241,7 +241,10 @@ def run_previous_day(layers: Layers, lake: Lake, day: date) -> DataFrame:
 
 def nightly_previous_day_run(spark: SparkSession, tables_dir: str,
                              day: date = PREVIOUS_DAY) -> DataFrame:
-    """Incremental run for one day into a fresh lake; returns that day's KPI rows."""
+    """Incremental run for one day; the published KPI mart keeps its other days.
+
+    Returns that day's KPI rows.
+    """
     return run_previous_day(Layers(spark, tables_dir),
                             Lake.fresh(spark, "nightly_previous_day_run"), day)
 
