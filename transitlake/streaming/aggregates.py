@@ -2,8 +2,9 @@
 
 Both group by event-time tumbling windows and emit a window once, when the
 watermark passes its end (append mode), so downstream tables only ever
-receive closed windows.  Exact distinct counts are kept as per-window sets
-of ids, bounded by the ids seen in one window and group.
+receive closed windows.  Distinct cards and buses are exact: events are first
+summed per id and window and then per group, so the ids of a busy station or
+line are spread over all tasks and no state row holds a set of them.
 """
 
 from __future__ import annotations
@@ -21,12 +22,15 @@ DEMAND_COLUMNS = (
 
 def hourly_tap_groups(silver_taps: DataFrame, delay: str = "1 hour") -> DataFrame:
     """Closed one-hour windows per station, direction and card type."""
+    groups = ("station_id", "direction", "card_type")
     return (silver_taps
             .withWatermark("timestamp", delay)
-            .groupBy(F.window("timestamp", "1 hour"), "station_id", "direction", "card_type")
-            .agg(F.count(F.lit(1)).alias("total_eventos"),
-                 F.sum(F.col("fare_paid").cast("decimal(6,2)")).alias("receita_total"),
-                 F.size(F.collect_set("card_hash")).cast("bigint").alias("passageiros_unicos")))
+            .groupBy(F.window("timestamp", "1 hour"), *groups, "card_hash")
+            .agg(F.count(F.lit(1)).alias("_events"),
+                 F.sum(F.col("fare_paid").cast("decimal(6,2)")).alias("_fares"))
+            .groupBy(F.window("window", "1 hour"), *groups)
+            .agg(F.sum("_events").alias("total_eventos"), F.sum("_fares").alias("receita_total"),
+                 F.count("card_hash").alias("passageiros_unicos")))
 
 
 def demand_from_groups(groups: DataFrame) -> DataFrame:
@@ -65,11 +69,14 @@ def line_activity(silver_gps: DataFrame, delay: str = "10 minutes",
     """Per line and five-minute window: buses, readings, speed, delayed share."""
     return (silver_gps.filter(F.col("is_outlier") == F.lit(False))
             .withWatermark("timestamp", delay)
-            .groupBy("line_id", F.window("timestamp", width))
-            .agg(F.size(F.collect_set("vehicle_id")).cast("bigint").alias("veiculos"),
-                 F.count(F.lit(1)).alias("leituras"),
-                 F.avg("speed_kmh").alias("velocidade_media"),
-                 F.count_if(F.col("status") == "delayed").alias("_atrasadas"))
+            .groupBy("line_id", F.window("timestamp", width), "vehicle_id")
+            .agg(F.count(F.lit(1)).alias("_readings"), F.sum("speed_kmh").alias("_speeds"),
+                 F.count("speed_kmh").alias("_measured"),
+                 F.count_if(F.col("status") == "delayed").alias("_delayed"))
+            .groupBy("line_id", F.window("window", width))
+            .agg(F.count("vehicle_id").alias("veiculos"), F.sum("_readings").alias("leituras"),
+                 F.try_divide(F.sum("_speeds"), F.sum("_measured")).alias("velocidade_media"),
+                 F.sum("_delayed").alias("_atrasadas"))
             .select("line_id", F.col("window.start").alias("window_start"), "veiculos",
                     "leituras", "velocidade_media",
                     percent("_atrasadas", "leituras").alias("pct_atrasado")))
