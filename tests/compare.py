@@ -11,8 +11,8 @@ import duckdb
 
 # Columns whose values depend on the clock of the run, not on the data.
 CLOCK_COLUMNS = ("_processed_at", "_dbt_updated_at", "duracao_s")
-TABLES = ("bus_positions", "turnstile_taps", "bike_telemetry", "trips", "vehicles", "stops",
-          "timetable", "weather_readings", "holidays")
+TABLES = ("bus_positions", "reading_stops", "turnstile_taps", "bike_telemetry", "trips",
+          "passenger_counts", "vehicles", "stops", "timetable", "weather_readings", "holidays")
 
 
 def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

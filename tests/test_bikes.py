@@ -65,6 +65,18 @@ def test_availability_matches_brute_force(spark):
     assert got == _availability_brute_force(readings)
 
 
+def test_low_battery_is_that_of_the_reading_that_places_the_bike(spark):
+    rows = [{**_r("B1", "08:00", "available", "ST-001"), "battery_pct": 5},
+            {**_r("B1", "08:30", "available", "ST-001"), "battery_pct": 20},
+            {**_r("B2", "08:10", "available", "ST-001"), "battery_pct": 19},
+            {**_r("B3", "08:20", "available", "ST-001"), "battery_pct": None},
+            {**_r("B4", "08:20", "in_use", "ST-001"), "battery_pct": 3},
+            _r("B5", "09:10", "available", "ST-002")]
+    got = sorted((r.station_id, r.hour_ts.hour, r.bicicletas_bateria_baixa, r.bateria_minima)
+                 for r in bikes.low_battery_stations(_silver(spark, rows)).collect())
+    assert got == [("ST-001", 8, 1, 19), ("ST-001", 9, 1, 19)]
+
+
 def test_rebalancing_score(spark):
     rows = [_r("B1", "08:00", "available", "ST-001"), _r("B1", "08:10", "in_use"),
             _r("B1", "09:00", "available", "ST-002"), _r("B2", "08:00", "available", "ST-001"),

@@ -8,7 +8,8 @@ import os
 import pytest
 
 from tests.compare import assert_same
-from transitlake.plans import bikes, cleaning, marts, quality, runs, statements, trips, weather
+from transitlake.plans import (
+    bikes, cleaning, marts, quality, runs, service, statements, trips, weather)
 
 JOBS = {
     **{n: getattr(cleaning, n) for n in (
@@ -28,7 +29,11 @@ JOBS = {
         "monthly_regulatory_report", "fleet_status_dimension", "stop_dimension",
         "calendar_dimension", "enriched_trips")},
     **{n: getattr(bikes, n) for n in (
-        "bike_trips", "bike_station_availability", "bike_rebalancing_score")},
+        "bike_trips", "bike_station_availability", "bike_low_battery_stations",
+        "bike_rebalancing_score")},
+    **{n: getattr(service, n) for n in (
+        "line_speed_profile", "stop_punctuality", "service_delivery", "fleet_sizing_plan",
+        "multimodal_journeys")},
     **{n: getattr(weather, n) for n in (
         "weather_hourly", "weather_demand_impact", "weather_delay_impact",
         "weather_bike_demand_impact", "weather_travel_time_impact")},

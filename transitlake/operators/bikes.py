@@ -21,6 +21,8 @@ SILVER_COLUMNS = ("bike_id", "station_id", "status", "lat", "lon", "battery_pct"
 INSTANT = "_instant"
 # A docked bike reports every two hours, so a report stays current that long.
 HEARTBEAT_HOURS = 2
+# Bikes below this charge are due for a battery change.
+LOW_BATTERY_PCT = 20
 
 
 def tag_bikes(raw: DataFrame) -> DataFrame:
@@ -95,38 +97,54 @@ def bike_trips(silver: DataFrame) -> DataFrame:
                        (F.col("_use1") - F.col("_use0") + 1).alias("leituras"))
 
 
-def station_availability(silver: DataFrame) -> DataFrame:
-    """Available bikes per station and UTC hour, carrying reports forward.
+def docked_hours(silver: DataFrame) -> DataFrame:
+    """Where each available bike stands at the end of every UTC hour.
 
-    A bike counts at station s in hour h (end e = h + 1 h) when its latest
-    reading before e says 'available' at s and is at most two hours older
-    than e.  Each reading is current for the hour ends in
+    Returns ``bike_id``, ``station_id``, ``hour_ts`` and ``battery_pct``.  A bike
+    stands at station s in hour h (end e = h + 1 h) when its latest reading
+    before e says 'available' at s and is at most two hours older than e.
+    Each reading is current for the hour ends in
     (ts, min(next reading, ts + 2 h)], at most two of them, so the expansion
-    is bounded per reading.  For one bike and hour exactly one reading is
-    the latest, so a plain count is the distinct bike count.  The next
+    is bounded per reading, and a bike and hour have one row at most.  The next
     reading is found per (bike, day) and stitched across days.
     """
     one_hour = F.expr("INTERVAL 1 HOUR")
     last_hour = silver.select(F.date_trunc("hour", F.max("timestamp"))).scalar()
-    d = with_neighbours(silver.select("bike_id", "station_id", "status", "timestamp"),
+    d = with_neighbours(silver.select("bike_id", "station_id", "status", "battery_pct",
+                                      "timestamp"),
                         "bike_id", ["timestamp"], [], _day())
-    df = (d.select("bike_id", "station_id", "status", "timestamp",
-                   F.col("_next.timestamp").alias("_next"))
+    df = (d.withColumn("_next", F.col("_next.timestamp"))
           .filter((F.lower("status") == "available") & F.col("station_id").isNotNull()))
     first_hour = F.date_trunc("hour", "timestamp")
     hours = F.sequence(first_hour, first_hour + F.expr(f"INTERVAL {HEARTBEAT_HOURS - 1} HOURS"),
                        one_hour)
-    exploded = df.withColumn("hour_ts", F.explode(hours))
     end = F.col("hour_ts") + one_hour
     current = ((end > F.col("timestamp"))
                & (end <= F.col("timestamp") + F.expr(f"INTERVAL {HEARTBEAT_HOURS} HOURS"))
                & (F.col("_next").isNull() | (end <= F.col("_next")))
                & (F.col("hour_ts") <= last_hour))
-    return (exploded.filter(current)
-            .groupBy("station_id", "hour_ts")
+    return (df.withColumn("hour_ts", F.explode(hours)).filter(current)
+            .select("bike_id", "station_id", "hour_ts", "battery_pct"))
+
+
+def station_availability(silver: DataFrame) -> DataFrame:
+    """Available bikes per station and UTC hour, carrying reports forward."""
+    return (docked_hours(silver).groupBy("station_id", "hour_ts")
             .agg(F.count(F.lit(1)).alias("bicicletas_disponiveis")))
 
 
+def low_battery_stations(silver: DataFrame, below_pct: int = LOW_BATTERY_PCT) -> DataFrame:
+    """Available bikes with a low battery per station and UTC hour.
+
+    The reading that places a bike at the station also gives its battery; an
+    unknown battery is not low.
+    """
+    return (docked_hours(silver).filter(F.col("battery_pct") < below_pct)
+            .groupBy("station_id", "hour_ts")
+            .agg(F.count(F.lit(1)).alias("bicicletas_bateria_baixa"),
+                 F.min("battery_pct").alias("bateria_minima")))
+
+
 def rebalancing_score(trips: DataFrame) -> DataFrame:
     """Net outflow per station and day: (departures - arrivals) / movements."""
     departures = trips.filter(F.col("estacao_origem").isNotNull()).select(

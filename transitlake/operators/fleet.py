@@ -104,3 +104,16 @@ def hourly_vehicle_positions(stg_gps: DataFrame) -> DataFrame:
             .groupBy("vehicle_id", "event_date", F.hour("event_ts").cast("int").alias("hora"))
             .agg(F.avg("lat").alias("lat_media"), F.avg("lon").alias("lon_media"),
                  F.count(F.lit(1)).alias("leituras")))
+
+
+def line_speed_profile(stg_gps: DataFrame) -> DataFrame:
+    """Mean and 10th-percentile speed per line and local hour, outliers excluded.
+
+    The percentile is exact: Spark merges counts per distinct speed, which
+    sensors report in coarse steps, so a busy line needs little memory.
+    """
+    return (stg_gps.filter(F.col("is_outlier") == F.lit(False))
+            .groupBy("line_id", local_hour("event_ts").alias("hora_local"))
+            .agg(F.count(F.lit(1)).alias("leituras"),
+                 F.avg("speed_kmh").alias("velocidade_media"),
+                 F.percentile("speed_kmh", 0.1).alias("velocidade_p10")))

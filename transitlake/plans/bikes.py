@@ -18,6 +18,11 @@ def bike_station_availability(spark: SparkSession, tables_dir: str) -> DataFrame
     return bikes.station_availability(Layers(spark, tables_dir).bikes_silver)
 
 
+def bike_low_battery_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Docked bikes due for a battery change per station and hour."""
+    return bikes.low_battery_stations(Layers(spark, tables_dir).bikes_silver)
+
+
 def bike_rebalancing_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily net outflow score per bike station."""
     return bikes.rebalancing_score(Layers(spark, tables_dir).bike_trips)

@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transitlake.plans import bikes, cleaning, marts, quality, runs, trips, weather
+from transitlake.plans import bikes, cleaning, marts, quality, runs, service, trips, weather
 from transitlake.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -57,6 +57,12 @@ JOBS: dict[str, Job] = {
     "bike_trips": bikes.bike_trips,
     "bike_station_availability": bikes.bike_station_availability,
     "bike_rebalancing_score": bikes.bike_rebalancing_score,
+    "bike_low_battery_stations": bikes.bike_low_battery_stations,
+    "line_speed_profile": service.line_speed_profile,
+    "stop_punctuality": service.stop_punctuality,
+    "service_delivery": service.service_delivery,
+    "fleet_sizing_plan": service.fleet_sizing_plan,
+    "multimodal_journeys": service.multimodal_journeys,
     "weather_demand_impact": weather.weather_demand_impact,
     "weather_delay_impact": weather.weather_delay_impact,
     "weather_bike_demand_impact": weather.weather_bike_demand_impact,
