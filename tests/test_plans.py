@@ -49,6 +49,22 @@ def test_fleet_and_schedule_are_broadcast(spark, sf0001):
         and "BroadcastNestedLoopJoin" not in delay_plan
 
 
+@pytest.mark.parametrize("job", [bikes.bike_trips, bikes.bike_rebalancing_score],
+                         ids=lambda j: j.__name__)
+def test_bike_jobs_read_cleaned_telemetry_from_one_stored_table(spark, sf0001, job):
+    plan = plan_of(job(spark, sf0001))
+    assert "bike_telemetry" not in plan and "_staged/bikes_silver" in plan
+
+
+def test_cleaning_leaves_no_staged_copy(spark, sf0001):
+    from pathlib import Path
+
+    from transitlake.session import shared_dir
+    cleaning.bikes_silver(spark, sf0001)
+    staged = Path(shared_dir(spark).removeprefix("file:")) / "transitlake/_staged/tagged_bikes_iot"
+    assert staged.exists() and not list(staged.iterdir())
+
+
 def test_top_k_is_bounded(spark, sf0001):
     assert "TakeOrderedAndProject" in plan_of(marts.top_otp_line_days(spark, sf0001))
 

@@ -10,19 +10,19 @@ from transitlake.plans.layers import Layers
 
 def bike_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bike rides from runs of in-use telemetry."""
-    return Layers(spark, tables_dir).bike_trips
+    return Layers(spark, tables_dir, stage=("bikes_silver",)).bike_trips
 
 
 def bike_station_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Available bikes per station and hour."""
-    return bikes.station_availability(Layers(spark, tables_dir).bikes_silver)
+    return bikes.station_availability(Layers(spark, tables_dir, stage=("bikes_silver",)).bikes_silver)
 
 
 def bike_low_battery_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Docked bikes due for a battery change per station and hour."""
-    return bikes.low_battery_stations(Layers(spark, tables_dir).bikes_silver)
+    return bikes.low_battery_stations(Layers(spark, tables_dir, stage=("bikes_silver",)).bikes_silver)
 
 
 def bike_rebalancing_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily net outflow score per bike station."""
-    return bikes.rebalancing_score(Layers(spark, tables_dir).bike_trips)
+    return bikes.rebalancing_score(Layers(spark, tables_dir, stage=("bikes_silver",)).bike_trips)

@@ -4,7 +4,7 @@ One job per source: tag every raw row with its first failed rule, stage
 the tagged rows once as Parquet in the shared checkpoint folder (the dedup
 shuffle is not repeated and the lineage is cut, so a lost executor only
 recomputes from the staged files), then write Silver, write the quarantine
-and count.
+and count.  The staged rows are deleted at the end of the run.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from transitlake.operators.quality import (
 from transitlake.plans.layers import Layers
 from transitlake.session import fresh_dir
 from transitlake.sources.silver import read_partitioned, write_partitioned
-from transitlake.sources.staging import stage_table
+from transitlake.sources.staging import temporary_table
 
 METRICS_SCHEMA = T.StructType(
     [T.StructField("fonte", T.StringType())]
@@ -53,14 +53,14 @@ def clean_to_silver(spark: SparkSession, tagged: DataFrame,
     commits nothing, so no partial dates are left behind.
     """
     started = time.monotonic()
-    tagged = stage_table(tagged, f"tagged_{fonte}")
-    write_partitioned(to_silver(tagged), silver_path)
-    to_quarantine(tagged).write.mode("overwrite").option("compression", "snappy") \
-        .parquet(quarantine_path)
-    # One pass for the counters and the dates written; the date set is bounded
-    # by the calendar, not by the rows.
-    written = F.collect_set(F.when(F.col(REJECT).isNull(), F.to_date("_instant")))
-    row = run_counters(tagged, fonte, counts_outliers, _dates=written).first().asDict()
+    with temporary_table(tagged, f"tagged_{fonte}") as rows:
+        write_partitioned(to_silver(rows), silver_path)
+        to_quarantine(rows).write.mode("overwrite").option("compression", "snappy") \
+            .parquet(quarantine_path)
+        # One pass for the counters and the dates written; the date set is bounded
+        # by the calendar, not by the rows.
+        written = F.collect_set(F.when(F.col(REJECT).isNull(), F.to_date("_instant")))
+        row = run_counters(rows, fonte, counts_outliers, _dates=written).first().asDict()
     dates = tuple(sorted(row.pop("_dates")))
     counters = row
     counters["duracao_s"] = float(time.monotonic() - started)

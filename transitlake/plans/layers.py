@@ -5,13 +5,10 @@ job asking for a mart gets one Catalyst plan from the Parquet scans to the
 result: filters and column pruning reach the scans, and nothing is
 materialized unless the job writes it.
 
-A job that reads one layer in several branches names it in ``stage``.  With
-the session setting ``spark.transitlake.stageReusedLayers=true`` such a
+A job that reads one layer in several branches names it in ``stage``.  Such a
 layer is written once as Parquet in the shared checkpoint folder and every
 branch reads the files, instead of each branch repeating the scan and the
-dedup shuffle.  Turn it on for large inputs; on small ones one combined plan
-is faster, because adaptive execution runs the independent branches side by
-side.
+dedup shuffle.
 """
 
 from __future__ import annotations
@@ -27,9 +24,6 @@ from transitlake.session import use_utc
 from transitlake.sources.staging import stage_table
 from transitlake.tables import read_table
 
-# Session setting that turns on staging of layers a job reads more than once.
-STAGE_SETTING = "spark.transitlake.stageReusedLayers"
-
 # Default span of the calendar dimension: the local days the events cover.
 CALENDAR_START = date(2026, 3, 16)
 CALENDAR_END = date(2026, 4, 12)
@@ -44,8 +38,7 @@ class Layers:
         self.spark = spark
         self.tables_dir = tables_dir
         self.now = run_instant(now)
-        enabled = spark.conf.get(STAGE_SETTING, "false").lower() == "true"
-        self.stage = frozenset(stage) if enabled else frozenset()
+        self.stage = frozenset(stage)
 
     def _layer(self, name: str, df: DataFrame) -> DataFrame:
         return stage_table(df, name) if name in self.stage else df
@@ -137,8 +130,7 @@ class Layers:
     @cached_property
     def stop_dimension(self) -> DataFrame:
         return self._layer("stop_dimension", dimensions.stop_dimension(
-            self.raw("stops"), self.trips_silver,
-                                         self.taps_staging, self.bikes_silver))
+            self.raw("stops"), self.trips_silver, self.taps_staging, self.bikes_silver))
 
     def calendar(self, start: date = CALENDAR_START, end: date = CALENDAR_END) -> DataFrame:
         return dimensions.calendar_dimension(self.raw("holidays"), start, end)

@@ -42,4 +42,5 @@ def fleet_sizing_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def multimodal_journeys(spark: SparkSession, tables_dir: str,
                         transfer_minutes: int = journeys.TRANSFER_MINUTES) -> DataFrame:
     """Door-to-door journeys of every card with their transfers."""
-    return journeys.multimodal_journeys(Layers(spark, tables_dir).trips_silver, transfer_minutes)
+    layers = Layers(spark, tables_dir, stage=("trips_silver",))
+    return journeys.multimodal_journeys(layers.trips_silver, transfer_minutes)

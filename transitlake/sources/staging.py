@@ -9,6 +9,9 @@ RDD checkpoint.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from transitlake.session import fresh_dir
@@ -20,3 +23,19 @@ def stage_table(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_dir(spark, f"_staged/{purpose}")
     df.write.mode("errorifexists").option("compression", "snappy").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_table(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like :func:`stage_table`, for a table that only the ``with`` block reads.
+
+    The folder, made here, is deleted when the block ends.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, f"_staged/{purpose}")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    try:
+        df.write.mode("errorifexists").option("compression", "snappy").parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
