@@ -169,3 +169,19 @@ def test_shards_are_even_and_keep_groups_together(spark):
     linked = placed[placed.group < 1000].groupby("group").shard.nunique()
     assert (linked > 1).sum() <= 2
     assert sharding.shard_documents(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("case", ["hot", "linked", "large"])
+def test_groups_stay_whole_where_shards_are_full(spark, case):
+    groups = {"hot": [-1 if k % 3 == 0 else k // 6 for k in range(6000)],  # a third in one group
+              "linked": [k // 2 for k in range(6000)],  # every document has a copy
+              "large": [k % 40 for k in range(6000)]}[case]  # groups of a fifth of a shard
+    docs = spark.createDataFrame(list(enumerate(groups)), "doc_id long, `group` long").withColumn(
+        "size", F.lit(50).cast("long"))
+    placed = sharding.shard_documents(docs, shards=8).toPandas()
+    load = placed.groupby("shard")["size"].sum()
+    assert len(load) == 8 and load.max() - load.min() <= 100
+    spread = placed.groupby("group").shard.nunique()
+    # At most one group is cut at each border of two shards.
+    assert (spread.drop(-1, errors="ignore") > 1).sum() <= 7
+    assert spread.get(-1, 0) <= 3
