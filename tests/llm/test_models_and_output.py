@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.builders import documents, odd_documents, prose
 from transitlake.llm import chat, quality_model, token_shards, toxicity, url_filter
+from transitlake.llm.words import find_words
 
 
 def _numeric_slope(loss, array, cell, step=1e-5):
@@ -59,6 +60,22 @@ def test_toxicity_of_new_texts_and_odd_rows(spark):
     assert toxicity.train([], np.array([])).score([None, "a"]).tolist() == [0.5, 0.5]
 
 
+def test_toxicity_reads_all_of_a_word():
+    texts = [_insulting(k, 120) if k % 4 == 0 else prose(k, 120) for k in range(240)]
+    network = toxicity.train(texts, np.array([k % 4 == 0 for k in range(240)], float))
+    # Made up: the insult ends a new compound, or stands in a passage without spaces.
+    passage = "\u4eca\u65e5\u306f\u5929\u6c17" * 5
+    scores = network.score([prose(900, 40) + " qqqqqqgrobnik", passage + "grobnik" + passage, passage])
+    assert min(scores[:2]) >= 0.3 > scores[2]
+
+
+def test_words_differ_by_their_middle():
+    words = find_words(["beginning-a-ending12 beginning-b-ending12", "beginning-a-ending12"],
+                       quality_model.VISIBLE, lower=False)
+    rows = words.hashed(16)
+    assert rows[0] == rows[2] != rows[1]
+
+
 def test_quality_of_new_texts_and_odd_rows(spark):
     def broken(seed):
         return " | ".join(prose(seed, 100).split())

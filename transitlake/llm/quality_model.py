@@ -83,7 +83,7 @@ class Batch:
     @classmethod
     def of(cls, texts: list[str | None], recorded: np.ndarray) -> Batch:
         words = find_words(texts, VISIBLE, lower=False)
-        return cls(words.hashed(TABLE_BITS)[:, 0], words.first, _structure(words, recorded))
+        return cls(words.hashed(TABLE_BITS), words.first, _structure(words, recorded))
 
 
 @dataclass

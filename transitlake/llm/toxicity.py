@@ -1,8 +1,9 @@
 """Toxicity scores from a bidirectional gated recurrent network.
 
 Every word is given to the network as weights of evidence, learned from the
-labelled documents: one for the word and one for each of a few character
-prefixes, which carry over to words never seen.  Two gated recurrent layers
+labelled documents: one for the word and, for each of a few lengths, the highest
+of all byte sequences in it.  These carry over to words never seen and to scripts
+without spaces, where a whole passage is one word.  Two gated recurrent layers
 read a window of words from both ends, attention picks the words that matter,
 and a logistic output scores the window.  A document is as toxic as its worst
 window, and windows overlap by half, so no passage is cut at every window.
@@ -20,19 +21,23 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from transitlake.llm.words import find_words
+from transitlake.llm.words import Words, find_words
 
 # Labelled documents that a model is trained on, at most.
 TRAINING_DOCS = 4000
 WINDOW = 32
 STRIDE = WINDOW // 2
 TABLE_BITS = 17
-PREFIXES = (4, 5, 6, 7)
-INPUTS = 1 + len(PREFIXES)
+GRAMS = (4, 5, 6, 7)
+INPUTS = 1 + len(GRAMS)
 HIDDEN = 6
 # Documents that the evidence of a word starts from, of average toxicity.
 PRIOR_DOCS = 2.0
+# The same for a byte sequence: the highest of many is often high by chance.
+GRAM_PRIOR_DOCS = 10.0
 FOLDS = 10
+# Texts whose byte sequences are in memory at once in training.
+CHUNK = 200
 
 LETTERS = np.zeros(256, bool)
 LETTERS[[*range(ord("0"), ord("9") + 1), *range(ord("a"), ord("z") + 1), *range(128, 256)]] = True
@@ -51,8 +56,8 @@ class Network:
 
     def score(self, texts: list[str | None]) -> np.ndarray:
         """The score of each whole text, from 0 to 1."""
-        rows, first = _rows(texts)
-        inputs = _inputs(self.evidence, rows)
+        words = find_words(texts, LETTERS, lower=True)
+        first, inputs = words.first, _inputs(self.evidence, words)
         starts, owner = _windows(first)
         out = np.zeros(len(texts), np.float32)
         for at in range(0, len(starts), 4096):
@@ -62,16 +67,19 @@ class Network:
         return out
 
 
-def _rows(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    words = find_words(texts, LETTERS, lower=True)
-    return words.hashed(TABLE_BITS, PREFIXES), words.first
+def _columns(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each input the table rows of all words, and where each word's start."""
+    yield words.hashed(TABLE_BITS), np.arange(len(words.starts))
+    for length in GRAMS:
+        yield words.grams(length, TABLE_BITS)
 
 
-def _inputs(evidence: np.ndarray, rows: np.ndarray) -> np.ndarray:
+def _inputs(evidence: np.ndarray, words: Words) -> np.ndarray:
     """Evidence of every word, and a last row of none that fills up short windows."""
-    out = np.zeros((len(rows) + 1, INPUTS), np.float32)
-    for column in range(INPUTS):
-        out[:-1, column] = evidence[column][rows[:, column]]
+    out = np.zeros((len(words.starts) + 1, INPUTS), np.float32)
+    if len(words.starts):
+        for column, (rows, starts) in enumerate(_columns(words)):
+            out[:-1, column] = np.maximum.reduceat(evidence[column][rows], starts)
     return out
 
 
@@ -160,25 +168,31 @@ def initial_weights(seed: int) -> dict[str, np.ndarray]:
     return {name: random.normal(0, 0.3, shape).astype(np.float32) for name, shape in shapes.items()}
 
 
-def _evidence(rows: np.ndarray, first: np.ndarray, toxic: np.ndarray, fold: np.ndarray
-              ) -> np.ndarray:
+def _evidence(texts: list[str | None], toxic: np.ndarray, fold: np.ndarray) -> np.ndarray:
     """Log of how much more often than usual the texts with a table row are toxic.
 
     One table without the texts of each fold, and a last one of all texts.
     """
     size = 1 << TABLE_BITS
-    owner = np.repeat(np.arange(len(toxic)), np.diff(first))
-    out = np.zeros((FOLDS + 1, INPUTS, size), np.float32)
-    for column in range(INPUTS):
-        pairs = np.unique(owner << TABLE_BITS | rows[:, column])
-        text, row = pairs >> TABLE_BITS, pairs & (size - 1)
-        for k in range(FOLDS + 1):
-            use = fold[text] != k
-            base = (toxic[fold != k].sum() + 1) / ((fold != k).sum() + 2)
-            seen = np.bincount(row[use], minlength=size)
-            hits = np.bincount(row[use], toxic[text[use]], minlength=size)
-            out[k, column] = np.log((hits + PRIOR_DOCS * base) / (seen + PRIOR_DOCS) / base)
-    return out
+    seen, hits = np.zeros((2, FOLDS + 1, INPUTS, size), np.float32)
+    for at in range(0, len(texts), CHUNK):
+        words = find_words(texts[at:at + CHUNK], LETTERS, lower=True)
+        owner = np.repeat(np.arange(at, at + len(words.first) - 1), np.diff(words.first))
+        for column, (rows, starts) in enumerate(_columns(words)):
+            text = np.repeat(owner, np.diff(starts, append=len(rows)))
+            pairs = np.unique(text << TABLE_BITS | rows)
+            text, row = pairs >> TABLE_BITS, pairs & (size - 1)
+            for k in range(FOLDS):
+                use = fold[text] == k
+                seen[k, column] += np.bincount(row[use], minlength=size)
+                hits[k, column] += np.bincount(row[use], toxic[text[use]], minlength=size)
+    prior = np.array([[PRIOR_DOCS], *[[GRAM_PRIOR_DOCS]] * len(GRAMS)], np.float32)
+    all_seen, all_hits = seen.sum(axis=0), hits.sum(axis=0)
+    for k in range(FOLDS + 1):
+        base = (toxic[fold != k].sum() + 1) / ((fold != k).sum() + 2)
+        hits[k] = np.log((all_hits - hits[k] + prior * base)
+                         / (all_seen - seen[k] + prior) / base)
+    return hits
 
 
 def train(texts: list[str | None], toxic: np.ndarray, seed: int = 42, epochs: int = 20) -> Network:
@@ -191,16 +205,21 @@ def train(texts: list[str | None], toxic: np.ndarray, seed: int = 42, epochs: in
     if not len(texts):
         return Network(np.zeros((INPUTS, 1 << TABLE_BITS), np.float32),
                        {name: 0 * value for name, value in initial_weights(seed).items()})
-    rows, first = _rows(texts)
     toxic = np.asarray(toxic, np.float32)
     random = np.random.default_rng(seed)
     fold = random.integers(0, FOLDS, len(texts))
-    owner = np.repeat(fold, np.diff(first))
-    inputs = np.zeros((len(rows) + 1, INPUTS), np.float32)
-    evidence = _evidence(rows, first, toxic, fold)
+    evidence = _evidence(texts, toxic, fold)
+    counts, parts = np.zeros(len(texts), np.int64), [None] * len(texts)
     for k in range(FOLDS):
-        held = np.flatnonzero(owner == k)
-        inputs[held] = _inputs(evidence[k], rows[held])[:-1]
+        held = np.flatnonzero(fold == k)
+        for at in range(0, len(held), CHUNK):
+            chosen = held[at:at + CHUNK]
+            words = find_words([texts[i] for i in chosen], LETTERS, lower=True)
+            counts[chosen] = np.diff(words.first)
+            for i, part in zip(chosen, np.split(_inputs(evidence[k], words)[:-1], words.first[1:-1])):
+                parts[i] = part
+    first = np.concatenate([[0], np.cumsum(counts)])
+    inputs = np.concatenate([*parts, np.zeros((1, INPUTS), np.float32)])
     starts, texts_of = _windows(first)
     w = initial_weights(seed)
     mean = {name: np.zeros_like(v) for name, v in w.items()}

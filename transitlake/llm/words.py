@@ -9,6 +9,9 @@ import numpy as np
 
 _PAD = 8
 _MASKS = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+# An odd number and its inverse modulo 2**64.
+_BASE = 0xBF58476D1CE4E5B9
+_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
 @dataclass
@@ -27,22 +30,28 @@ class Words:
         view = np.ndarray(len(self.data) - _PAD + 1, "<u8", self.data.tobytes(), strides=(1,))
         return view[places]
 
-    def hashed(self, bits: int, prefixes: Sequence[int] = ()) -> np.ndarray:
-        """Table rows, below ``2**bits``, of each word and of its first bytes.
+    def hashed(self, bits: int) -> np.ndarray:
+        """The table row, below ``2**bits``, of each word, from all its bytes."""
+        powers = np.full((2, len(self.data)), [[_BASE], [_INVERSE]], np.uint64).cumprod(axis=1)
+        upto = np.concatenate([np.zeros(1, np.uint64), np.cumsum(powers[0] * self.data)])
+        return _row((upto[self.ends] - upto[self.starts]) * powers[1][self.starts], bits)
 
-        Column 0 stands for the word: its first and last eight bytes and its
-        length.  Another column follows for each length in ``prefixes``.
+    def grams(self, length: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
+        """Table rows of the ``length`` (at most 8) bytes from each place of each word.
+
+        Also returns where each word's rows start.  A shorter word is one gram.
         """
         size = self.ends - self.starts
-        head = self._eight(self.starts) & _MASKS[np.minimum(size, 8)]
-        tail = self._eight(np.maximum(self.ends - 8, self.starts)) & _MASKS[np.minimum(size, 8)]
-        keys = [head * np.uint64(31) ^ tail * np.uint64(0xBF58476D1CE4E5B9) ^ size.astype(np.uint64)]
-        keys += [(head & _MASKS[n]) + np.uint64(n) for n in prefixes]
-        out = np.empty((len(size), len(keys)), np.int64)
-        for column, key in enumerate(keys):
-            key = (key ^ (key >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
-            out[:, column] = key >> np.uint64(64 - bits)
-        return out
+        counts = np.maximum(size - length + 1, 1)
+        first = np.cumsum(counts) - counts
+        places = np.arange(counts.sum()) + np.repeat(self.starts - first, counts)
+        masks = np.repeat(_MASKS[np.minimum(size, length)], counts)
+        return _row((self._eight(places) & masks) + np.uint64(length), bits), first
+
+
+def _row(key: np.ndarray, bits: int) -> np.ndarray:
+    key = (key ^ (key >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+    return (key >> np.uint64(64 - bits)).astype(np.int64)
 
 
 def find_words(texts: Sequence[str | None], inside: np.ndarray, lower: bool) -> Words:
