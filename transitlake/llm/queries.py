@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.llm import (
+    clustering,
     decontamination,
     mixing,
+    passages,
     quality_model,
     quality_rules,
     sharding,
@@ -112,3 +114,32 @@ def training_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as token ids in training order, in fixed-stride shards."""
     docs = _read(spark, tables_dir, "documents")
     return token_shards.write_order(docs, token_shards.default_ranks())
+
+
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages of earlier ones."""
+    left = passages.remove_repeats(_read(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans",
+                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str, k: int = 40, rounds: int = 5,
+                       dims: int = 64) -> DataFrame:
+    """The cluster of every vector of whole length, with the clusters' inertia."""
+    vectors = clustering.integer_vectors(_read(spark, tables_dir, "embeddings"), "embedding", dims)
+    first = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256)
+    found = clustering.fit(vectors, k, rounds, first)
+    schema = "cluster int, cluster_inertia long, inertia long, _centroid array<long>"
+    if found is None:
+        rows, members = [], vectors.select("vec_id", F.lit(0).alias("cluster"),
+                                           F.lit(0).cast("long").alias("distance"))
+    else:
+        total = int(found.inertia.sum())
+        rows = [(c, int(own), total, centre.tolist()) for c, (own, centre) in enumerate(
+            zip(found.inertia, found.centroids, strict=True))]
+        members = clustering.assign(found)
+    centroids = spark.createDataFrame(rows, schema).withColumn(
+        "centroid_sha256", F.sha2(F.array_join("_centroid", ","), 256)).drop("_centroid")
+    # One row per centroid: their number is the parameter k.
+    return members.join(F.broadcast(centroids), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
