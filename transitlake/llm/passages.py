@@ -3,15 +3,17 @@
 A window of ``WINDOW`` bytes is repeated when it also starts in a document with a
 smaller id.  Every window goes to a shard chosen by its least hashed run of
 ``GRAM`` bytes, so equal windows meet whatever stands around them, and
-neighbouring windows with the same least run travel as one segment.  Each shard
-sorts the suffixes of its segments (:mod:`transitlake.llm.suffix_order`); windows
-that share their whole length stand side by side there.
+neighbouring windows with the same least run travel as one segment.  The runs'
+hashes go ahead alone; only segments whose run another document has follow with
+their text.  Each shard sorts the suffixes of its segments
+(:mod:`transitlake.llm.suffix_order`); windows that share their whole length stand
+side by side there.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,26 +21,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.llm.suffix_order import visit_suffixes
-from transitlake.sources.staging import stage_table
 
 WINDOW = 50
-GRAM = 16
-# Text of the documents per shard; its segments take about four times as much.
-SHARD_BYTES = 4 << 20
+GRAM = 24
+# Text of the documents per shard.  Where all of it repeats, segments take up to
+# five times as much.
+SHARD_BYTES = 8 << 20
 # Texts are cut into segments together up to this many bytes, and longer ones alone.
 SLICE_BYTES = 4 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _PLACE_BITS = np.uint64(32)
-_SEGMENTS = "shard int, ids binary, starts binary, sizes binary, grams binary, text binary"
-_RUNS = "doc_id long, tag int, run_start long, run_end long"
+# What travels to a shard; rows without a last column are settled and pass through.
+_HASHES = "shard int, ids binary, places binary, hashes binary"
+_SEGMENTS = "shard int, ids binary, places binary, sizes binary, text binary"
+_NUMBERS = "_id long, _tag int, numbers binary"
+_RUNS = "_id long, _tag int, run_start long, run_end long"
+# Stands for a null id.
+_NO_ID = -2 ** 63
+# Bits of a place within a document; a row's tag stands above them.
+_TAG_AT = 40
 
 
 def _gram_hashes(data: np.ndarray) -> np.ndarray:
     """A hash of the ``GRAM`` bytes from each place on."""
-    halves = np.ndarray(len(data) - 7, "<u8", data.tobytes(), strides=(1,))
-    first = (halves[:-8] ^ (halves[:-8] >> np.uint64(29))) * _MIX
-    second = (halves[8:] ^ (halves[8:] >> np.uint64(31))) + first
-    return (second ^ (second >> np.uint64(32))) * _MIX
+    eight = np.ndarray(len(data) - 7, "<u8", data.tobytes(), strides=(1,))
+    count = len(data) - GRAM + 1
+    out = np.zeros(count, np.uint64)
+    for k in range(0, GRAM, 8):
+        part = eight[k:k + count]
+        out = (out ^ (out >> np.uint64(29)) ^ part ^ (part >> np.uint64(31))) * _MIX
+    return (out ^ (out >> np.uint64(32))) * _MIX
 
 
 def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -51,12 +63,12 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def segments(texts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """Segments of some texts: text number, start, size, place of the gram, its hash."""
+    """Segments of some texts: text number, start, size, hash of the least gram."""
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     begins = np.cumsum(sizes) - sizes
     data = np.frombuffer(b"".join(texts), np.uint8)
     if len(data) < WINDOW:
-        return (np.zeros(0, np.int64),) * 4 + (np.zeros(0, np.uint64),)
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
     hashes = _gram_hashes(data)
     # The hash decides, and among equal ones the leftmost place.
     ranked = (hashes >> _PLACE_BITS << _PLACE_BITS) | np.arange(len(hashes), dtype=np.uint64)
@@ -71,191 +83,224 @@ def segments(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(opens)
     stops = np.flatnonzero(np.append(opens[1:] | ~inside[1:], True) & inside) + 1
     owner = np.searchsorted(begins, first, side="right") - 1
-    return (owner, first - begins[owner], stops - first + WINDOW - 1, gram[first] - first,
-            hashes[gram[first]])
+    return owner, first - begins[owner], stops - first + WINDOW - 1, hashes[gram[first]]
 
 
 def _slices(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
     """Rows in order of their id, in slices of about ``SLICE_BYTES`` of text."""
-    batch = batch.sort_values("id", kind="stable")
+    batch = batch.sort_values("_id", kind="stable")
     upto = batch["text"].map(len).cumsum() // SLICE_BYTES
     for _, rows in batch.groupby(upto):
         yield rows
 
 
-def _send(rows: pd.DataFrame, shards: int) -> pd.DataFrame:
-    """The segments of some documents, packed by shard.
+def _by_shard(shard: np.ndarray) -> list[np.ndarray]:
+    """Row numbers of each shard that occurs."""
+    order = np.argsort(shard, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(shard[order])) + 1) if len(order) else []
 
-    A segment equal to one of a smaller id in the same slice is decided here:
-    it is sent as a run without text, so a passage that many documents share
-    sends one segment a slice and no more.
+
+def _pack(*columns: np.ndarray | bytes) -> list[bytes]:
+    return [zlib.compress(c if isinstance(c, bytes) else c.tobytes(), 1) for c in columns]
+
+
+def _unpack(packed: pd.Series, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(map(zlib.decompress, packed)), kind)
+
+
+def _shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
+    return ((hashes * _MIX) >> np.uint64(33)).astype(np.int64) % shards
+
+
+def _located(rows: pd.DataFrame, owner: np.ndarray, place: np.ndarray) -> tuple:
+    """Each segment's document id, and its place with the row's tag."""
+    tags = rows["_tag"].to_numpy(np.int64)[owner]
+    return rows["_id"].to_numpy(np.int64)[owner], tags << _TAG_AT | place
+
+
+def _send_hashes(rows: pd.DataFrame, shards: int) -> pd.DataFrame:
+    """Hashes of the segments of some documents, packed by shard.
+
+    What two of these documents share is settled and needs no hash, so it can
+    go to any shard; its hash is sent just twice to tell other documents.
+    """
+    owner, _, _, hashes = segments(rows["text"].tolist())
+    ids, places = _located(rows, owner, np.arange(len(owner)) - np.searchsorted(owner, owner))
+    seen = pd.Series(ids)
+    same = seen.groupby(hashes)
+    settled = (same.transform("min") != same.transform("max")).to_numpy()
+    code = pd.Series(hashes)
+    sent = np.flatnonzero(~settled | ~code.duplicated() | ~code.duplicated(keep="last"))
+    out = []
+    for part in _by_shard(_shard_of(hashes[sent], shards)):
+        k = sent[part]
+        out.append([_shard_of(hashes[k[:1]], shards)[0], *_pack(ids[k], places[k], hashes[k])])
+    if settled.any():
+        out.append([ids[0] % shards, *_pack(ids[settled], places[settled]), None])
+    return pd.DataFrame(out, columns=["shard", "ids", "places", "hashes"])
+
+
+def _find_shared(rows: pd.DataFrame) -> pd.DataFrame:
+    """Numbers of the segments whose gram two documents have, by document."""
+    hashed = rows[rows["hashes"].notna()]
+    ids, places = _unpack(hashed["ids"], np.int64), _unpack(hashed["places"], np.int64)
+    same = pd.Series(ids).groupby(_unpack(hashed["hashes"], np.uint64))
+    shared = (same.transform("min") != same.transform("max")).to_numpy()
+    settled = rows[rows["hashes"].isna()]
+    ids = np.concatenate([ids[shared], _unpack(settled["ids"], np.int64)])
+    places = np.concatenate([places[shared], _unpack(settled["places"], np.int64)])
+    order = np.lexsort((places, ids))
+    ids, tags, numbers = ids[order], places[order] >> _TAG_AT, places[order].astype(np.int32)
+    first = np.flatnonzero((np.diff(ids, prepend=0) != 0) | (np.diff(tags, prepend=-1) != 0))
+    return pd.DataFrame({"_id": ids[first], "_tag": tags[first],
+                         "numbers": [n.tobytes() for n in np.split(numbers, first[1:])][:len(first)]})
+
+
+def _send_segments(rows: pd.DataFrame, shards: int) -> pd.DataFrame:
+    """The segments of some documents that ``numbers`` names, packed by shard.
+
+    A segment equal to one of a smaller id here is settled: it goes on without
+    its text, to any shard.  A passage that many documents share thus sends its
+    text once a slice.
     """
     texts = rows["text"].tolist()
-    owner, start, size, place, hashed = segments(texts)
-    ids = rows["id"].to_numpy(np.int64)[owner]
-    tags = rows["tag"].to_numpy(np.int64)[owner]
+    owner, start, size, hashes = segments(texts)
+    first = np.searchsorted(owner, np.arange(len(texts)))
+    chosen = np.unique(np.concatenate([np.frombuffer(b"".join(n), np.int32) + f
+                                       for n, f in zip(rows["numbers"], first, strict=True)]))
+    owner, start, size, hashes = owner[chosen], start[chosen], size[chosen], hashes[chosen]
+    ids, places = _located(rows, owner, start)
     parts = [texts[o][a:b] for o, a, b in zip(owner.tolist(), start.tolist(),
                                               (start + size).tolist(), strict=True)]
     earliest: dict[bytes, int] = {}
-    known = np.fromiter((earliest.setdefault(p, i) < i for p, i in zip(parts, ids.tolist(), strict=True)),
-                        bool, len(parts))
-    # A tag keeps rows apart that share their id.
-    starts = tags << 40 | start
-    shard = ((hashed * _MIX) >> np.uint64(33)).astype(np.int64) % shards
-    order = np.lexsort((known, shard))
-    cuts = np.flatnonzero(np.diff(shard[order], prepend=-1))
+    settled = np.array([earliest.setdefault(p, i) < i
+                        for p, i in zip(parts, ids.tolist(), strict=True)], bool)
+    size, sent = size.astype(np.uint8), np.flatnonzero(~settled)
     out = []
-    for group in np.split(order, cuts[1:]) if len(order) else []:
-        fresh = group[~known[group]]
-        out.append((int(shard[group[0]]), ids[group].tobytes(), starts[group].tobytes(),
-                    size[group].astype(np.uint8).tobytes(),
-                    place[fresh].astype(np.uint8).tobytes(),
-                    b"".join([parts[k] for k in fresh.tolist()])))
-    packed = pd.DataFrame(out, columns=["shard", "ids", "starts", "sizes", "grams", "text"])
-    for column in packed.columns[1:]:
-        packed[column] = packed[column].map(lambda b: zlib.compress(b, 1))
-    return packed
-
-
-def _repeated(text: np.ndarray, ids: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """Places whose window also starts in a segment of a smaller id.
-
-    ``text`` holds the segments, each closed by a 0; ``owner`` numbers them.
+    for part in _by_shard(_shard_of(hashes[sent], shards)):
+        k = sent[part]
+        out.append([_shard_of(hashes[k[:1]], shards)[0], *_pack(
+            ids[k], places[k], size[k], b"".join([parts[j] for j in k.tolist()]))])
+    if settled.any():
+        out.append([ids[0] % shards, *_pack(ids[settled], places[settled], size[settled]), None])
+    return pd.DataFrame(out, columns=["shard", "ids", "places", "sizes", "text"])
+
+
+def _repeated(text: np.ndarray, ids: np.ndarray, begins: np.ndarray, sizes: np.ndarray
+              ) -> tuple[np.ndarray, np.ndarray]:
+    """Places whose window also starts in a segment of a smaller id, and their segments.
+
+    ``text`` holds the segments, each closed by a 0.
     """
     alike: list[np.ndarray] = []
     last = np.zeros(0, np.int64)
 
     def visit(tuples: np.ndarray) -> None:
+        """Keep windows that equal a neighbour; -1 marks the first of each group."""
         nonlocal last
         same = tuples["common"] >= WINDOW
-        ahead = np.append(same[1:], False)
         # The first tuple of a chunk may belong with the last one before it.
         if same[0] and len(last):
             alike.append(np.stack([last, [-1]]))
-        keep = same | ahead
+        keep = same | np.append(same[1:], False)
         alike.append(np.stack([tuples["at"][keep], np.where(same[keep], 0, -1)]))
         last = np.zeros(0, np.int64) if keep[-1] else tuples["at"][-1:].copy()
 
     visit_suffixes(text, WINDOW, visit)
     at, opens = np.concatenate(alike, axis=1) if alike else np.zeros((2, 0), np.int64)
-    if not len(at):
-        return at
-    id_of = ids[owner[at]]
-    first = np.flatnonzero(opens)
-    least = np.minimum.reduceat(id_of, first)
-    later = id_of > np.repeat(least, np.diff(np.append(first, len(at))))
-    at = at[later]
-    ends = np.flatnonzero(text == 0)
-    return np.sort(at[ends[owner[at]] - at >= WINDOW])
+    owner = np.searchsorted(begins, at, side="right") - 1
+    if len(at):
+        first = np.flatnonzero(opens)
+        least = np.minimum.reduceat(ids[owner], first)
+        later = ids[owner] > np.repeat(least, np.diff(np.append(first, len(at))))
+        # A window that reaches over the end of its segment is none.
+        later &= at - begins[owner] + WINDOW <= sizes[owner]
+        at, owner = at[later], owner[later]
+    return at, owner
 
 
 def _joined_runs(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pd.DataFrame:
     """Runs of the same document that touch or overlap, joined into one."""
     order = np.lexsort((starts, ids))
     ids, starts, ends = ids[order], starts[order], ends[order]
-    opens = np.ones(len(ids), bool)
-    # Within a segment and between segments ends rise with starts.
-    opens[1:] = (ids[1:] != ids[:-1]) | (starts[1:] > ends[:-1])
+    # Later segments of a text also end later.
+    opens = (np.diff(ids, prepend=0) != 0) | (starts > np.concatenate([[-1], ends[:-1]])[:len(ids)])
     first = np.flatnonzero(opens)
-    last = np.append(first[1:], len(ids)) - 1 if len(ids) else first
-    place = (1 << 40) - 1
-    return pd.DataFrame({"doc_id": ids[first], "tag": (starts[first] >> 40).astype(np.int32),
+    last = np.append(first[1:], len(ids))[:len(first)] - 1
+    place = (1 << _TAG_AT) - 1
+    return pd.DataFrame({"_id": ids[first], "_tag": starts[first] >> _TAG_AT,
                          "run_start": starts[first] & place, "run_end": ends[last] & place})
 
 
 def _sort_shard(rows: pd.DataFrame) -> pd.DataFrame:
-    """The repeated runs of one shard's documents."""
-    ids, starts, sizes, grams, texts, fresh = [], [], [], [], [], []
-    for row in rows.itertuples(index=False):
-        ids.append(np.frombuffer(zlib.decompress(row.ids), np.int64))
-        starts.append(np.frombuffer(zlib.decompress(row.starts), np.int64))
-        sizes.append(np.frombuffer(zlib.decompress(row.sizes), np.uint8).astype(np.int64))
-        grams.append(np.frombuffer(zlib.decompress(row.grams), np.uint8))
-        fresh.append(np.arange(len(ids[-1])) < len(grams[-1]))
-        texts.append(zlib.decompress(row.text))
-    ids, starts, sizes, fresh = map(np.concatenate, (ids, starts, sizes, fresh))
-    known = [ids[~fresh], starts[~fresh], (starts + sizes)[~fresh]]
-    ids, starts, sizes, place = ids[fresh], starts[fresh], sizes[fresh], np.concatenate(grams)
-    data = np.frombuffer(b"".join(texts) + b"\0" * GRAM, np.uint8)
-    begins = np.cumsum(sizes) - sizes
-    # A gram that one document alone has cannot be part of a shared window.
-    halves = np.ndarray(len(data) - 7, "<u8", data.tobytes(), strides=(1,))
-    gram = pd.DataFrame({"a": halves[begins + place], "b": halves[begins + place + 8], "id": ids})
-    spread = gram.groupby(["a", "b"])["id"]
-    shared = (spread.transform("min") != spread.transform("max")).to_numpy()
-    ids, starts, sizes, begins = ids[shared], starts[shared], sizes[shared], begins[shared]
-    owner = np.repeat(np.arange(len(ids)), sizes + 1)
-    offset = np.arange(len(owner)) - np.repeat(np.cumsum(sizes + 1) - sizes - 1, sizes + 1)
+    """The repeated runs of one shard's segments."""
+    sent, settled = rows[rows["text"].notna()], rows[rows["text"].isna()]
+    ids, places = _unpack(sent["ids"], np.int64), _unpack(sent["places"], np.int64)
+    sizes = _unpack(sent["sizes"], np.uint8).astype(np.int64)
     # Bytes move up by one, as UTF-8 has none of 255, so that 0 can close a segment.
-    text = data[np.repeat(begins, sizes + 1) + offset] + np.uint8(1)
-    text[offset == np.repeat(sizes, sizes + 1)] = 0
-    hits = _repeated(text, ids, owner)
-    hit_ids, hit_starts = ids[owner[hits]], starts[owner[hits]] + offset[hits]
-    return _joined_runs(*map(np.concatenate, zip(
-        known, (hit_ids, hit_starts, hit_starts + WINDOW), strict=True)))
-
-
-def repeated_runs(docs: DataFrame) -> DataFrame:
-    """Runs of bytes that an earlier document has too: ``doc_id``, ``tag``, ``runs``.
-
-    ``runs`` are start and end pairs in any order, which may overlap; ``tag`` is
-    :func:`_tag` of the row's text.  Documents without repeats have no row.
-    """
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = -(-total // SHARD_BYTES) or 1
-
-    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    begins = np.cumsum(sizes + 1) - sizes - 1
+    text = np.zeros(len(ids) + sizes.sum(), np.uint8)
+    inside = np.ones(len(text), bool)
+    inside[begins + sizes] = False
+    text[inside] = _unpack(sent["text"], np.uint8) + np.uint8(1)
+    hits, owner = _repeated(text, ids, begins, sizes)
+    starts = places[owner] + hits - begins[owner]
+    whole = _unpack(settled["places"], np.int64)
+    return _joined_runs(np.concatenate([ids[owner], _unpack(settled["ids"], np.int64)]),
+                        np.concatenate([starts, whole]),
+                        np.concatenate([starts + WINDOW, whole + _unpack(settled["sizes"], np.uint8)]))
+
+
+def _per_slice(work: Callable[[pd.DataFrame, int], pd.DataFrame], shards: int) -> Callable:
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            if "numbers" in batch:
+                batch = batch[batch["numbers"].notna()]
             for rows in _slices(batch):
-                yield _send(rows, shards)
+                yield work(rows, shards)
 
-    rows = docs.select(_order_id().alias("id"), _tag().alias("tag"),
-                       F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    runs = rows.mapInPandas(send, _SEGMENTS).groupBy("shard").applyInPandas(_sort_shard, _RUNS)
-    return runs.groupBy("doc_id", "tag").agg(
-        F.collect_list(F.array("run_start", "run_end")).alias("runs"))
-
-
-def _order_id() -> F.Column:
-    """The document's place among the others; null comes first."""
-    return F.coalesce(F.col("doc_id"), F.lit(-2 ** 63)).cast("long")
-
-
-def _tag() -> F.Column:
-    """23 bits of the text, which tell rows with the same id apart."""
-    return F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(2 ** 23)).cast("int")
+    return run
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with each text's repeated bytes taken out.
 
-    Adds ``kept`` (the remaining bytes, which may cut a character), ``n_bytes``,
-    ``n_removed`` and ``n_spans`` (removed runs that do not touch).  ``doc_id``
-    is a whole number; rows that share one are as old as each other and remove
-    nothing from each other, and a null one counts as the smallest.  A null text
-    is empty.  Extra columns are left out.
+    Returns ``doc_id``, ``kept`` (the remaining bytes, which may cut a
+    character), ``n_bytes``, ``n_removed`` and ``n_spans`` (removed runs that do
+    not touch).  ``doc_id`` is a whole number; rows that share one are as old as
+    each other and remove nothing from each other, and a null one counts as the
+    smallest.  A null text is empty.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for text, runs in zip(batch["text"], batch["runs"], strict=True):
-                kept, upto, spans, open_ = [], 0, 0, -1
+                kept, upto, spans = [], 0, 0
                 for start, end in sorted(map(tuple, runs)) if runs is not None else ():
-                    spans += start > open_
-                    if start > upto:
-                        kept.append(text[upto:start])
-                    upto = open_ = max(upto, end)
-                kept.append(text[upto:])
-                kept = b"".join(kept)
-                out.append((kept, len(text), len(text) - len(kept), spans))
+                    spans += start > upto or upto == 0
+                    kept.append(text[upto:start])
+                    upto = max(upto, end)
+                left = b"".join([*kept, text[upto:]])
+                out.append((left, len(text), len(text) - len(left), spans))
             columns = pd.DataFrame(out, columns=["kept", "n_bytes", "n_removed", "n_spans"])
-            yield pd.concat([batch[["doc_id"]].reset_index(drop=True), columns], axis=1)
-
-    runs = stage_table(repeated_runs(docs), "repeated_runs").select(
-        F.col("doc_id").alias("_id"), F.col("tag").alias("_tag"), "runs")
-    rows = docs.select("doc_id", _order_id().alias("_id"), _tag().alias("_tag"),
-                       F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    ids = docs.schema["doc_id"].dataType.simpleString()
-    return rows.join(runs, ["_id", "_tag"], "left").select("doc_id", "text", "runs").mapInPandas(
-        cut, f"doc_id {ids}, kept binary, n_bytes long, n_removed long, n_spans long")
+            yield pd.concat([batch[["_id"]].reset_index(drop=True), columns], axis=1)
 
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = -(-total // SHARD_BYTES) or 1
+    text, key = F.coalesce("text", F.lit("")), ["_id", "_tag"]
+    # The tag, 23 bits of the text, tells rows with the same id apart.
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("_id"),
+                       F.pmod(F.xxhash64(text), F.lit(2 ** 23)).cast("int").alias("_tag"),
+                       text.cast("binary").alias("text"))
+    numbers = (rows.mapInPandas(_per_slice(_send_hashes, shards), _HASHES)
+               .groupBy("shard").applyInPandas(_find_shared, _NUMBERS)
+               .groupBy(*key).agg(F.collect_list("numbers").alias("numbers")))
+    # Both joins deal the texts out by the same key, which Spark does once.
+    runs = (rows.join(numbers, key, "left")
+            .mapInPandas(_per_slice(_send_segments, shards), _SEGMENTS)
+            .groupBy("shard").applyInPandas(_sort_shard, _RUNS)
+            .groupBy(*key).agg(F.collect_list(F.array("run_start", "run_end")).alias("runs")))
+    left = rows.join(runs, key, "left").mapInPandas(
+        cut, "_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+    doc_id = F.when(F.col("_id") != _NO_ID, F.col("_id")).cast(docs.schema["doc_id"].dataType)
+    return left.select(doc_id.alias("doc_id"), "kept", "n_bytes", "n_removed", "n_spans")
