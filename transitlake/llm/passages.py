@@ -156,6 +156,16 @@ def _find_shared(rows: pd.DataFrame) -> pd.DataFrame:
                          "numbers": [n.tobytes() for n in np.split(numbers, first[1:])][:len(first)]})
 
 
+def _later_copies(parts: list[bytes], ids: np.ndarray) -> np.ndarray:
+    """Which segments equal, as a whole, one of a document with a smaller id."""
+    order = np.argsort(ids, kind="stable").tolist()
+    earliest: dict[bytes, int] = {}
+    numbers = ids.tolist()
+    for k in order:
+        earliest.setdefault(parts[k], numbers[k])
+    return np.array([earliest[p] < i for p, i in zip(parts, numbers, strict=True)], bool)
+
+
 def _send_segments(rows: pd.DataFrame, shards: int) -> pd.DataFrame:
     """The segments of some documents that ``numbers`` names, packed by shard.
 
@@ -172,9 +182,7 @@ def _send_segments(rows: pd.DataFrame, shards: int) -> pd.DataFrame:
     ids, places = _located(rows, owner, start)
     parts = [texts[o][a:b] for o, a, b in zip(owner.tolist(), start.tolist(),
                                               (start + size).tolist(), strict=True)]
-    earliest: dict[bytes, int] = {}
-    settled = np.array([earliest.setdefault(p, i) < i
-                        for p, i in zip(parts, ids.tolist(), strict=True)], bool)
+    settled = _later_copies(parts, ids)
     size, sent = size.astype(np.uint8), np.flatnonzero(~settled)
     out = []
     for part in _by_shard(_shard_of(hashes[sent], shards)):
@@ -237,18 +245,24 @@ def _sort_shard(rows: pd.DataFrame) -> pd.DataFrame:
     sent, settled = rows[rows["text"].notna()], rows[rows["text"].isna()]
     ids, places = _unpack(sent["ids"], np.int64), _unpack(sent["places"], np.int64)
     sizes = _unpack(sent["sizes"], np.uint8).astype(np.int64)
+    joined, ends = _unpack(sent["text"], np.uint8).tobytes(), np.cumsum(sizes)
+    parts = [joined[a:b] for a, b in zip((ends - sizes).tolist(), ends.tolist(), strict=True)]
+    copies = _later_copies(parts, ids)
+    whole = np.concatenate([places[copies], _unpack(settled["places"], np.int64)])
+    whole_ids = np.concatenate([ids[copies], _unpack(settled["ids"], np.int64)])
+    whole_ends = whole + np.concatenate([sizes[copies], _unpack(settled["sizes"], np.uint8)])
+    ids, places, sizes = ids[~copies], places[~copies], sizes[~copies]
     # Bytes move up by one, as UTF-8 has none of 255, so that 0 can close a segment.
     begins = np.cumsum(sizes + 1) - sizes - 1
     text = np.zeros(len(ids) + sizes.sum(), np.uint8)
     inside = np.ones(len(text), bool)
     inside[begins + sizes] = False
-    text[inside] = _unpack(sent["text"], np.uint8) + np.uint8(1)
+    fresh = b"".join([p for p, copy in zip(parts, copies.tolist(), strict=True) if not copy])
+    text[inside] = np.frombuffer(fresh, np.uint8) + np.uint8(1)
     hits, owner = _repeated(text, ids, begins, sizes)
     starts = places[owner] + hits - begins[owner]
-    whole = _unpack(settled["places"], np.int64)
-    return _joined_runs(np.concatenate([ids[owner], _unpack(settled["ids"], np.int64)]),
-                        np.concatenate([starts, whole]),
-                        np.concatenate([starts + WINDOW, whole + _unpack(settled["sizes"], np.uint8)]))
+    return _joined_runs(np.concatenate([ids[owner], whole_ids]), np.concatenate([starts, whole]),
+                        np.concatenate([starts + WINDOW, whole_ends]))
 
 
 def _per_slice(work: Callable[[pd.DataFrame, int], pd.DataFrame], shards: int) -> Callable:

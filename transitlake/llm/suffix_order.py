@@ -171,22 +171,29 @@ def _leftmost(text: np.ndarray) -> np.ndarray:
     return np.flatnonzero(rising[1:] & ~rising[:-1]) + 1
 
 
+def _with_twin(group: np.ndarray) -> np.ndarray:
+    """Places in a sorted array whose value stands there more than once."""
+    new = np.diff(group, prepend=-1, append=-1) != 0
+    return np.flatnonzero(~(new[1:] & new[:-1]))
+
+
 def _sorted_leftmost(text: np.ndarray, depth: int) -> np.ndarray:
     """The leftmost S suffixes as tuples in order of their first ``depth`` bytes."""
     at = _leftmost(text)
     padded = np.concatenate([text, np.zeros(depth + _WORD, np.uint8)])
     words = np.ndarray(len(padded) - _WORD + 1, ">u8", padded.tobytes(), strides=(1,))
-    order, group = np.arange(len(at)), np.zeros(len(at), np.int64)
-    tied = order.copy()
-    for k in range(0, depth, _WORD):  # each word sorts what is equal up to it
+    key = words[at].astype(np.uint64)
+    order = np.argsort(key)
+    group = np.cumsum(np.diff(key[order], prepend=key[order[:1]]) != 0)
+    tied = _with_twin(group)
+    for k in range(_WORD, depth, _WORD):  # each word sorts what is equal up to it
         rows = order[tied]
         _, rank = np.unique(words[at[rows] + k].astype(np.uint64), return_inverse=True)
         key = group[tied] * len(rows) + rank
         by_key = np.argsort(key)
-        order[tied], key = rows[by_key], key[by_key]
-        new = np.diff(key, prepend=-1) > 0
-        group[tied] = np.cumsum(new) - 1
-        tied = tied[~(new & np.append(new[1:], True))]
+        order[tied] = rows[by_key]
+        group[tied] = np.cumsum(np.diff(key[by_key], prepend=-1) != 0)
+        tied = tied[_with_twin(group[tied])]
     out = np.zeros(len(at), TUPLE)
     out["at"] = at[order]
     pairs, shared = np.arange(1, len(at)), np.zeros(len(at), np.int64)
