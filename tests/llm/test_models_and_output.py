@@ -157,7 +157,7 @@ def test_permutation_reaches_every_slot_once(n):
 
 def test_shards_hold_every_token_in_the_permuted_order(spark):
     ranks = token_shards.default_ranks()
-    encoder = token_shards.WordEncoder(ranks)
+    encoder = token_shards.encoding(ranks)
     texts = [None, "", "two  spaces\n and a\tbreak ", " lead", "it's 12,5% café  \U0001f600", *[prose(k, 60) for k in range(40)]]
     docs = documents(spark, texts).repartition(3)
     shards = token_shards.write_order(docs, ranks, sequence_tokens=64, shard_sequences=8).toPandas()
@@ -168,8 +168,8 @@ def test_shards_hold_every_token_in_the_permuted_order(spark):
     order = np.frombuffer(b"".join(shards.payload), token_shards.TOKEN).reshape(-1, 64)
     stream = order[token_shards.permute(np.arange(len(order)), len(order), 42)].ravel()
     parts = np.split(stream, np.flatnonzero(stream == len(ranks)) + 1)[:len(texts)]
-    assert sorted(encoder.encoding.decode(p[:-1].tolist()) for p in parts) == sorted(t or "" for t in texts)
-    whole = sorted([*encoder.encoding.encode_ordinary(t or ""), len(ranks)] for t in texts)
+    assert sorted(encoder.decode(p[:-1].tolist()) for p in parts) == sorted(t or "" for t in texts)
+    whole = sorted([*encoder.encode_ordinary(t or ""), len(ranks)] for t in texts)
     assert sorted(p.tolist() for p in parts) == whole
     assert set().union(*shards.doc_ids) == set(range(len(texts)))
     assert token_shards.write_order(docs.limit(0), ranks).count() == 0

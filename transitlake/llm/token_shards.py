@@ -41,46 +41,8 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-class WordEncoder(dict):
-    """Token bytes of texts, keeping those of the words met before.
-
-    A piece never reaches over the end of a word into a following space, so
-    words can be encoded apart, each with the space before it.
-    """
-
-    # Words kept; their number bounds the memory of a task.
-    LIMIT = 1_000_000
-
-    def __init__(self, ranks: dict[bytes, int]):
-        super().__init__()
-        self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks,
-                                          special_tokens={})
-        self.opens = np.zeros(len(ranks), bool)
-        self.opens[[rank for token, rank in ranks.items() if token[:1] == b" "]] = True
-
-    def __missing__(self, word: str) -> bytes:
-        return self.whole(" " + word)
-
-    def whole(self, text: str) -> bytes:
-        return array("H", self.encoding.encode_ordinary(text)).tobytes()
-
-    def learn(self, words: set[str]) -> None:
-        """Encode new words of letters in one call; each begins at a token with a space."""
-        if len(self) > self.LIMIT:
-            self.clear()
-        fresh = [w for w in words if w not in self and w.isalpha()]
-        if fresh:
-            ids = np.array(self.encoding.encode_ordinary(" " + " ".join(fresh)), TOKEN)
-            first = np.flatnonzero(self.opens[ids]) * TOKEN.itemsize
-            data = ids.tobytes()
-            ends = [*first[1:].tolist(), len(data)]
-            self.update((w, data[a:b]) for w, a, b in zip(fresh, first.tolist(), ends, strict=True))
-
-    def encode(self, words: list[str]) -> bytes:
-        """A text given as its parts between single spaces."""
-        if any(not w or w[-1].isspace() for w in words[:-1]):  # spaces in a row
-            return self.whole(" ".join(words))
-        return self.whole(words[0]) + b"".join(map(self.__getitem__, words[1:]))
+def encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def tokenize(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -92,14 +54,13 @@ def tokenize(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     end = np.array([len(ranks)], TOKEN).tobytes()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, start = WordEncoder(ranks), 0
+        encoder, start = encoding(ranks), 0
         part = TaskContext.get().partitionId()
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 rows = batch.iloc[at:at + 1000]
-                texts = [(t or "").split(" ") for t in rows["text"]]
-                encoder.learn(set().union(*texts))
-                tokens = [encoder.encode(words) + end for words in texts]
+                tokens = [array("H", encoder.encode_ordinary(t or "")).tobytes() + end
+                          for t in rows["text"]]
                 sizes = np.fromiter(map(len, tokens), np.int64, len(tokens)) // TOKEN.itemsize
                 before = start + np.cumsum(sizes) - sizes
                 start += int(sizes.sum())
@@ -163,7 +124,7 @@ def write_order(docs: DataFrame, ranks: dict[bytes, int], key: int = 42,
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("part", F.coalesce(F.sum("_size").over(earlier), F.lit(0))
                            .alias("_offset"))
-    total = sizes.agg(F.sum("_size")).first()[0] or 0
+    total = tokens.agg(F.sum("n_tokens")).first()[0] or 0
     n = -(-total // sequence_tokens)
 
     @F.pandas_udf("long")
@@ -175,7 +136,8 @@ def write_order(docs: DataFrame, ranks: dict[bytes, int], key: int = 42,
     last = F.floor((begin + F.col("n_tokens") - 1) / sequence_tokens)
     opens = F.col("_sequence") * sequence_tokens
     width = TOKEN.itemsize
-    pieces = (tokens.join(offsets, "part").withColumn("_begin", begin)
+    # One row per input partition, two numbers each: a list the driver holds anyway.
+    pieces = (tokens.join(F.broadcast(offsets), "part").withColumn("_begin", begin)
               .withColumn("_sequence", F.explode(F.sequence(first, last)))
               .withColumn("_from", F.greatest(opens, F.col("_begin")))
               .withColumn("_to", F.least(opens + sequence_tokens, F.col("_begin") + F.col("n_tokens")))
@@ -199,7 +161,12 @@ def write_order(docs: DataFrame, ranks: dict[bytes, int], key: int = 42,
                              "doc_ids": [sorted(rows["doc_id"].dropna().unique().tolist())]})
 
     ids = docs.schema["doc_id"].dataType.simpleString()
-    return pieces.repartitionByRange("shard").groupBy("shard").applyInPandas(
+    # A partition takes a range of consecutive shards; the slots are known, so
+    # Spark need not sample them.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = max(1, -(-n // shard_sequences))
+    ranged = pieces.withColumn("_range", F.floor(F.col("shard") * parts / shards).cast("int"))
+    return ranged.repartitionById(parts, "_range").groupBy("_range", "shard").applyInPandas(
         assemble, "shard long, first_slot long, n_sequences long, payload binary, "
                   f"doc_ids array<{ids}>")
 
