@@ -61,16 +61,3 @@ def test_results_do_not_depend_on_partition_count(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
-
-
-def test_staged_layers_give_the_same_results(spark, sf001):
-    from transitlake.plans import quality, trips
-    from transitlake.plans.layers import STAGE_SETTING
-    plain = (_rows(trips.enriched_trips(spark, sf001)), _rows(quality.model_checks(spark, sf001)))
-    spark.conf.set(STAGE_SETTING, "true")
-    try:
-        staged = (_rows(trips.enriched_trips(spark, sf001)),
-                  _rows(quality.model_checks(spark, sf001)))
-    finally:
-        spark.conf.set(STAGE_SETTING, "false")
-    assert plain == staged

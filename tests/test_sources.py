@@ -12,7 +12,8 @@ from transitlake.contracts import GPS_EVENT, RAW_SCHEMAS, TRIP_RECORD
 from transitlake.sources.bronze import (
     land_bronze_json, landing_columns, read_bronze_json, read_landed_json)
 from transitlake.sources.silver import read_partitioned, write_partitioned
-from transitlake.sources.trips_csv import RECORD_COLUMNS, land_trips_csv, read_trips_csv
+from transitlake.sources.trips_csv import (
+    RECORD_COLUMNS, land_trips_csv, read_trips_csv, select_range, stamp_extract)
 
 
 def _event(i, **kw):
@@ -90,15 +91,16 @@ def test_trip_csv_round_trip(spark, tmp_path):
         ("t2", "Bicicleta ", None, None, "ST-001", None, Decimal("-4.90"), dt.date(2026, 3, 21),
          dt.datetime(2026, 3, 21, 23, 59, 59), dt.datetime(2026, 3, 21, 23, 0), None, None,
          dt.datetime(2026, 3, 25, 0, 0, 0, 1)),
-        ("t3", "onibus", "L001", "STOP-0001", "", "x,y", Decimal("0.00"), dt.date(2026, 3, 22),
+        ("t3", "onibus", "L001", "STOP-0001", "", 'x,"y"\\ ', Decimal("0.00"), dt.date(2026, 3, 22),
          None, None, None, "BUS-000001", None),
         ("t4", "onibus", "L001", "STOP-0001", "STOP-0002", "z", Decimal("1.00"),
          dt.date(2026, 3, 23), None, None, None, None, None),
     ]
-    trips = spark.createDataFrame(rows, TRIP_RECORD)
-    root = str(tmp_path / "bronze")
-    land_trips_csv(trips, root, dt.date(2026, 3, 20), dt.date(2026, 3, 23))
-    back = read_trips_csv(spark, root).select(*RECORD_COLUMNS)
-    assert sorted(map(tuple, back.collect())) == sorted(rows[:3])
-    files = {r._file for r in read_trips_csv(spark, root).collect()}
-    assert all("/ano=2026/mes=03/dia=22/" in f for f in files)
+    trips = select_range(spark.createDataFrame(rows, TRIP_RECORD), dt.date(2026, 3, 20),
+                         dt.date(2026, 3, 23))
+    extract = stamp_extract(trips, dt.date(2026, 3, 24))
+    landed = land_trips_csv(extract, str(tmp_path / "bronze"))
+    back = read_trips_csv(spark, landed)
+    assert sorted(map(tuple, back.select(*RECORD_COLUMNS).collect())) == sorted(rows[:3])
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, extract.collect()))
+    assert [f.name for f in (tmp_path / "bronze/viagens/ano=2026/mes=03").glob("dia=*")] == ["dia=24"]

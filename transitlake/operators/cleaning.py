@@ -64,10 +64,12 @@ def flag_first_copy(df: DataFrame, key: Sequence[Column | str], eligible: Column
     The winner of each key is found by aggregation, which Spark combines on
     the map side, so a key repeated millions of times costs one row per
     partition before the shuffle.  Rows then join their key's winner with a
-    sort-merge join on the typed key columns (the winners grow with the data,
-    so they are never broadcast); an ineligible row carries a hash of its place
-    as an extra key part, so rejects spread evenly instead of meeting in one
-    null-key task, and a hot key is left to the adaptive skew-join split.
+    sort-merge join (the winners grow with the data, so they are never
+    broadcast), and exact copies of a winner are numbered in the partitions of
+    that join, so full rows are shuffled once.  An eligible row has no null in
+    its key; an ineligible one carries a hash of its place as an extra key part,
+    so rejects spread evenly instead of meeting in one null-key task.  A hot key
+    is left to the adaptive skew-join split.
     """
     keys = [F.col(k) if isinstance(k, str) else k for k in key]
     names = [f"_k{i}" for i in range(len(keys))]
@@ -79,17 +81,12 @@ def flag_first_copy(df: DataFrame, key: Sequence[Column | str], eligible: Column
         "_u": F.when(ok, F.lit(0)).otherwise(F.xxhash64(*order)),
     })
     pick = F.max("_rank") if last else F.min("_rank")
-    winners = (df.filter("_ok").groupBy(*names, "_u").agg(pick.alias("_win"))
-               .select(*[F.col(n).alias(f"_w{n}") for n in names], F.col("_u").alias("_wu"),
-                       "_win")
-               .hint("merge"))
+    winners = df.filter("_ok").groupBy(*names, "_u").agg(pick.alias("_win")).hint("merge")
     copies = Window.partitionBy(*names, "_u", *order).orderBy(order[0])
-    cond = [F.col(n).eqNullSafe(F.col(f"_w{n}")) for n in names] + [F.col("_u") == F.col("_wu")]
-    return (df.withColumn("_copy", F.row_number().over(copies)).join(winners, cond, "left")
+    return (df.join(winners, [*names, "_u"], "left").withColumn("_copy", F.row_number().over(copies))
             .withColumn(flag, F.col("_ok") & (F.col("_copy") == 1)
                         & F.coalesce(F.col("_rank") == F.col("_win"), F.lit(False)))
-            .drop(*names, *[f"_w{n}" for n in names], "_wu", "_u", "_rank", "_win", "_ok",
-                  "_copy"))
+            .drop(*names, "_u", "_rank", "_win", "_ok", "_copy"))
 
 
 def invalid_coordinates(lat: str = "lat", lon: str = "lon", require: bool = False) -> Column:

@@ -10,13 +10,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from transitlake.contracts import TRIP_FIELDS, TRIP_MODES, TRIPS_SOURCE
+from transitlake.contracts import TRIP_FIELDS, TRIP_MODES, TRIP_RECORD, TRIPS_SOURCE
 from transitlake.functions import day_type, percent, weekday_number
 from transitlake.operators.cleaning import REJECT, add_lineage, first_failure, flag_first_copy
 
 RECORD_COLUMNS = tuple(n for n, _ in TRIP_FIELDS)
 SILVER_COLUMNS = (*RECORD_COLUMNS, "arrival_before_departure", "_processed_at", "_source")
+SILVER_SCHEMA = T.StructType([
+    *TRIP_RECORD.fields, T.StructField("arrival_before_departure", T.BooleanType()),
+    T.StructField("_processed_at", T.TimestampType()), T.StructField("_source", T.StringType())])
 SUPERSEDED = "superseded"
 ON_TIME_MINUTES = 5.0
 

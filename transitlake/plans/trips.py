@@ -6,13 +6,16 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transitlake.operators import dimensions, reports, trips
 from transitlake.plans.layers import CALENDAR_END, CALENDAR_START, Layers
+from transitlake.plans.merge import TRIPS_FEED, merge_rows
 from transitlake.session import fresh_dir
-from transitlake.sources.silver import empty_partitions, read_partitioned, write_partitioned
-from transitlake.sources.staging import stage_table
-from transitlake.sources.trips_csv import RECORD_COLUMNS, land_trips_csv, read_trips_csv
+from transitlake.sources.intake import list_files
+from transitlake.sources.silver import read_partitioned
+from transitlake.sources.trips_csv import (
+    RECORD_COLUMNS, land_trips_csv, read_trips_csv, select_range)
 
 # Default range of the incremental extract: the local days the data covers.
 EXTRACT_SINCE = date(2026, 3, 16)
@@ -23,76 +26,74 @@ REPORT_AS_OF = date(2026, 4, 13)
 
 
 def upsert_trips(spark: SparkSession, extract: DataFrame, silver_path: str,
-                 quarantine_path: str, now: datetime) -> DataFrame:
-    """Merge an extract into the Silver trip table at ``silver_path``.
-
-    Only the trip dates touched by the merge are rewritten (dynamic
-    partition overwrite): dates of the trips' previous Silver versions and
-    of their new versions.  The merged rows are staged in the shared
-    folder before the write, so the table can be read and replaced in one
-    job.  Rerunning the
-    same extract gives the same table.
+                 versions_path: str, now: datetime) -> DataFrame:
+    """Merge an extract into the Silver trip table at ``silver_path`` and return it.
+
+    Only the trip dates touched by the merge are rewritten.  Merging an extract
+    again, even after later ones, changes nothing.  Rejected trips are the
+    rejected ones among the current versions in ``versions_path``.
     """
-    tagged = stage_table(trips.tag_trips(extract), "tagged_trips")
-    fresh = trips.silver_trips(tagged, now)
-    try:
-        current = spark.read.schema(fresh.schema).parquet(silver_path).select(*fresh.columns)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        current = None
-    emptied: list[str] = []
-    if current is None:
-        merged = fresh
-    else:
-        touched = tagged.select("trip_id").distinct()
-        old_dates = current.join(touched, "trip_id", "left_semi").select("trip_date")
-        dates = old_dates.unionByName(fresh.select("trip_date")).distinct()
-        kept = (current.join(dates, "trip_date", "left_semi")
-                .join(touched, "trip_id", "left_anti"))
-        merged = stage_table(kept.unionByName(fresh), "merged_trips")
-        present = {r["trip_date"] for r in merged.select("trip_date").distinct().collect()}
-        emptied = [r["trip_date"].isoformat() for r in old_dates.distinct().collect()
-                   if r["trip_date"] not in present]
-    write_partitioned(merged, silver_path, by="trip_date")
-    empty_partitions(spark, silver_path, fresh.schema, emptied, by="trip_date")
-    _add_quarantined(trips.trip_quarantine(tagged), quarantine_path)
-    return read_partitioned(spark, silver_path, fresh.schema, fresh.columns)
-
-
-def _add_quarantined(rejected: DataFrame, path: str) -> None:
-    """Append rejected rows that are not in the quarantine yet, so that a rerun
-    of the same extract leaves it as it was."""
-    rejected.limit(0).write.mode("append").parquet(path)
-    known = rejected.sparkSession.read.schema(rejected.schema).parquet(path).select(
-        "_file", "_pos").distinct()
-    fresh = stage_table(rejected.join(known, ["_file", "_pos"], "left_anti")
-                        .select(*rejected.columns), "quarantined_trips")
-    fresh.write.mode("append").parquet(path)
+    merge_rows(TRIPS_FEED, extract, lambda t: trips.silver_trips(t, now), silver_path,
+               versions_path)
+    return read_trips_silver(spark, silver_path)
+
+
+def read_trips_silver(spark: SparkSession, path: str) -> DataFrame:
+    """The Silver trip table."""
+    return read_partitioned(spark, path, trips.SILVER_SCHEMA, trips.SILVER_COLUMNS)
 
 
 def trips_upsert_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge all trip extracts into a new Silver trip table and return it."""
+    """Merge all trip extracts, from landed CSV, into a new Silver trip table and return it."""
     layers = Layers(spark, tables_dir)
     area = fresh_dir(spark, "trips_upsert_silver")
-    return upsert_trips(spark, layers.raw("trips"), f"{area}/silver/viagens",
-                        f"{area}/quarantine/viagens", layers.now)
+    landed = land_trips_csv(layers.raw("trips"), f"{area}/bronze")
+    return upsert_trips(spark, read_trips_csv(spark, landed), f"{area}/silver/viagens",
+                        f"{area}/silver/_versoes/viagens", layers.now)
+
+
+DAILY_LOAD = ("data_extracao date, linhas bigint, novas bigint, atualizadas bigint, "
+              "removidas bigint, total_silver bigint")
+
+
+def load_daily_extracts(spark: SparkSession, bronze: str, silver_path: str, versions_path: str,
+                        now: datetime) -> DataFrame:
+    """Merge the landed extracts one date after the other; one row per date.
+
+    ``novas``, ``atualizadas`` and ``removidas`` count the trips that a load
+    added to the Silver table, gave other values and took out because their
+    latest version is invalid.
+    """
+    files = list_files(spark, f"{bronze}/viagens", "csv").groupBy("landed").agg(
+        F.collect_list("path").alias("paths")).orderBy("landed").collect()
+    total = read_trips_silver(spark, silver_path).count()
+    rows = []
+    for day, paths in files:
+        load = merge_rows(TRIPS_FEED, read_trips_csv(spark, paths),
+                          lambda t: trips.silver_trips(t, now), silver_path, versions_path,
+                          count_changes=True)
+        total += load.added - load.removed
+        rows.append((day, load.rows, load.added, load.changed, load.removed, total))
+    return spark.createDataFrame(rows, DAILY_LOAD)
+
+
+def trips_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the trip extracts into Silver one day at a time and report each load's changes."""
+    layers = Layers(spark, tables_dir)
+    area = fresh_dir(spark, "trips_daily_load")
+    land_trips_csv(layers.raw("trips"), f"{area}/bronze")
+    return load_daily_extracts(spark, f"{area}/bronze", f"{area}/silver/viagens",
+                               f"{area}/silver/_versoes/viagens", layers.now)
 
 
 def trips_incremental_extract(spark: SparkSession, tables_dir: str,
                               since: date = EXTRACT_SINCE,
                               until: date = EXTRACT_UNTIL) -> DataFrame:
-    """Land daily CSV extracts of [since, until) and read them back."""
+    """Land the trips of [since, until) as CSV under their extract dates and read them back."""
     layers = Layers(spark, tables_dir)
-    root = fresh_dir(spark, "trips_extract")
-    days = layers.raw("trips").select(*RECORD_COLUMNS)
-    land_trips_csv_by_day(days, root, since, until)
-    return read_trips_csv(spark, root).select(*RECORD_COLUMNS)
-
-
-def land_trips_csv_by_day(trips_df: DataFrame, root: str, since: date, until: date) -> str:
-    """One daily extract per trip date of [since, until), each in its day folder."""
-    return land_trips_csv(trips_df, root, since, until, by_trip_date=True)
+    landed = land_trips_csv(select_range(layers.raw("trips"), since, until),
+                            fresh_dir(spark, "trips_extract"))
+    return read_trips_csv(spark, landed).select(*RECORD_COLUMNS)
 
 
 def trip_schedule_delay(spark: SparkSession, tables_dir: str) -> DataFrame:

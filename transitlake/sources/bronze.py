@@ -81,13 +81,49 @@ def _typed(rows: DataFrame, schema: T.StructType) -> DataFrame:
 
 def _decode_arrays(raw: DataFrame, schema: T.StructType) -> DataFrame:
     """Whole-file text (``_file``, ``value``) to one row per event."""
-    text_schema = _as_text(schema)
+    events = _events(_as_text(schema))
+    return _typed(raw.select("_file", F.posexplode(events).alias("_pos", "_e")), schema)
+
+
+def _events(text_schema: T.StructType) -> Column:
+    """The events in ``value``, the text of a file with a JSON array or object."""
     body = F.trim(F.col("value"))
     events = F.when(body.startswith("["), F.from_json(body, T.ArrayType(text_schema))) \
         .otherwise(F.array(F.from_json(body, text_schema)))
     # A file that does not decode becomes one all-null event.
-    events = F.coalesce(events, F.array(F.lit(None).cast(text_schema)))
-    return _typed(raw.select("_file", F.posexplode(events).alias("_pos", "_e")), schema)
+    return F.coalesce(events, F.array(F.lit(None).cast(text_schema)))
+
+
+def read_event_files(spark: SparkSession, paths: Sequence[str], schema: T.StructType) -> DataFrame:
+    """Events of the named files, with ``_file``, ``_pos`` and ``_origin`` (the file read).
+
+    Files that Spark landed (``part-...``) hold one event a line; any other is a
+    feed's file with one JSON array or object.  An event's own ``_file`` and
+    ``_pos`` count; without them they are the file read and the index in it.
+    """
+    own = T.StructType([*schema.fields, T.StructField("_file", T.StringType()),
+                        T.StructField("_pos", T.LongType())])
+    text = _as_text(own)
+    lines, feeds = [], []
+    for path in paths:
+        (lines if path.rsplit("/", 1)[-1].startswith("part-") else feeds).append(path)
+    origin = F.col("_metadata.file_path").alias("_origin")
+    parts = []
+    if lines:
+        parts.append(spark.read.schema(text).json(lines).select(
+            origin, F.lit(None).cast("int").alias("_index"), F.struct(*text.names).alias("_e")))
+    if feeds:
+        whole = spark.read.option("wholetext", True).text(feeds).select(origin, "value")
+        parts.append(whole.select("_origin", F.posexplode(_events(text)).alias("_index", "_e")))
+    if not parts:
+        return spark.createDataFrame([], T.StructType([*own.fields,
+                                                       T.StructField("_origin", T.StringType())]))
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return rows.select(*[_cast_field(F.col("_e")[f.name], f.dataType).alias(f.name)
+                         for f in schema.fields],
+                       F.coalesce("_e._file", "_origin").alias("_file"),
+                       F.coalesce(F.col("_e._pos").try_cast("long"), "_index").alias("_pos"),
+                       "_origin")
 
 
 def read_bronze_stream(spark: SparkSession, root: str, schema: T.StructType,

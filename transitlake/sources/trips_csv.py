@@ -1,25 +1,31 @@
 """Daily trip extracts landed as CSV in the Bronze area.
 
-An extract covers a half-open range of trip dates; the date filter is
-applied to the source scan (Parquet here, a pushed predicate for JDBC), and
-each day lands under ``viagens/ano=/mes=/dia=`` of the extract date.
+An extract covers a half-open range of trip dates; the date filter is applied to
+the source scan (Parquet here, a pushed predicate for JDBC).  Each row lands under
+``viagens/ano=/mes=/dia=`` of its extract's date, with ``_file`` (the extract) and
+``_pos`` (its place there), which tell the versions of a trip apart.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.contracts import TRIP_FIELDS, TRIP_RECORD
+from transitlake.contracts import RAW_SCHEMAS, TRIP_FIELDS
+from transitlake.sources.bronze import landing_columns
 
 RECORD_COLUMNS = tuple(n for n, _ in TRIP_FIELDS)
+COLUMNS = (*RECORD_COLUMNS, "_file", "_pos")
 _CSV_OPTIONS = {
     "header": "true",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
     "dateFormat": "yyyy-MM-dd",
     "nullValue": "",
+    # A quote inside a value is doubled, so that a backslash stays as it is.
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -30,26 +36,21 @@ def select_range(trips: DataFrame, since: date, until: date) -> DataFrame:
     return trips.filter((F.col("trip_date") >= F.lit(since)) & (F.col("trip_date") < F.lit(until)))
 
 
-def land_trips_csv(trips: DataFrame, root: str, since: date, until: date,
-                   extract_date: date | None = None, by_trip_date: bool = False) -> str:
-    """Append an extract of [since, until) as CSV with a header.
+def stamp_extract(trips: DataFrame, day: date) -> DataFrame:
+    """Mark rows read from the operational database as the extract of ``day``."""
+    name = f"viagens/ano={day:%Y}/mes={day:%m}/dia={day:%d}/trips_{day:%Y%m%d}_f00.csv"
+    return trips.withColumns({"_file": F.lit(name), "_pos": F.monotonically_increasing_id()})
 
-    The files land under the folders of ``extract_date`` (default: the last
-    day of the range), or with ``by_trip_date`` as one daily extract per
-    trip date, in append mode so earlier extracts stay.
+
+def land_trips_csv(trips: DataFrame, root: str) -> str:
+    """Append extracted trips as CSV with a header, under their extracts' dates.
+
+    ``trips`` carries ``_file``, whose folders name the extract's date.
     """
     target = f"{root.rstrip('/')}/viagens"
-    if by_trip_date:
-        folders = {"ano": F.date_format("trip_date", "yyyy"),
-                   "mes": F.date_format("trip_date", "MM"),
-                   "dia": F.date_format("trip_date", "dd")}
-    else:
-        day = extract_date or date.fromordinal(until.toordinal() - 1)
-        folders = {"ano": F.lit(f"{day.year:04d}"), "mes": F.lit(f"{day.month:02d}"),
-                   "dia": F.lit(f"{day.day:02d}")}
-    (select_range(trips, since, until).select(*RECORD_COLUMNS)
-     .withColumns(folders).hint("rebalance", "ano", "mes", "dia")
-     .write.mode("append").options(**_CSV_OPTIONS).partitionBy("ano", "mes", "dia").csv(target))
+    keys = ("ano", "mes", "dia")
+    (trips.select(*COLUMNS, *landing_columns("_file", keys)).hint("rebalance", *keys)
+     .write.mode("append").options(**_CSV_OPTIONS).partitionBy(*keys).csv(target))
     return target
 
 
@@ -58,20 +59,16 @@ def land_trips_csv(trips: DataFrame, root: str, since: date, until: date,
 _EMPTY_MARK = "\u0000"
 
 
-def read_trips_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Read landed trip extracts with the trip table's explicit schema.
-
-    Adds ``_file`` from the object path; positions within a file are not
-    needed because one extract holds one version of a trip.
-    """
-    df = (spark.read.schema(TRIP_RECORD).options(**_CSV_OPTIONS)
+def read_trips_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Read landed trip extracts, files or folders, with their explicit schema."""
+    schema = RAW_SCHEMAS["trips"]
+    df = (spark.read.schema(schema).options(**_CSV_OPTIONS)
           .option("emptyValue", _EMPTY_MARK).option("multiLine", "true")
           .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
-          .csv(f"{root.rstrip('/')}/viagens"))
-    text = {f.name for f in TRIP_RECORD.fields if f.dataType.typeName() == "string"}
+          .csv(paths if isinstance(paths, str) else list(paths)))
+    text = {f.name for f in schema.fields if f.dataType.typeName() == "string"}
     return df.select(*[F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c)
-                       if c in text else F.col(c) for c in df.columns],
-                     F.col("_metadata.file_path").alias("_file"))
+                       if c in text else F.col(c) for c in COLUMNS])
 
 
 def read_trips_jdbc(spark: SparkSession, url: str, table: str, since: date, until: date,
@@ -82,7 +79,7 @@ def read_trips_jdbc(spark: SparkSession, url: str, table: str, since: date, unti
     The date range is pushed to the database as a filter, and the read is
     split into ``partitions`` parallel range queries on ``trip_date`` (the
     table's date index serves each).  The result has the trip table's
-    columns and can be landed with :func:`land_trips_csv`.
+    columns; :func:`stamp_extract` makes it an extract that can be landed.
     """
     reader = (spark.read.format("jdbc").option("url", url).option("dbtable", table)
               .option("partitionColumn", "trip_date")
