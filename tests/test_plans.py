@@ -8,6 +8,7 @@ import io
 
 import pytest
 
+from transitlake.operators import reports
 from transitlake.plans import bikes, cleaning, marts, quality, trips, weather
 from transitlake.plans.layers import Layers
 
@@ -19,8 +20,21 @@ def plan_of(df) -> str:
     return buf.getvalue()
 
 
-LAZY_JOBS = [marts.daily_line_kpi, marts.hourly_station_demand, marts.demand_heatmap,
-             trips.daily_trip_otp, trips.monthly_regulatory_report, trips.enriched_trips,
+def kpi(spark, tables_dir):
+    return Layers(spark, tables_dir).kpi
+
+
+def demand(spark, tables_dir):
+    return Layers(spark, tables_dir).demand
+
+
+def monthly_report(spark, tables_dir):
+    layers = Layers(spark, tables_dir)
+    return reports.monthly_regulatory_report(layers.trip_delays, layers.revenue, layers.kpi)
+
+
+LAZY_JOBS = [kpi, demand, marts.demand_heatmap,
+             trips.daily_trip_otp, monthly_report, trips.enriched_trips,
              bikes.bike_station_availability, bikes.bike_rebalancing_score,
              weather.weather_delay_impact, quality.model_checks, quality.referential_integrity,
              cleaning.gps_negative_speed_policy]
@@ -34,7 +48,7 @@ def test_no_python_evaluation(spark, sf0001, job):
 
 
 def test_kpi_scan_reads_only_needed_columns(spark, sf0001):
-    plan = plan_of(marts.daily_line_kpi(spark, sf0001))
+    plan = plan_of(kpi(spark, sf0001))
     scan = [ln for ln in plan.splitlines() if ln.startswith("ReadSchema") and "vehicle_id" in ln
             and "speed_kmh" in ln][0]
     for unused in ("engine_on", "door_open", "schema_version", "direction"):
@@ -93,3 +107,10 @@ def test_silver_date_filter_prunes_partitions(spark, sf0001, tmp_path):
     df = read_partitioned(spark, path, silver.schema, silver.columns).filter(F.col("data") == day)
     scan = [ln for ln in plan_of(df).splitlines() if ln.startswith("PartitionFilters")]
     assert scan and "data" in scan[0] and "2026-03-20" in scan[0]
+
+
+def test_dedup_shuffles_whole_rows_once(spark, sf0001):
+    plan = plan_of(Layers(spark, sf0001).gps_tagged)
+    nodes = plan.split("\n\n")
+    shuffles = [n for n in nodes if ") Exchange" in n.split("\n")[0] and "Arguments: hash" in n]
+    assert len(shuffles) == 2 and sum("engine_on" in n for n in shuffles) == 1

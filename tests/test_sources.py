@@ -27,7 +27,7 @@ def _event(i, **kw):
 def test_read_bronze_array_layout(spark, tmp_path):
     deep = tmp_path / "gps_onibus" / "ano=2026" / "mes=04" / "dia=27" / "hora=10"
     deep.mkdir(parents=True)
-    (deep / "a.json").write_text(json.dumps([_event(1), _event(2, occupancy_pct=77.0)]))
+    (deep / "a.json").write_text(json.dumps([_event(1), _event(2, occupancy_pct=77.0)], indent=2))
     (deep / "b.json").write_text(json.dumps(_event(3)))
     (deep / "c.json").write_text("[]")
     (deep / "d.json").write_text('[{"vehicle_id": "BUS-0004", "lat": ')  # truncated on purpose

@@ -64,7 +64,15 @@ def clean_to_silver(spark: SparkSession, tagged: DataFrame,
     dates = tuple(sorted(row.pop("_dates")))
     counters = row
     counters["duracao_s"] = float(time.monotonic() - started)
-    return CleaningOutput(silver_path, quarantine_path, counters, dates)
+    out = CleaningOutput(silver_path, quarantine_path, counters, dates)
+    metrics_frame(spark, [out]).coalesce(1).write.mode("append").json(metrics_path(silver_path))
+    return out
+
+
+def metrics_path(silver_path: str) -> str:
+    """Where the counters of the runs that wrote a Silver table are kept."""
+    root, _, table = silver_path.rpartition("/")
+    return f"{root}/_metricas/{table}"
 
 
 def clean_gps_source(layers: Layers, silver_root: str, quarantine_root: str) -> CleaningOutput:

@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from transitlake.contracts import BIKE_EVENT, GPS_EVENT, TAP_EVENT, WEATHER_EVENT
+from transitlake.functions import parse_instant
 from transitlake.operators import bikes, dimensions, gps, reports, taps, trips, weather
 from transitlake.plans.layers import Layers
 from transitlake.plans.merge import (
     BIKES_FEED, DAY, GPS_FEED, TAPS_FEED, TRIPS_FEED, Feed, Merged, merge_rows)
-from transitlake.plans.runs import demand_order, kpi_order
-from transitlake.plans.trips import FLEET_AS_OF, read_trips_silver
-from transitlake.functions import parse_instant
+from transitlake.plans.marts import DEMAND_TABLE, KPI_TABLE, demand_order, kpi_order
+from transitlake.plans.trips import FLEET_AS_OF, REPORT_TABLE, read_trips_silver, report_order
 from transitlake.session import fresh_dir
 from transitlake.sources.bronze import land_bronze_json, landing_columns, read_event_files
 from transitlake.sources.gold import publish, write_version
@@ -193,10 +193,10 @@ def gold_tables() -> dict[str, GoldTable]:
             s.raw("vehicles"), s.trips_silver, FLEET_AS_OF)),
         "dim_paradas": GoldTable(lambda s: s.stop_dimension),
         "dim_calendario": GoldTable(lambda s: s.calendar()),
-        "agg_demanda_por_hora": GoldTable(lambda s: s.demand, demand_order()),
-        "kpi_operacional_diario": GoldTable(lambda s: s.kpi, kpi_order()),
-        "rpt_regulatorio_mensal": GoldTable(lambda s: reports.monthly_regulatory_report(
-            s.trip_delays, s.revenue, s.kpi), [F.col("mes").desc(), F.col("modal")]),
+        DEMAND_TABLE: GoldTable(lambda s: s.demand, demand_order()),
+        KPI_TABLE: GoldTable(lambda s: s.kpi, kpi_order()),
+        REPORT_TABLE: GoldTable(lambda s: reports.monthly_regulatory_report(
+            s.trip_delays, s.revenue, s.kpi), report_order()),
     }
 
 

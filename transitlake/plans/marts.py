@@ -3,9 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transitlake.operators import demand, fleet, reports
 from transitlake.plans.layers import Layers
+from transitlake.session import fresh_dir
+from transitlake.sources.gold import rebuild
+
+# Names of the two Gold marts.
+KPI_TABLE = "kpi_operacional_diario"
+DEMAND_TABLE = "agg_demanda_por_hora"
+
+
+def kpi_order() -> list:
+    """Reader order of the KPI mart: newest day first, then line."""
+    return [F.col("data").desc(), F.col("linha").asc_nulls_last(),
+            F.col("tipo_veiculo").asc_nulls_last()]
+
+
+def demand_order() -> list:
+    """Reader order of the demand mart: newest day first, then station and hour."""
+    return [F.col("data").desc(), F.col("estacao").asc_nulls_last(), F.col("hora_do_dia").asc()]
 
 
 def gps_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,8 +42,9 @@ def vehicle_day_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_line_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The daily operational KPI mart per day, line and vehicle type."""
-    return Layers(spark, tables_dir).kpi
+    """Rebuild the daily operational KPI mart per day, line and vehicle type."""
+    return rebuild(Layers(spark, tables_dir).kpi, fresh_dir(spark, "daily_line_kpi"), KPI_TABLE,
+                   kpi_order())
 
 
 def line_day_excluded_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,8 +68,9 @@ def passengers_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_station_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The hourly demand mart per station, day and hour."""
-    return Layers(spark, tables_dir).demand
+    """Rebuild the hourly demand mart per station, day and hour."""
+    return rebuild(Layers(spark, tables_dir).demand, fresh_dir(spark, "hourly_station_demand"),
+                   DEMAND_TABLE, demand_order())
 
 
 def station_hour_unique_cards(spark: SparkSession, tables_dir: str) -> DataFrame:

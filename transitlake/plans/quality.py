@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from transitlake.operators import quality
 from transitlake.plans.layers import Layers
+from transitlake.plans.marts import DEMAND_TABLE, KPI_TABLE
 
 # Default period checked for missing Bronze partitions (UTC, half-open).
 PARTITIONS_START = datetime(2026, 3, 16, tzinfo=timezone.utc)
 PARTITIONS_END = datetime(2026, 4, 13, tzinfo=timezone.utc)
 
-KPI_TABLE = "kpi_operacional_diario"
-DEMAND_TABLE = "agg_demanda_por_hora"
 
 
 def check_models(layers: Layers, kpi: DataFrame | None = None,

@@ -18,25 +18,12 @@ from transitlake.operators.quality import run_checks
 from transitlake.plans.cleaning import (
     clean_gps_source, clean_taps_source, clean_to_silver, metrics_frame)
 from transitlake.plans.layers import Layers
-from transitlake.plans.quality import DEMAND_TABLE, KPI_TABLE
+from transitlake.plans.marts import DEMAND_TABLE, KPI_TABLE, demand_order, kpi_order
 from transitlake.session import fresh_dir
 from transitlake.sources.bronze import land_bronze_json, landing_columns, read_landed_json
 from transitlake.sources.gold import gold_catalog, publish, published_location, write_version
 from transitlake.sources.silver import empty_partitions, read_partitioned
 
-
-
-def kpi_order() -> list:
-    """Reader order of the KPI mart: newest day first, then line."""
-    return [F.col("data").desc(), F.col("linha").asc_nulls_last(),
-            F.col("tipo_veiculo").asc_nulls_last()]
-
-
-def demand_order() -> list:
-    """Reader order of the demand mart: newest day first, then station and hour."""
-    return [F.col("data").desc(), F.col("estacao").asc_nulls_last(), F.col("hora_do_dia").asc()]
-
-
 # Default day of the incremental run and dates of the reprocessing job.
 PREVIOUS_DAY = date(2026, 4, 12)
 REPROCESS_DATES = (date(2026, 3, 16), date(2026, 4, 12))

@@ -12,6 +12,7 @@ from transitlake.operators import dimensions, reports, trips
 from transitlake.plans.layers import CALENDAR_END, CALENDAR_START, Layers
 from transitlake.plans.merge import TRIPS_FEED, merge_rows
 from transitlake.session import fresh_dir
+from transitlake.sources.gold import rebuild
 from transitlake.sources.intake import list_files
 from transitlake.sources.silver import read_partitioned
 from transitlake.sources.trips_csv import (
@@ -23,6 +24,12 @@ EXTRACT_UNTIL = date(2026, 4, 13)
 # Default reference dates of the fleet status and of the worst-lines report.
 FLEET_AS_OF = date(2026, 4, 12)
 REPORT_AS_OF = date(2026, 4, 13)
+REPORT_TABLE = "rpt_regulatorio_mensal"
+
+
+def report_order() -> list:
+    """Reader order of the monthly report: newest month first, then mode."""
+    return [F.col("mes").desc(), F.col("modal")]
 
 
 def upsert_trips(spark: SparkSession, extract: DataFrame, silver_path: str,
@@ -139,9 +146,10 @@ def worst_otp_lines(spark: SparkSession, tables_dir: str,
 
 
 def monthly_regulatory_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly report per mode for the regulator."""
+    """Produce the monthly report per mode for the regulator."""
     layers = Layers(spark, tables_dir, stage=("trips_silver",))
-    return reports.monthly_regulatory_report(layers.trip_delays, layers.revenue, layers.kpi)
+    report = reports.monthly_regulatory_report(layers.trip_delays, layers.revenue, layers.kpi)
+    return rebuild(report, fresh_dir(spark, REPORT_TABLE), REPORT_TABLE, report_order())
 
 
 def fleet_status_dimension(spark: SparkSession, tables_dir: str,

@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transitlake.plans import bikes, cleaning, marts, quality, runs, service, trips, weather
+from transitlake.plans import bikes, cleaning, lake, marts, quality, runs, service, trips, weather
 from transitlake.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -20,6 +20,9 @@ JOBS: dict[str, Job] = {
     "taps_silver": cleaning.taps_silver,
     "bikes_silver": cleaning.bikes_silver,
     "trips_upsert_silver": trips.trips_upsert_silver,
+    "trips_daily_load": trips.trips_daily_load,
+    "city_lake_build": lake.city_lake_build,
+    "city_lake_nightly_update": lake.city_lake_nightly_update,
     "gps_quarantine": cleaning.gps_quarantine,
     "taps_quarantine": cleaning.taps_quarantine,
     "cleaning_run_metrics": cleaning.cleaning_run_metrics,

@@ -48,8 +48,8 @@ def read_bronze_json(spark: SparkSession, root: str, schema: T.StructType,
     text_schema = _as_text(schema)
     try:
         if layout == "array":
-            raw = (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-                   .option("pathGlobFilter", "*.json").text(root)
+            raw = (spark.read.option("recursiveFileLookup", True)
+                   .option("pathGlobFilter", "*.json").text(root, wholetext=True)
                    .select(F.col("_metadata.file_path").alias("_file"), "value"))
         elif layout == "lines":
             raw = (spark.read.option("recursiveFileLookup", True)
@@ -113,7 +113,7 @@ def read_event_files(spark: SparkSession, paths: Sequence[str], schema: T.Struct
         parts.append(spark.read.schema(text).json(lines).select(
             origin, F.lit(None).cast("int").alias("_index"), F.struct(*text.names).alias("_e")))
     if feeds:
-        whole = spark.read.option("wholetext", True).text(feeds).select(origin, "value")
+        whole = spark.read.text(feeds, wholetext=True).select(origin, "value")
         parts.append(whole.select("_origin", F.posexplode(_events(text)).alias("_index", "_e")))
     if not parts:
         return spark.createDataFrame([], T.StructType([*own.fields,
@@ -140,7 +140,7 @@ def read_bronze_stream(spark: SparkSession, root: str, schema: T.StructType,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if layout == "array":
-        raw = reader.option("wholetext", "true").text(root) \
+        raw = reader.text(root, wholetext=True) \
             .select(F.col("_metadata.file_path").alias("_file"), "value")
         return _decode_arrays(raw, schema)
     if layout != "lines":

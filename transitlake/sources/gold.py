@@ -39,6 +39,13 @@ def write_version(df: DataFrame, gold_root: str, table: str,
     return path
 
 
+def rebuild(df: DataFrame, gold_root: str, table: str, order: Sequence[Column | str] = ()
+            ) -> DataFrame:
+    """Write ``df`` as a new version of a mart, in order, and return the rows read back."""
+    path = write_version(df, gold_root, table, order)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def published_location(spark: SparkSession, table: str) -> str | None:
     """Folder the catalog table of a mart points at, or None if unpublished."""
     if not spark.catalog.tableExists(_checked(table)):
