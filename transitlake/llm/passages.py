@@ -34,6 +34,7 @@ _PLACE_BITS = np.uint64(32)
 # What travels to a shard; rows without a last column are settled and pass through.
 _HASHES = "shard int, ids binary, places binary, hashes binary"
 _SEGMENTS = "shard int, ids binary, places binary, sizes binary, text binary"
+_SHARED = "group int, ids binary, places binary"
 _NUMBERS = "_id long, _tag int, numbers binary"
 _RUNS = "_id long, _tag int, run_start long, run_end long"
 # Stands for a null id.
@@ -100,14 +101,21 @@ def _by_shard(shard: np.ndarray) -> list[np.ndarray]:
     return np.split(order, np.flatnonzero(np.diff(shard[order])) + 1) if len(order) else []
 
 
-def _pack(*columns: np.ndarray | bytes) -> list[bytes]:
-    return [zlib.compress(c if isinstance(c, bytes) else c.tobytes(), 1) for c in columns]
+def _pack(ids: np.ndarray, *columns: np.ndarray | bytes) -> list[bytes]:
+    """Columns as compressed bytes; ids as differences, which are small where sorted."""
+    return [zlib.compress(c if isinstance(c, bytes) else c.tobytes(), 1)
+            for c in (np.diff(ids, prepend=0), *columns)]
 
 
 def _unpack(packed: pd.Series, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(map(zlib.decompress, packed)), kind)
 
 
+def _unpack_ids(packed: pd.Series) -> np.ndarray:
+    parts = [np.frombuffer(zlib.decompress(p), np.int64).cumsum() for p in packed]
+    return np.concatenate(parts) if parts else np.zeros(0, np.int64)
+
+
 def _shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes * _MIX) >> np.uint64(33)).astype(np.int64) % shards
 
@@ -134,21 +142,34 @@ def _send_hashes(rows: pd.DataFrame, shards: int) -> pd.DataFrame:
     out = []
     for part in _by_shard(_shard_of(hashes[sent], shards)):
         k = sent[part]
-        out.append([_shard_of(hashes[k[:1]], shards)[0], *_pack(ids[k], places[k], hashes[k])])
+        # A shard's few hashes need no more than 32 bits; a chance hit only costs work.
+        out.append([_shard_of(hashes[k[:1]], shards)[0],
+                    *_pack(ids[k], places[k], hashes[k].astype(np.uint32))])
     if settled.any():
         out.append([ids[0] % shards, *_pack(ids[settled], places[settled]), None])
     return pd.DataFrame(out, columns=["shard", "ids", "places", "hashes"])
 
 
 def _find_shared(rows: pd.DataFrame) -> pd.DataFrame:
-    """Numbers of the segments whose gram two documents have, by document."""
+    """The segments whose gram two documents have, packed by group of documents."""
     hashed = rows[rows["hashes"].notna()]
-    ids, places = _unpack(hashed["ids"], np.int64), _unpack(hashed["places"], np.int64)
-    same = pd.Series(ids).groupby(_unpack(hashed["hashes"], np.uint64))
+    ids, places = _unpack_ids(hashed["ids"]), _unpack(hashed["places"], np.int64)
+    same = pd.Series(ids).groupby(_unpack(hashed["hashes"], np.uint32))
     shared = (same.transform("min") != same.transform("max")).to_numpy()
     settled = rows[rows["hashes"].isna()]
-    ids = np.concatenate([ids[shared], _unpack(settled["ids"], np.int64)])
+    ids = np.concatenate([ids[shared], _unpack_ids(settled["ids"])])
     places = np.concatenate([places[shared], _unpack(settled["places"], np.int64)])
+    order = np.argsort(ids, kind="stable")
+    ids, places = ids[order], places[order]
+    groups = int(rows["groups"].iloc[0])
+    parts = _by_shard(_shard_of(ids.astype(np.uint64), groups))
+    out = [[_shard_of(ids[k[:1]].astype(np.uint64), groups)[0], *_pack(ids[k], places[k])] for k in parts]
+    return pd.DataFrame(out, columns=["group", "ids", "places"])
+
+
+def _by_document(rows: pd.DataFrame) -> pd.DataFrame:
+    """Numbers of the shared segments of each document of a group."""
+    ids, places = _unpack_ids(rows["ids"]), _unpack(rows["places"], np.int64)
     order = np.lexsort((places, ids))
     ids, tags, numbers = ids[order], places[order] >> _TAG_AT, places[order].astype(np.int32)
     first = np.flatnonzero((np.diff(ids, prepend=0) != 0) | (np.diff(tags, prepend=-1) != 0))
@@ -176,7 +197,7 @@ def _send_segments(rows: pd.DataFrame, shards: int) -> pd.DataFrame:
     texts = rows["text"].tolist()
     owner, start, size, hashes = segments(texts)
     first = np.searchsorted(owner, np.arange(len(texts)))
-    chosen = np.unique(np.concatenate([np.frombuffer(b"".join(n), np.int32) + f
+    chosen = np.unique(np.concatenate([np.frombuffer(n, np.int32) + f
                                        for n, f in zip(rows["numbers"], first, strict=True)]))
     owner, start, size, hashes = owner[chosen], start[chosen], size[chosen], hashes[chosen]
     ids, places = _located(rows, owner, start)
@@ -243,21 +264,25 @@ def _joined_runs(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pd.Da
 def _sort_shard(rows: pd.DataFrame) -> pd.DataFrame:
     """The repeated runs of one shard's segments."""
     sent, settled = rows[rows["text"].notna()], rows[rows["text"].isna()]
-    ids, places = _unpack(sent["ids"], np.int64), _unpack(sent["places"], np.int64)
+    ids, places = _unpack_ids(sent["ids"]), _unpack(sent["places"], np.int64)
     sizes = _unpack(sent["sizes"], np.uint8).astype(np.int64)
     joined, ends = _unpack(sent["text"], np.uint8).tobytes(), np.cumsum(sizes)
     parts = [joined[a:b] for a, b in zip((ends - sizes).tolist(), ends.tolist(), strict=True)]
     copies = _later_copies(parts, ids)
     whole = np.concatenate([places[copies], _unpack(settled["places"], np.int64)])
-    whole_ids = np.concatenate([ids[copies], _unpack(settled["ids"], np.int64)])
+    whole_ids = np.concatenate([ids[copies], _unpack_ids(settled["ids"])])
     whole_ends = whole + np.concatenate([sizes[copies], _unpack(settled["sizes"], np.uint8)])
-    ids, places, sizes = ids[~copies], places[~copies], sizes[~copies]
+    # What is left of a passage with whole copies alone has nothing to match.
+    rest = np.flatnonzero(~copies)
+    gram = pd.Series(segments([parts[k] for k in rest.tolist()])[-1])
+    rest = rest[gram.duplicated(keep=False).to_numpy()]
+    ids, places, sizes = ids[rest], places[rest], sizes[rest]
     # Bytes move up by one, as UTF-8 has none of 255, so that 0 can close a segment.
     begins = np.cumsum(sizes + 1) - sizes - 1
     text = np.zeros(len(ids) + sizes.sum(), np.uint8)
     inside = np.ones(len(text), bool)
     inside[begins + sizes] = False
-    fresh = b"".join([p for p, copy in zip(parts, copies.tolist(), strict=True) if not copy])
+    fresh = b"".join([parts[k] for k in rest.tolist()])
     text[inside] = np.frombuffer(fresh, np.uint8) + np.uint8(1)
     hits, owner = _repeated(text, ids, begins, sizes)
     starts = places[owner] + hits - begins[owner]
@@ -307,8 +332,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                        F.pmod(F.xxhash64(text), F.lit(2 ** 23)).cast("int").alias("_tag"),
                        text.cast("binary").alias("text"))
     numbers = (rows.mapInPandas(_per_slice(_send_hashes, shards), _HASHES)
-               .groupBy("shard").applyInPandas(_find_shared, _NUMBERS)
-               .groupBy(*key).agg(F.collect_list("numbers").alias("numbers")))
+               .withColumn("groups", F.lit(-(-shards // 8)))
+               .groupBy("shard").applyInPandas(_find_shared, _SHARED)
+               .groupBy("group").applyInPandas(_by_document, _NUMBERS))
     # Both joins deal the texts out by the same key, which Spark does once.
     runs = (rows.join(numbers, key, "left")
             .mapInPandas(_per_slice(_send_segments, shards), _SEGMENTS)
