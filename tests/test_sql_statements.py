@@ -23,7 +23,7 @@ JOBS = {
         "demand_by_period", "demand_heatmap", "otp_class_distribution", "top_otp_line_days",
         "metro_journeys_od")},
     **{n: getattr(trips, n) for n in (
-        "trips_upsert_silver", "trips_incremental_extract", "trip_schedule_delay",
+        "trips_upsert_silver", "trips_daily_load", "trips_incremental_extract", "trip_schedule_delay",
         "daily_trip_otp", "line_headway", "daily_trip_counts", "daily_revenue",
         "intermodal_card_usage", "line_hour_demand_history", "worst_otp_lines",
         "monthly_regulatory_report", "fleet_status_dimension", "stop_dimension",
