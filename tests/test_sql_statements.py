@@ -21,7 +21,7 @@ JOBS = {
         "line_day_excluded_outliers", "line_hour_occupancy", "hourly_vehicle_positions",
         "passengers_by_hour", "hourly_station_demand", "station_hour_unique_cards",
         "demand_by_period", "demand_heatmap", "otp_class_distribution", "top_otp_line_days",
-        "metro_journeys_od")},
+        "metro_journeys_od", "metro_riders_by_period")},
     **{n: getattr(trips, n) for n in (
         "trips_upsert_silver", "trips_daily_load", "trips_incremental_extract", "trip_schedule_delay",
         "daily_trip_otp", "line_headway", "daily_trip_counts", "daily_revenue",

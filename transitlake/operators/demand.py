@@ -135,3 +135,26 @@ def metro_od_matrix(journeys: DataFrame) -> DataFrame:
                              "estacao_destino")
             .agg(F.count(F.lit(1)).alias("viagens"),
                  F.avg("duracao_min").alias("duracao_media_min")))
+
+
+def card_hours(staging: DataFrame) -> DataFrame:
+    """The distinct cards of every station and UTC hour."""
+    return staging.select("event_date", F.hour("event_ts").alias("hora"),
+                          F.col("station_id").alias("estacao"), "card_hash").distinct()
+
+
+def riders_by_period(hours: DataFrame) -> DataFrame:
+    """Distinct cards per day, week (from Monday) and month, by station and overall.
+
+    ``hours`` are rows of :func:`card_hours`.  Hours first shrink to one row per
+    station, day and card; every count is a distinct count over those.
+    """
+    days = hours.select("event_date", "estacao", "card_hash").distinct()
+    periods = F.array(*[F.struct(F.lit(name).alias("periodo"),
+                                 F.date_trunc(unit, "event_date").cast("date").alias("inicio"))
+                        for name, unit in (("dia", "day"), ("semana", "week"), ("mes", "month"))])
+    stations = F.array(F.col("estacao"), F.lit(None).cast("string"))
+    each = (days.select(F.inline(periods), "estacao", "card_hash")
+            .select("periodo", "inicio", F.explode(stations).alias("estacao"), "card_hash"))
+    return (each.distinct().groupBy("periodo", "inicio", "estacao")
+            .agg(F.count("*").alias("cartoes")))

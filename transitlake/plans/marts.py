@@ -9,6 +9,8 @@ from transitlake.operators import demand, fleet, reports
 from transitlake.plans.layers import Layers
 from transitlake.session import fresh_dir
 from transitlake.sources.gold import rebuild
+from transitlake.sources.silver import read_partitioned, write_partitioned
+from transitlake.sources.staging import temporary_table
 
 # Names of the two Gold marts.
 KPI_TABLE = "kpi_operacional_diario"
@@ -102,3 +104,25 @@ def top_otp_line_days(spark: SparkSession, tables_dir: str, k: int = 10) -> Data
 def metro_journeys_od(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metro origin-destination matrix per day from paired entry and exit taps."""
     return demand.metro_od_matrix(demand.metro_journeys(Layers(spark, tables_dir).taps_staging))
+
+
+def add_card_hours(staging: DataFrame, path: str) -> DataFrame:
+    """Add taps to the stored cards per station and hour, and return the whole table.
+
+    Only the dates of the new taps are read and written again; taps that were
+    added before change nothing.
+    """
+    spark, new = staging.sparkSession, demand.card_hours(staging)
+    with temporary_table(new, "card_hours") as fresh:
+        stored = read_partitioned(spark, path, fresh.schema, fresh.columns)
+        dates = [r[0] for r in fresh.select("event_date").distinct().collect()]
+        kept = stored.filter(F.col("event_date").isin(*dates))
+        with temporary_table(kept.unionByName(fresh).distinct(), "card_hours") as merged:
+            write_partitioned(merged, path, by="event_date")
+        return read_partitioned(spark, path, fresh.schema, fresh.columns)
+
+
+def metro_riders_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct metro cards per day, week and month, by station and overall."""
+    path = f"{fresh_dir(spark, 'metro_riders_by_period')}/cartoes_por_hora"
+    return demand.riders_by_period(add_card_hours(Layers(spark, tables_dir).taps_staging, path))

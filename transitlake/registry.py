@@ -47,6 +47,7 @@ JOBS: dict[str, Job] = {
     "line_hour_occupancy": marts.line_hour_occupancy,
     "hourly_vehicle_positions": marts.hourly_vehicle_positions,
     "demand_heatmap": marts.demand_heatmap,
+    "metro_riders_by_period": marts.metro_riders_by_period,
     "metro_journeys_od": marts.metro_journeys_od,
     "trip_schedule_delay": trips.trip_schedule_delay,
     "daily_trip_otp": trips.daily_trip_otp,
