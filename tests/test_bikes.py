@@ -101,3 +101,19 @@ def test_runs_across_midnight_and_idle_days(spark):
     avail = {(r.station_id, r.hour_ts): r.bicicletas_disponiveis
              for r in bikes.station_availability(silver).collect()}
     assert avail == _availability_brute_force(readings)
+
+
+def test_stock_plan_follows_the_balance_of_the_local_day(spark):
+    # Made-up rides: two leave ST-001 and return, one more leaves as the last arrives.
+    def at(day, hour):
+        return dt.datetime(2026, 3, day, hour, tzinfo=dt.timezone.utc)
+
+    rides = [("ST-001", at(20, 10), "ST-002", at(20, 11)), ("ST-001", at(20, 10), "ST-002", at(20, 12)),
+             ("ST-002", at(20, 13), "ST-001", at(20, 14)), ("ST-001", at(20, 14), None, None),
+             ("ST-001", at(21, 2), "ST-003", at(21, 4))]  # 23:00 and 01:00 on the city clock
+    trips = spark.createDataFrame(rides, "estacao_origem string, inicio_ts timestamp, "
+                                         "estacao_destino string, fim_ts timestamp")
+    stops = spark.createDataFrame([("ST-001", 3), ("ST-002", 1)], "stop_id string, docks long")
+    got = {(r.station_id, r.data.day): tuple(r)[2:] for r in bikes.stock_plan(trips, stops).collect()}
+    assert got == {("ST-001", 20): (3, 0, 3, False), ("ST-002", 20): (0, 2, 1, True),
+                   ("ST-003", 21): (0, 1, None, None)}

@@ -30,7 +30,7 @@ JOBS = {
         "calendar_dimension", "enriched_trips")},
     **{n: getattr(bikes, n) for n in (
         "bike_trips", "bike_station_availability", "bike_low_battery_stations",
-        "bike_rebalancing_score")},
+        "bike_rebalancing_score", "bike_stock_plan")},
     **{n: getattr(service, n) for n in (
         "line_speed_profile", "stop_punctuality", "service_delivery", "fleet_sizing_plan",
         "multimodal_journeys")},

@@ -5,11 +5,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.contracts import BIKES
 from transitlake.functions import parse_instant
+from transitlake.functions.calendar import CITY_UTC_OFFSET_HOURS
 from transitlake.operators.cleaning import (
     REJECT, add_lineage, first_failure, invalid_coordinates, flag_first_copy, missing_any,
     passed, rejected)
@@ -160,3 +161,33 @@ def rebalancing_score(trips: DataFrame) -> DataFrame:
     total = F.col("partidas") + F.col("chegadas")
     return (moves.filter(total > 0)
             .withColumn("score", (F.col("partidas") - F.col("chegadas")) / total))
+
+
+def stock_plan(trips: DataFrame, stops: DataFrame) -> DataFrame:
+    """Bikes and free docks that each station needs at the start of a local day.
+
+    The balance of a station is its departures less its arrivals so far that
+    day, movements of one instant taken together.  The highest balance is the
+    number of bikes that must stand there in the morning, the lowest one (with
+    its sign changed) the number of free docks.  Where both together exceed the
+    station's docks, no starting stock lasts the day.  A day's instants of one
+    station are the largest group that a task sorts.
+    """
+    moves = [trips.select(F.col(station).alias("station_id"), F.col(at).alias("_at"),
+                          F.lit(change).alias("_change"))
+             for station, at, change in (("estacao_origem", "inicio_ts", 1),
+                                         ("estacao_destino", "fim_ts", -1))]
+    offset = F.make_interval(hours=F.lit(CITY_UTC_OFFSET_HOURS))
+    instants = (moves[0].unionByName(moves[1]).dropna(subset=["station_id", "_at"])
+                .withColumn("data", F.to_date(F.col("_at") + offset))
+                .groupBy("station_id", "data", "_at").agg(F.sum("_change").alias("_change")))
+    so_far = Window.partitionBy("station_id", "data").orderBy("_at").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    plan = (instants.withColumn("_balance", F.sum("_change").over(so_far))
+            .groupBy("station_id", "data")
+            .agg(F.greatest(F.max("_balance"), F.lit(0)).cast("bigint").alias("bicicletas_necessarias"),
+                 F.greatest(-F.min("_balance"), F.lit(0)).cast("bigint").alias("vagas_necessarias")))
+    docks = stops.select(F.col("stop_id").alias("station_id"), F.col("docks").alias("docas"))
+    return plan.join(docks, "station_id", "left").withColumn(
+        "reposicao_no_dia",
+        F.col("bicicletas_necessarias") + F.col("vagas_necessarias") > F.col("docas"))

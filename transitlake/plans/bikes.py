@@ -26,3 +26,9 @@ def bike_low_battery_stations(spark: SparkSession, tables_dir: str) -> DataFrame
 def bike_rebalancing_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily net outflow score per bike station."""
     return bikes.rebalancing_score(Layers(spark, tables_dir, stage=("bikes_silver",)).bike_trips)
+
+
+def bike_stock_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bikes and free docks each station needs in the morning to serve the day's rides."""
+    layers = Layers(spark, tables_dir, stage=("bikes_silver",))
+    return bikes.stock_plan(layers.bike_trips, layers.raw("stops"))

@@ -61,6 +61,7 @@ JOBS: dict[str, Job] = {
     "bike_trips": bikes.bike_trips,
     "bike_station_availability": bikes.bike_station_availability,
     "bike_rebalancing_score": bikes.bike_rebalancing_score,
+    "bike_stock_plan": bikes.bike_stock_plan,
     "bike_low_battery_stations": bikes.bike_low_battery_stations,
     "line_speed_profile": service.line_speed_profile,
     "stop_punctuality": service.stop_punctuality,
