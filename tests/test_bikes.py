@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from tests import builders
 from transitlake.operators import bikes
+from transitlake.plans.bike_days import BikeHistory
+from transitlake.session import fresh_dir
 
 NOW = dt.datetime(2026, 3, 21, tzinfo=dt.timezone.utc)
 
@@ -117,3 +121,26 @@ def test_stock_plan_follows_the_balance_of_the_local_day(spark):
     got = {(r.station_id, r.data.day): tuple(r)[2:] for r in bikes.stock_plan(trips, stops).collect()}
     assert got == {("ST-001", 20): (3, 0, 3, False), ("ST-002", 20): (0, 2, 1, True),
                    ("ST-003", 21): (0, 1, None, None)}
+
+
+def test_days_loaded_in_turn_equal_the_whole_history(spark):
+    rows = [_r("B1", "22:00", "available", "ST-001"), _r("B1", "23:30", "in_use"),
+            _r("B1", "00:10", "in_use", day=21), _r("B1", "00:40", "available", "ST-002", day=21),
+            _r("B2", "23:45", "available", "ST-001"), _r("B2", "03:00", "in_use", day=22),
+            _r("B3", "12:00", "in_use"), _r("B3", "12:30", "in_use", day=22),
+            _r("B3", "13:00", "available", "ST-003", day=22), _r("B2", "03:30", "in_use", day=22)]
+    silver = _silver(spark, rows)
+    history = BikeHistory(spark, fresh_dir(spark, "bike_days_test"))
+
+    def same(a, b):
+        assert sorted(map(str, a.select(*b.columns).collect())) == sorted(map(str, b.collect()))
+
+    for day in (20, 21, 22, 22):
+        history.load(silver, dt.date(2026, 3, day))
+        known = silver.filter(silver.data <= dt.date(2026, 3, day))
+        same(history.rides(), bikes.bike_trips(known))
+        same(history.availability(), bikes.station_availability(known))
+    with pytest.raises(ValueError):
+        history.load(silver, dt.date(2026, 3, 21))
+    assert [tuple(r)[1:] for r in history.report(silver).orderBy("data").collect()] == [
+        (4, 2, 0, 2, 2), (2, 0, 1, 1, 3), (4, 1, 1, 1, 1)]

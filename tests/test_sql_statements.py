@@ -30,10 +30,10 @@ JOBS = {
         "calendar_dimension", "enriched_trips")},
     **{n: getattr(bikes, n) for n in (
         "bike_trips", "bike_station_availability", "bike_low_battery_stations",
-        "bike_rebalancing_score", "bike_stock_plan")},
+        "bike_rebalancing_score", "bike_stock_plan", "bike_daily_load")},
     **{n: getattr(service, n) for n in (
         "line_speed_profile", "stop_punctuality", "service_delivery", "fleet_sizing_plan",
-        "multimodal_journeys")},
+        "multimodal_journeys", "bus_trip_telemetry")},
     **{n: getattr(weather, n) for n in (
         "weather_hourly", "weather_demand_impact", "weather_delay_impact",
         "weather_bike_demand_impact", "weather_travel_time_impact")},

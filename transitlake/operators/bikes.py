@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.contracts import BIKES
@@ -60,7 +60,7 @@ def clean_bikes(raw: DataFrame, processed_at: datetime) -> DataFrame:
     return silver_from_tagged(tag_bikes(raw), processed_at)
 
 
-def _minutes_between(start, end):
+def minutes_between(start, end):
     return F.timestamp_diff("MICROSECOND", start, end) / F.lit(60_000_000.0)
 
 
@@ -94,7 +94,7 @@ def bike_trips(silver: DataFrame) -> DataFrame:
         F.col("_next.station_id").alias("estacao_destino"), F.col("_n_use").alias("_use1"))
     runs = first.join(last, ["bike_id", "_run"])
     return runs.select("bike_id", "inicio_ts", "fim_ts", "estacao_origem", "estacao_destino",
-                       _minutes_between(F.col("inicio_ts"), F.col("fim_ts")).alias("duracao_min"),
+                       minutes_between(F.col("inicio_ts"), F.col("fim_ts")).alias("duracao_min"),
                        (F.col("_use1") - F.col("_use0") + 1).alias("leituras"))
 
 
@@ -109,13 +109,20 @@ def docked_hours(silver: DataFrame) -> DataFrame:
     is bounded per reading, and a bike and hour have one row at most.  The next
     reading is found per (bike, day) and stitched across days.
     """
-    one_hour = F.expr("INTERVAL 1 HOUR")
-    last_hour = silver.select(F.date_trunc("hour", F.max("timestamp"))).scalar()
     d = with_neighbours(silver.select("bike_id", "station_id", "status", "battery_pct",
                                       "timestamp"),
                         "bike_id", ["timestamp"], [], _day())
-    df = (d.withColumn("_next", F.col("_next.timestamp"))
-          .filter((F.lower("status") == "available") & F.col("station_id").isNotNull()))
+    return hours_covered(d.withColumn("_next", F.col("_next.timestamp")),
+                         silver.select(F.date_trunc("hour", F.max("timestamp"))).scalar())
+
+
+def hours_covered(readings: DataFrame, last_hour: Column) -> DataFrame:
+    """The hours, up to ``last_hour``, for which an available bike's reading is current.
+
+    ``_next`` is the time of the bike's next reading, null after its last one.
+    """
+    one_hour = F.expr("INTERVAL 1 HOUR")
+    df = readings.filter((F.lower("status") == "available") & F.col("station_id").isNotNull())
     first_hour = F.date_trunc("hour", "timestamp")
     hours = F.sequence(first_hour, first_hour + F.expr(f"INTERVAL {HEARTBEAT_HOURS - 1} HOURS"),
                        one_hour)
@@ -130,7 +137,11 @@ def docked_hours(silver: DataFrame) -> DataFrame:
 
 def station_availability(silver: DataFrame) -> DataFrame:
     """Available bikes per station and UTC hour, carrying reports forward."""
-    return (docked_hours(silver).groupBy("station_id", "hour_ts")
+    return count_available(docked_hours(silver))
+
+
+def count_available(docked: DataFrame) -> DataFrame:
+    return (docked.groupBy("station_id", "hour_ts")
             .agg(F.count(F.lit(1)).alias("bicicletas_disponiveis")))
 
 

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transitlake.operators import fleet, journeys, service, trips
+from transitlake.operators import fleet, journeys, service, telemetry, trips
 from transitlake.plans.layers import CALENDAR_END, CALENDAR_START, Layers
 
 
@@ -44,3 +44,9 @@ def multimodal_journeys(spark: SparkSession, tables_dir: str,
     """Door-to-door journeys of every card with their transfers."""
     layers = Layers(spark, tables_dir, stage=("trips_silver",))
     return journeys.multimodal_journeys(layers.trips_silver, transfer_minutes)
+
+
+def bus_trip_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Speed and crowding of every bus trip from the GPS readings sent on the way."""
+    layers = Layers(spark, tables_dir)
+    return telemetry.bus_trip_telemetry(layers.trips_silver, layers.gps_staging)
