@@ -149,6 +149,17 @@ def test_mix_reaches_its_targets_and_repeats_nothing_too_often(spark):
         k: v for k, v in zip(plan.doc_id, plan.epochs) if v}
 
 
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_mix_leaves_no_gap_that_a_document_fits(spark, seed):
+    sizes = [400 if k % 20 == 0 else 3 + k % 9 for k in range(240)]
+    docs = documents(spark, [prose(k, n) for k, n in enumerate(sizes)])
+    plan = mixing.plan_mix(docs, seed=seed).toPandas()
+    for _, rows in plan.groupby("source"):
+        gap = rows["target"].iloc[0] - (rows["size"] * rows["epochs"]).sum()
+        assert gap >= -1e-6
+        assert not ((rows["epochs"] < 3) & (rows["size"] <= gap)).any()
+
+
 def test_mix_of_odd_rows(spark):
     docs = odd_documents(spark)
     assert mixing.plan_mix(docs).agg(F.sum("rows")).first()[0] == docs.count()

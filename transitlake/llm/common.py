@@ -46,6 +46,11 @@ def running_total(df: DataFrame, value: str, bucket: str, order: Sequence[str],
             .withColumn(out, F.col("_sum_before") + F.col("_sum_in_bucket")).drop("_sum_before", "_sum_in_bucket"))
 
 
+def hash_share(value: Column, share: float) -> Column:
+    """Whether a hash (a long) is in the lowest ``share`` of all hashes."""
+    return value / F.lit(2.0 ** 64) + 0.5 < F.lit(share) if share < 1 else F.lit(True)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:
     """At most about ``limit`` documents with a non-null ``label``.
 
@@ -54,5 +59,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int)
     """
     known = labels.filter(F.col(label).isNotNull()).select("doc_id", label)
     share = min(1.0, limit / max(1, known.count()))
-    chosen = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = known.filter(hash_share(F.xxhash64("doc_id"), share))
     return docs.join(F.broadcast(chosen), "doc_id")

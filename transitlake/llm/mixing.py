@@ -4,7 +4,8 @@ Each source is a queue of shuffled documents.  A document leaves its queue at
 a virtual finish time: the words of its source up to and with it, divided by
 the source's target.  Read in the order of these times, every stretch of the
 mix holds the sources in their target proportions, and cutting the order at
-the total budget leaves each source at its target.  A source whose target is
+the total budget leaves each source at its target; what a long document at the
+cut leaves open goes to later ones that fit.  A source whose target is
 above its size starts again from its first document, ``max_repeats`` times at
 most.
 
@@ -24,6 +25,8 @@ from transitlake.sources.staging import stage_table
 
 # Buckets of the running totals: one task sorts about a thousandth of a source.
 BUCKETS = 1024
+# Targets are fractions; a gap this close to a whole number of words counts as whole.
+ROUNDING = 0.001
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[int], max_repeats: int) -> DataFrame:
@@ -95,8 +98,37 @@ def plan_mix(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), max_repeats: i
     spent = running_total(copies.select("_words", "_finish", "_step", "_turn", "doc_id"),
                           "_words", "_step", ["_finish", "_turn", "doc_id"], "_spent")
     cut = spent.filter(F.col("_spent") <= budget).agg(F.max("_finish")).first()[0]
-    return (placed.withColumn("epochs", _epochs(F.lit(cut).cast("double"), max_repeats))
-            .drop("_words", "_bucket", "_source", "_turn"))
+    # At time 1 a source stands at its target; the last document must not pass it.
+    cut = F.least(F.lit(cut).cast("double"), F.lit(1.0))
+    plan = placed.withColumn("epochs", _epochs(cut, max_repeats))
+    return _fill_gaps(plan, max_repeats).drop("_words", "_bucket", "_source", "_turn")
+
+
+def _fill_gaps(plan: DataFrame, max_repeats: int) -> DataFrame:
+    """Take further documents until none fits what its source has left.
+
+    A long document at the cut leaves its source below the target.  Each pass
+    lets the documents that fit the gap move up in the order of the queue and
+    takes them as far as they fill it.  The first one always does, so every
+    pass narrows each gap that can be narrowed.
+    """
+    while True:
+        taken = plan.groupBy("_source").agg(
+            F.floor(F.first("target") - F.sum(F.col("_words") * F.col("epochs")) + ROUNDING)
+            .alias("_gap"))
+        fits = (F.col("_words") > 0) & (F.col("_words") <= F.col("_gap")) & (
+            F.col("epochs") < max_repeats)
+        offered = stage_table(plan.join(taken, "_source").withColumns({
+            "_offer": F.when(fits, F.col("_words")).otherwise(0),
+            "_step": F.coalesce(F.floor(_finish(F.col("epochs")) * BUCKETS), F.lit(0)),
+            "_next": _finish(F.col("epochs"))}), "mix_gaps")
+        if offered.filter("_offer > 0").isEmpty():
+            return plan
+        plan = running_total(offered, "_offer", "_step", ["_next", "_turn", "doc_id", "size"],
+                             "_filled", within=["_source"]).withColumn(
+            "epochs", F.col("epochs") + F.when(
+                (F.col("_offer") > 0) & (F.col("_filled") <= F.col("_gap")), 1).otherwise(0)
+        ).drop("_gap", "_offer", "_step", "_next", "_filled")
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), max_repeats: int = 3,

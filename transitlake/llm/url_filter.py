@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitlake.llm.common import bind
+from transitlake.llm.common import bind, hash_share
 from transitlake.sources.staging import stage_table
 
 # (verdict, host with path prefix)
@@ -100,8 +100,7 @@ def train(labelled: DataFrame, seed: int = 42) -> PipelineModel | None:
     if len(counts) < 2:
         return None
     share = min(1.0, TRAINING_URLS / sum(counts.values()))
-    chosen = labelled.filter(F.pmod(F.xxhash64("url", F.lit(seed)), F.lit(1_000_000))
-                             < int(share * 1_000_000))
+    chosen = labelled.filter(hash_share(F.xxhash64("url", F.lit(seed)), share))
     features = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     trees = GBTClassifier(labelCol="blocked", maxIter=15, maxDepth=4, stepSize=0.3, seed=seed)
     return PipelineModel([features, trees.fit(features.transform(chosen))])
