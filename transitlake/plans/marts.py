@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.operators import demand, fleet, reports
+from transitlake.operators import demand, fleet, forecast, reports
 from transitlake.plans.layers import Layers
 from transitlake.session import fresh_dir
 from transitlake.sources.gold import rebuild
 from transitlake.sources.silver import read_partitioned, write_partitioned
-from transitlake.sources.staging import temporary_table
+from transitlake.sources.staging import stage_table, temporary_table
 
 # Names of the two Gold marts.
 KPI_TABLE = "kpi_operacional_diario"
 DEMAND_TABLE = "agg_demanda_por_hora"
+# Last day of the history that the default forecast learns from.
+FORECAST_CUTOFF = date(2026, 4, 5)
 
 
 def kpi_order() -> list:
@@ -126,3 +130,11 @@ def metro_riders_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct metro cards per day, week and month, by station and overall."""
     path = f"{fresh_dir(spark, 'metro_riders_by_period')}/cartoes_por_hora"
     return demand.riders_by_period(add_card_hours(Layers(spark, tables_dir).taps_staging, path))
+
+
+def station_demand_forecast(spark: SparkSession, tables_dir: str,
+                            cutoff: date = FORECAST_CUTOFF) -> DataFrame:
+    """Taps forecast per metro station and hour for the week after a date."""
+    hourly = Layers(spark, tables_dir).demand.select("estacao", "data", "hora_do_dia",
+                                                     "total_validacoes")
+    return forecast.station_demand_forecast(stage_table(hourly, "station_demand"), cutoff)

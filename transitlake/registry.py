@@ -48,6 +48,7 @@ JOBS: dict[str, Job] = {
     "hourly_vehicle_positions": marts.hourly_vehicle_positions,
     "demand_heatmap": marts.demand_heatmap,
     "metro_riders_by_period": marts.metro_riders_by_period,
+    "station_demand_forecast": marts.station_demand_forecast,
     "metro_journeys_od": marts.metro_journeys_od,
     "trip_schedule_delay": trips.trip_schedule_delay,
     "daily_trip_otp": trips.daily_trip_otp,
@@ -62,12 +63,14 @@ JOBS: dict[str, Job] = {
     "bike_station_availability": bikes.bike_station_availability,
     "bike_rebalancing_score": bikes.bike_rebalancing_score,
     "bike_stock_plan": bikes.bike_stock_plan,
+    "bike_daily_load": bikes.bike_daily_load,
     "bike_low_battery_stations": bikes.bike_low_battery_stations,
     "line_speed_profile": service.line_speed_profile,
     "stop_punctuality": service.stop_punctuality,
     "service_delivery": service.service_delivery,
     "fleet_sizing_plan": service.fleet_sizing_plan,
     "multimodal_journeys": service.multimodal_journeys,
+    "bus_trip_telemetry": service.bus_trip_telemetry,
     "weather_demand_impact": weather.weather_demand_impact,
     "weather_delay_impact": weather.weather_delay_impact,
     "weather_bike_demand_impact": weather.weather_bike_demand_impact,
@@ -94,6 +97,7 @@ JOBS: dict[str, Job] = {
     "pseudonymize_cards": runs.pseudonymize_cards,
     # Streams
     "gps_stream_silver": streams.gps_stream_silver,
+    "gps_stream_repair": streams.gps_stream_repair,
     "taps_stream_silver": streams.taps_stream_silver,
     "stream_hourly_demand": streams.stream_hourly_demand,
     "stream_line_activity": streams.stream_line_activity,
