@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.builders import documents, odd_documents, prose
 from transitlake.llm import chat, quality_model, token_shards, toxicity, url_filter
+from transitlake.llm.common import hash_share
 from transitlake.llm.words import find_words
 
 
@@ -173,3 +174,12 @@ def test_shards_hold_every_token_in_the_permuted_order(spark):
     assert sorted(p.tolist() for p in parts) == whole
     assert set().union(*shards.doc_ids) == set(range(len(texts)))
     assert token_shards.write_order(docs.limit(0), ranks).count() == 0
+
+
+def test_hash_share_keeps_its_share_at_any_size(spark):
+    hashes = spark.range(20_000).select(F.xxhash64("id").alias("h"))
+    assert abs(hashes.filter(hash_share(F.col("h"), 0.25)).count() - 5000) < 300
+    assert hashes.filter(hash_share(F.col("h"), 1.0)).count() == 20_000
+    # One in ten billion: the lowest hashes are still in, the next ones are not.
+    ends = spark.createDataFrame([(-2**63,), (-2**63 + 2**29,), (-2**63 + 2**32,), (2**63 - 1,)], "h long")
+    assert ends.filter(hash_share(F.col("h"), 1e-10)).count() == 2
