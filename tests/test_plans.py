@@ -114,3 +114,27 @@ def test_dedup_shuffles_whole_rows_once(spark, sf0001):
     nodes = plan.split("\n\n")
     shuffles = [n for n in nodes if ") Exchange" in n.split("\n")[0] and "Arguments: hash" in n]
     assert len(shuffles) == 2 and sum("engine_on" in n for n in shuffles) == 1
+
+
+def test_merge_shuffles_readings_once(spark, sf0001):
+    from transitlake.plans.merge import DAY, GPS_FEED, _pick_versions
+    raw = Layers(spark, sf0001).raw("bus_positions").withColumn(DAY, GPS_FEED.day())
+    nodes = plan_of(_pick_versions(GPS_FEED, raw, 1000)).split("\n\n")
+    shuffles = [n for n in nodes if ") Exchange" in n.split("\n")[0]]
+    assert len(shuffles) == 1 and "engine_on" in shuffles[0]
+
+
+@pytest.mark.parametrize("last", [False, True])
+def test_kept_copies_are_the_flagged_ones(spark, last):
+    from pyspark.sql import functions as F
+
+    from transitlake.operators.cleaning import flag_first_copy, keep_first_copy
+    rows = spark.range(400).select(
+        F.when(F.col("id") % 7 > 0, F.col("id") % 31).alias("k"),
+        (F.col("id") % 5).cast("string").alias("_file"), (F.col("id") % 11).alias("_pos"))
+    # Rows equal in file and position are copies, so they hold the same values.
+    rows = rows.withColumn("v", F.hash("k", "_file", "_pos"))
+    ok = F.col("k").isNotNull() & (F.col("v") % 4 != 0)
+    flagged = flag_first_copy(rows, ["k"], ok, last=last).filter("_first")
+    kept = keep_first_copy(rows, ["k"], ok, last=last)
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, flagged.collect()))
