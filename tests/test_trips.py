@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from transitlake.contracts import RAW_SCHEMAS
 from transitlake.operators import trips
+from transitlake.plans import merge
 from transitlake.plans.trips import upsert_trips
 
 NOW = dt.datetime(2026, 4, 13, 4, 0, tzinfo=dt.timezone.utc)
@@ -170,3 +171,23 @@ def test_dataframe_merge_matches_the_table_upsert(spark):
                              _raw(spark, second), NOW)
     assert _silver_rows(once) == _silver_rows(step)
     assert sorted(r.trip_id for r in once.collect()) == ["a", "b", "e"]
+
+
+def test_merge_compares_only_versions_of_new_trips(spark, tmp_path, monkeypatch):
+    e1 = "viagens/ano=2026/mes=03/dia=21/trips_20260321_f00.csv"
+    e2 = "viagens/ano=2026/mes=03/dia=22/trips_20260322_f00.csv"
+    places = str(tmp_path / "s"), str(tmp_path / "v")
+    upsert_trips(spark, _raw(spark, [_trip(f"t{i}", e1, i) for i in range(40)]), *places, NOW)
+    compared = []
+
+    def pick(feed, rows, largest_day, then=merge._pick_versions):
+        compared.append(rows.count())
+        return then(feed, rows, largest_day)
+
+    monkeypatch.setattr(merge, "_pick_versions", pick)
+    late = [_trip("t7", e2, 0, dest="STOP-0009"), _trip("t40", e2, 1), _trip("t8", e2, 2, modal="bike")]
+    after = {r.trip_id: r.dest_stop_id for r in upsert_trips(spark, _raw(spark, late), *places, NOW).collect()}
+    assert compared == [5]  # three new rows and the stored versions of t7 and t8
+    assert len(after) == 40 and after["t7"] == "STOP-0009" and "t40" in after and "t8" not in after
+    rejected = merge.rejected_versions(spark, merge.TRIPS_FEED, places[1]).collect()
+    assert [(r.trip_id, r._reject_reason) for r in rejected] == [("t8", "bad_modal")]
