@@ -53,6 +53,15 @@ def landed(spark, sf0001, tmp_path_factory):
     return folder
 
 
+def test_landed_files_are_compressed(landed):
+    from pathlib import Path
+    files = {source: [p.name for p in Path(landed, source).rglob("part-*")]
+             for source in lake.SILVER_TABLES}
+    for source, names in files.items():
+        ending = ".csv.gz" if source == "viagens" else ".json.gz"
+        assert names and all(n.endswith(ending) for n in names), source
+
+
 def test_night_by_night_equals_every_job(spark, sf0001, landed, tmp_path):
     folders = LakeFolders(landed, str(tmp_path / "silver"), str(tmp_path / "gold"))
     night = dt.date(2026, 4, 12)

@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 from transitlake.functions.paths import landing_part
 
 LANDING_KEYS = ("ano", "mes", "dia", "hora")
+# Feeds send plain files; landed ones are compressed.
+JSON_FILES = "*.{json,json.gz}"
 
 
 def _as_text(schema: T.StructType) -> T.StructType:
@@ -36,7 +38,7 @@ def _cast_field(text: Column, dtype: T.DataType) -> Column:
 
 def read_bronze_json(spark: SparkSession, root: str, schema: T.StructType,
                      layout: str = "array") -> DataFrame:
-    """Read every ``*.json`` file under ``root`` at any depth.
+    """Read every ``*.json`` and ``*.json.gz`` file under ``root`` at any depth.
 
     Returns the schema's fields plus ``_file`` (object path) and ``_pos``
     (index in the file).  ``layout`` is ``array`` for feed files (a JSON
@@ -49,11 +51,11 @@ def read_bronze_json(spark: SparkSession, root: str, schema: T.StructType,
     try:
         if layout == "array":
             raw = (spark.read.option("recursiveFileLookup", True)
-                   .option("pathGlobFilter", "*.json").text(root, wholetext=True)
+                   .option("pathGlobFilter", JSON_FILES).text(root, wholetext=True)
                    .select(F.col("_metadata.file_path").alias("_file"), "value"))
         elif layout == "lines":
             raw = (spark.read.option("recursiveFileLookup", True)
-                   .option("pathGlobFilter", "*.json").text(root)
+                   .option("pathGlobFilter", JSON_FILES).text(root)
                    .select(F.col("_metadata.file_path").alias("_file"), "value",
                            F.col("_metadata.file_block_start").alias("_block"),
                            F.monotonically_increasing_id().alias("_seq")))
@@ -136,7 +138,7 @@ def read_bronze_stream(spark: SparkSession, root: str, schema: T.StructType,
     not known to a stream and ``_pos`` is null (stream dedup keeps any copy).
     """
     reader = spark.readStream.option("recursiveFileLookup", "true") \
-        .option("pathGlobFilter", "*.json")
+        .option("pathGlobFilter", JSON_FILES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if layout == "array":
@@ -164,12 +166,13 @@ def land_bronze_json(events: DataFrame, root: str, source: str, payload: Sequenc
     Appending never replaces landed files: every write adds files with new
     names, so landing the same input twice doubles the rows.  Rows are
     rebalanced on the folder values first, so each folder gets few files and
-    a heavy hour is split over several tasks.  ``root`` may be a local folder
-    or an object-store URI.
+    a heavy hour is split over several tasks.  Files are gzipped: events repeat
+    their field names and folders, so this takes most of their size away.
+    ``root`` may be a local folder or an object-store URI.
     """
     target = f"{root.rstrip('/')}/{source}"
     (events.select(*payload, *keys).hint("rebalance", *keys)
-     .write.mode("append").partitionBy(*keys).json(target))
+     .write.mode("append").option("compression", "gzip").partitionBy(*keys).json(target))
     return target
 
 

@@ -16,13 +16,14 @@ from transitlake.functions.paths import landing_date
 
 
 def list_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
-    """``path`` and ``landed`` (the date its folders name) of every file in ``folder``.
+    """``path`` and ``landed`` (the date its folders name) of every file in ``folder``,
+    plain or gzipped.
 
     Only the folder is listed, no file is opened.  A missing folder has no files.
     """
     try:
         files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
-                 .option("pathGlobFilter", f"*.{suffix}").load(folder))
+                 .option("pathGlobFilter", f"*.{{{suffix},{suffix}.gz}}").load(folder))
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise

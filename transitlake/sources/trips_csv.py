@@ -43,14 +43,15 @@ def stamp_extract(trips: DataFrame, day: date) -> DataFrame:
 
 
 def land_trips_csv(trips: DataFrame, root: str) -> str:
-    """Append extracted trips as CSV with a header, under their extracts' dates.
+    """Append extracted trips as gzipped CSV with a header, under their extracts' dates.
 
     ``trips`` carries ``_file``, whose folders name the extract's date.
     """
     target = f"{root.rstrip('/')}/viagens"
     keys = ("ano", "mes", "dia")
     (trips.select(*COLUMNS, *landing_columns("_file", keys)).hint("rebalance", *keys)
-     .write.mode("append").options(**_CSV_OPTIONS).partitionBy(*keys).csv(target))
+     .write.mode("append").options(**_CSV_OPTIONS).option("compression", "gzip")
+     .partitionBy(*keys).csv(target))
     return target
 
 
@@ -64,7 +65,7 @@ def read_trips_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
     schema = RAW_SCHEMAS["trips"]
     df = (spark.read.schema(schema).options(**_CSV_OPTIONS)
           .option("emptyValue", _EMPTY_MARK).option("multiLine", "true")
-          .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
+          .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.{csv,csv.gz}")
           .csv(paths if isinstance(paths, str) else list(paths)))
     text = {f.name for f in schema.fields if f.dataType.typeName() == "string"}
     return df.select(*[F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c)
